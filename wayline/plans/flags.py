@@ -110,12 +110,16 @@ def frequent_status_bitsets(feed: DataFrame, min_support: float = 0.01) -> DataF
             with_bit(F.col("items"), F.col("bit")).alias("items"),
             F.col("bit").alias("last"),
         )
-        counted = extended.groupBy("items").agg(F.sum("cnt").cast("long").alias("record_count"))
-        frequent = checkpoint(counted.where(F.col("record_count") >= threshold))
-        if frequent.isEmpty():
+        counted = extended.groupBy("items").agg(F.sum("cnt").alias("_support"))
+        frequent = counted.where(F.col("_support") >= threshold).select("items")
+        frontier = checkpoint(extended.join(frequent, "items", "left_semi"))
+        if frontier.isEmpty():
             break
-        levels.append(frequent.withColumn("size", F.lit(size)))
-        frontier = checkpoint(extended.join(frequent.select("items"), "items", "left_semi"))
+        levels.append(
+            frontier.groupBy("items")
+            .agg(F.sum("cnt").cast("long").alias("record_count"))
+            .withColumn("size", F.lit(size))
+        )
     if not levels:
         return spark.createDataFrame(
             [], "bits array<int>, size int, record_count long, support double"

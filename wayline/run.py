@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayline.plans import activity, catalog, flags, quality, telemetry, words
+from wayline.plans import activity, catalog, flags, quality, reports, telemetry, timeline, words
 from wayline.sources.tables import read_catalog, read_feed, read_notes
 
 
@@ -199,3 +199,35 @@ def telemetry_enriched(spark: SparkSession, folder: str) -> DataFrame:
 
 def vehicle_first_last_seen(spark: SparkSession, folder: str) -> DataFrame:
     return quality.vehicle_first_last_seen(read_feed(spark, folder))
+
+
+def vehicle_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return timeline.vehicle_sessions(read_feed(spark, folder))
+
+
+def alarm_onsets(spark: SparkSession, folder: str) -> DataFrame:
+    return timeline.alarm_onsets(read_feed(spark, folder))
+
+
+def alarm_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    return timeline.alarm_episodes(read_feed(spark, folder))
+
+
+def report_gap_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return timeline.report_gap_stats(read_feed(spark, folder))
+
+
+def approx_gap_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return timeline.approx_gap_quantiles(read_feed(spark, folder), read_catalog(spark, folder))
+
+
+def activity_report_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.activity_report_lines(read_feed(spark, folder), read_catalog(spark, folder))
+
+
+def status_report_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.status_report_lines(read_feed(spark, folder))
+
+
+def word_count_report_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.word_count_report_lines(read_notes(spark, folder))
