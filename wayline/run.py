@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayline.plans import activity, catalog, flags, quality, reports, telemetry, timeline, words
+from wayline.plans import activity, approx, catalog, flags, learn, quality, reports, telemetry, timeline, words
 from wayline.sources.tables import read_catalog, read_feed, read_notes
 
 
@@ -231,3 +231,27 @@ def status_report_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def word_count_report_lines(spark: SparkSession, folder: str) -> DataFrame:
     return reports.word_count_report_lines(read_notes(spark, folder))
+
+
+def approx_vehicles_per_slot(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_vehicles_per_slot(read_feed(spark, folder), read_catalog(spark, folder))
+
+
+def approx_daily_vehicles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_daily_vehicles(read_feed(spark, folder), read_catalog(spark, folder))
+
+
+def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_top_words(read_notes(spark, folder))
+
+
+def vehicle_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    return learn.vehicle_type_classifier(read_feed(spark, folder), read_catalog(spark, folder))
+
+
+def slot_activity_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return learn.slot_activity_forecast(read_feed(spark, folder), read_catalog(spark, folder))
+
+
+def vehicle_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return learn.vehicle_profile_clusters(read_feed(spark, folder))

@@ -26,9 +26,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` with at least the cluster's default parallelism in partitions.
+
+    A table written as one large row group is read by a single task, and
+    every narrow step after the scan (splitting, parsing, partial
+    aggregation) would then run in that task. When the scan has fewer
+    splits than the cluster has cores, the rows are first spread
+    round-robin; a large table with many splits is left as it is.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Raw feed lines: feed_path, line_no, landed_at, line."""
-    return read_table(spark, folder, FEED)
+    return spread(read_table(spark, folder, FEED))
 
 
 def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,4 +53,4 @@ def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_notes(spark: SparkSession, folder: str) -> DataFrame:
     """Dispatch messages: note_id, sent_at, plate, channel, body."""
-    return read_table(spark, folder, NOTES)
+    return spread(read_table(spark, folder, NOTES))
