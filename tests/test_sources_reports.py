@@ -79,8 +79,8 @@ def test_cli_activity_job_and_rerun(spark):
     _write(f"{root}/feed/landing/20160526/gw/420000.data", "Z9,1,,,,,,2016-05-26 00:00:00,,,,,,,,,1,0\n")
     _write(f"{root}/catalog.txt", "\n".join(fx.CATALOG_LINES) + "\n")
     out = f"{root}/out"
-    os.makedirs(out)
-    _write(f"{out}/stale.txt", "from an earlier run\n")
+    cli.main(["activity", "--feed", f"{root}/feed", "--catalog", f"{root}/catalog.txt", "--out", out])
+    assert len(_read_dir(out)) > len(fx.EXPECTED_ACTIVITY_REPORT)
     code = cli.main(["activity", "--feed", f"{root}/feed", "--name", "410000.data",
                      "--catalog", f"{root}/catalog.txt", "--out", out])
     assert code == 0
@@ -101,6 +101,15 @@ def test_cli_bits_and_words(spark):
     assert _read_dir(f"{root}/words") == [f"{w}\t{n}" for w, n in expected]
 
 
+def test_unrelated_output_folder_is_not_replaced(spark):
+    root = tempfile.mkdtemp(prefix="wayline-keep-")
+    _write(f"{root}/feed/410000.data", "\n".join(fx.FEED_LINES) + "\n")
+    _write(f"{root}/mine/notes.txt", "keep me\n")
+    with pytest.raises(ValueError, match="not an earlier report output"):
+        jobs.run_bit_histogram(jobs.feed_from_text(spark, f"{root}/feed"), f"{root}/mine")
+    assert os.path.exists(f"{root}/mine/notes.txt")
+
+
 def test_cli_fails_on_missing_arguments():
     with pytest.raises(SystemExit) as err:
         cli.main(["activity", "--feed", "/nowhere"])

@@ -95,9 +95,21 @@ def _word_report_sql() -> str:
     )
 
 
+def _alarm_report_sql() -> str:
+    from wayline.plans.flags import ALARM_BIT_HISTOGRAM_SQL
+
+    return _report_sql(
+        ALARM_BIT_HISTOGRAM_SQL,
+        "bit_index",
+        "CAST(bit_index AS VARCHAR) || chr(9) || CAST(record_count AS VARCHAR)",
+    )
+
+
 # Reference SQL for activity_report_lines.
 ACTIVITY_REPORT_LINES_SQL = _activity_report_sql()
 # Reference SQL for status_report_lines.
 STATUS_REPORT_LINES_SQL = _status_report_sql()
 # Reference SQL for word_count_report_lines.
 WORD_COUNT_REPORT_LINES_SQL = _word_report_sql()
+# Reference SQL for alarm_report_lines.
+ALARM_REPORT_LINES_SQL = _alarm_report_sql()

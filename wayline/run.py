@@ -255,3 +255,7 @@ def slot_activity_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def vehicle_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return learn.vehicle_profile_clusters(read_feed(spark, folder))
+
+
+def alarm_report_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.alarm_report_lines(read_feed(spark, folder))

@@ -3,8 +3,9 @@
 A report is rendered as one text line per row and written as a single file
 in key order. Writing replaces the previous contents of the output folder,
 so a rerun leaves no stale file, but only after checking that the folder is
-neither an input file nor a folder holding one: overwriting such a folder
-would delete the job's own input before reading it.
+neither an input file nor a folder holding one (overwriting such a folder
+would delete the job's own input before reading it) and that it is empty or
+an earlier job output.
 """
 
 from __future__ import annotations
@@ -43,6 +44,25 @@ def check_output_path(spark: SparkSession, out: str, inputs: Iterable[str]) -> N
             raise ValueError(f"output folder {out} is or contains input {f}; refusing to overwrite it")
 
 
+def check_replaceable(spark: SparkSession, out: str) -> None:
+    """Raise ValueError unless ``out`` is missing, empty or an earlier job output.
+
+    A folder is replaced only when it holds the ``_SUCCESS`` marker of a
+    completed Spark write, so a mistyped path cannot wipe unrelated files.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(out)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return
+    if not fs.getFileStatus(path).isDirectory():
+        raise ValueError(f"output path {out} is a file; refusing to replace it")
+    if len(fs.listStatus(path)) == 0:
+        return
+    if not fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
+        raise ValueError(f"output folder {out} is not an earlier report output; refusing to replace it")
+
+
 def write_report(lines: DataFrame, out: str, order: list[str], inputs: Iterable[str]) -> None:
     """Write ``lines.line`` sorted by ``order`` as one text file in ``out``.
 
@@ -51,6 +71,7 @@ def write_report(lines: DataFrame, out: str, order: list[str], inputs: Iterable[
     finished, aggregated report.
     """
     check_output_path(lines.sparkSession, out, inputs)
+    check_replaceable(lines.sparkSession, out)
     (
         lines.orderBy(*order)
         .select("line")
