@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wayline.operators.topk import top_n_per_group
 from wayline.plans.catalog import catalog_current, enrich_vehicle_type
 from wayline.plans.telemetry import telemetry_load, with_report_time, with_vehicle_key
 
@@ -54,34 +55,29 @@ def vehicle_activity(feed: DataFrame, catalog: DataFrame) -> DataFrame:
     once), record_count counts records including resent copies. Records with
     an unreadable time share the empty key with null day, slot and type.
     """
-    cells = typed_cells(feed, catalog, valid_only=False)
+    return activity_groups(typed_cells(feed, catalog, valid_only=False)).agg(
+        F.count_distinct("plate").alias("vehicle_count"),
+        F.sum("records").cast("long").alias("record_count"),
+    )
+
+
+def activity_groups(cells: DataFrame):
+    """Typed cells grouped by activity_key together with its day, slot and type.
+
+    A readable day text holds only digits, dashes and blanks, and the slot is
+    a number, so the key determines all three and the extra grouping columns
+    add no groups; they let Spark use hash aggregation throughout.
+    """
     valid = F.col("day").isNotNull()
     keyed = cells.select(
         activity_key(F.col("day"), F.col("slot"), F.col("vehicle_type")).alias("activity_key"),
-        F.struct(
-            "day",
-            "slot",
-            F.when(valid, F.col("vehicle_type")).alias("vehicle_type"),
-        ).alias("_g"),
+        "day",
+        "slot",
+        F.when(valid, F.col("vehicle_type")).alias("vehicle_type"),
         "plate",
         "records",
     )
-    return (
-        keyed.groupBy("activity_key")
-        .agg(
-            F.min("_g").alias("_g"),
-            F.count_distinct("plate").alias("vehicle_count"),
-            F.sum("records").cast("long").alias("record_count"),
-        )
-        .select(
-            "activity_key",
-            F.col("_g.day").alias("day"),
-            F.col("_g.slot").alias("slot"),
-            F.col("_g.vehicle_type").alias("vehicle_type"),
-            "vehicle_count",
-            "record_count",
-        )
-    )
+    return keyed.groupBy("activity_key", "day", "slot", "vehicle_type")
 
 
 def activity_by_day_type(feed: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -220,13 +216,16 @@ def vehicle_report_share_top5(feed: DataFrame, n: int = 5) -> DataFrame:
     per_vehicle = slot_cells(feed).groupBy("day", "vehicle_key").agg(
         F.sum("records").cast("long").alias("record_count")
     )
-    day_total = Window.partitionBy("day")
-    order = Window.partitionBy("day").orderBy(F.desc("record_count"), F.asc("vehicle_key"))
-    return (
-        per_vehicle.withColumn("share", F.col("record_count") / F.sum("record_count").over(day_total))
-        .withColumn("rank", F.row_number().over(order).cast("int"))
-        .where(F.col("rank") <= n)
-        .select("day", "rank", "vehicle_key", "record_count", "share")
+    day_totals = per_vehicle.groupBy("day").agg(F.sum("record_count").alias("_day_total"))
+    top = top_n_per_group(
+        per_vehicle, ["day"], [F.desc("record_count"), F.asc("vehicle_key")], n, ["vehicle_key"]
+    )
+    return top.join(day_totals, "day").select(
+        "day",
+        "rank",
+        "vehicle_key",
+        "record_count",
+        (F.col("record_count") / F.col("_day_total")).alias("share"),
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wayline.functions.tokens import tokens
 from wayline.operators.sketches import heavy_hitters
-from wayline.plans.activity import NULL_TYPE, activity_key, typed_cells
+from wayline.plans.activity import NULL_TYPE, activity_groups, typed_cells
 
 # Relative standard deviation of the per-slot distinct-plate estimate.
 SLOT_RSD = 0.02
@@ -23,25 +23,9 @@ DAILY_LG_K = 14
 
 def approx_vehicles_per_slot(feed: DataFrame, catalog: DataFrame, rsd: float = SLOT_RSD) -> DataFrame:
     """The flagship groups with exact record counts and estimated distinct plates."""
-    cells = typed_cells(feed, catalog, valid_only=False)
-    valid = F.col("day").isNotNull()
-    keyed = cells.select(
-        activity_key(F.col("day"), F.col("slot"), F.col("vehicle_type")).alias("activity_key"),
-        F.struct("day", "slot", F.when(valid, F.col("vehicle_type")).alias("vehicle_type")).alias("_g"),
-        "plate",
-        "records",
-    )
-    return keyed.groupBy("activity_key").agg(
-        F.min("_g").alias("_g"),
+    return activity_groups(typed_cells(feed, catalog, valid_only=False)).agg(
         F.approx_count_distinct("plate", rsd).cast("double").alias("vehicle_count_est"),
         F.sum("records").cast("long").alias("record_count"),
-    ).select(
-        "activity_key",
-        F.col("_g.day").alias("day"),
-        F.col("_g.slot").alias("slot"),
-        F.col("_g.vehicle_type").alias("vehicle_type"),
-        "vehicle_count_est",
-        "record_count",
     )
 
 

@@ -25,6 +25,7 @@ from wayline.operators.bits import bit_counts
 from wayline.plans.activity import vehicle_activity
 from wayline.plans.catalog import catalog_current
 from wayline.plans.telemetry import telemetry_load, with_flag_words, with_report_time, with_vehicle_key
+from wayline.session import checkpoint
 
 HOURS = list(range(24))
 BITS = list(range(32))
@@ -89,8 +90,12 @@ def vehicle_type_classifier(feed: DataFrame, catalog: DataFrame) -> DataFrame:
         .where(F.col("vehicle_type") != "null")
         .select("vehicle_key", F.col("vehicle_type").alias("label"), (F.col("line_no") % 5 == 0).alias("_test"))
     )
-    data = vehicle_features(feed).join(labels, "vehicle_key", "left").withColumn(
-        "in_test", F.coalesce(F.col("_test"), F.lit(False))
+    # One row per vehicle, materialised once: fitting and scoring read it
+    # several times and must not re-read the feed each time.
+    data = checkpoint(
+        vehicle_features(feed).join(labels, "vehicle_key", "left").withColumn(
+            "in_test", F.coalesce(F.col("_test"), F.lit(False))
+        )
     )
     train = data.where(F.col("label").isNotNull() & ~F.col("in_test"))
     indexer = StringIndexer(inputCol="label", outputCol="label_idx", handleInvalid="skip")
@@ -133,9 +138,11 @@ def slot_activity_forecast(feed: DataFrame, catalog: DataFrame, day: str = FOREC
     activity = vehicle_activity(feed, catalog).where(
         (F.col("day") >= FIRST_DAY) & (F.col("day") <= day)
     )
-    daily = activity.select(
-        F.to_date("day").alias("date"), "slot", "vehicle_type", "vehicle_count"
-    ).where(F.col("date").isNotNull())
+    daily = checkpoint(
+        activity.select(F.to_date("day").alias("date"), "slot", "vehicle_type", "vehicle_count").where(
+            F.col("date").isNotNull()
+        )
+    )
     training = daily.where(F.col("date") < F.to_date(F.lit(day)))
     grid = training.select("vehicle_type").distinct().select(
         F.explode(F.sequence(F.lit(0), F.lit(288))).alias("slot"), "vehicle_type"
@@ -177,8 +184,8 @@ def vehicle_profile_clusters(feed: DataFrame, k: int = CLUSTERS) -> DataFrame:
     so that clusters read as night haulage or day work.
     """
     records = with_report_time(with_vehicle_key(telemetry_load(feed)))
-    profile = _hour_profile(records)
     volume = records.where("time_valid").groupBy("vehicle_key").agg(F.count(F.lit(1)).alias("records"))
+    profile = checkpoint(_hour_profile(records).join(volume, "vehicle_key"))
     hour_cols = [f"h{h}" for h in HOURS]
     assembled = VectorAssembler(inputCols=hour_cols, outputCol="features").transform(profile)
     model = KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="cluster").fit(assembled)
@@ -193,6 +200,6 @@ def vehicle_profile_clusters(feed: DataFrame, k: int = CLUSTERS) -> DataFrame:
         vector_to_array("features").alias("_f"),
     ).drop("_f")
     means = out.groupBy("cluster").agg(F.avg("night_share").alias("cluster_night_share"))
-    return out.join(volume, "vehicle_key").join(means, "cluster").select(
+    return out.join(profile.select("vehicle_key", "records"), "vehicle_key").join(means, "cluster").select(
         "vehicle_key", "cluster", "records", "night_share", "peak_hour", "cluster_night_share"
     )

@@ -7,10 +7,11 @@ ships one row per distinct word it saw.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayline.functions.tokens import tokens
+from wayline.operators.topk import top_n_per_group
 from wayline.plans.telemetry import telemetry_load
 
 
@@ -44,12 +45,8 @@ def top_words_per_day(notes: DataFrame, n: int = 20) -> DataFrame:
         .groupBy("date", "word")
         .agg(F.count(F.lit(1)).alias("word_count"))
     )
-    order = Window.partitionBy("date").orderBy(F.desc("word_count"), F.asc("word"))
-    return (
-        daily.withColumn("rank", F.row_number().over(order).cast("int"))
-        .where(F.col("rank") <= n)
-        .select("date", "rank", "word", "word_count")
-    )
+    top = top_n_per_group(daily, ["date"], [F.desc("word_count"), F.asc("word")], n, ["word"])
+    return top.select("date", "rank", "word", "word_count")
 
 
 def notes_dedup(notes: DataFrame) -> DataFrame:

@@ -47,22 +47,9 @@ def batch_cells(feed_batch: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def activity_from_cells(cells: DataFrame) -> DataFrame:
     """Activity rows (one per activity_key) from accumulated cells."""
-    return (
-        cells.groupBy(DAY_PART, "activity_key")
-        .agg(
-            F.min(F.struct("day", "slot", "vehicle_type")).alias("_g"),
-            F.count_distinct("plate").alias("vehicle_count"),
-            F.sum("records").cast("long").alias("record_count"),
-        )
-        .select(
-            DAY_PART,
-            "activity_key",
-            F.col("_g.day").alias("day"),
-            F.col("_g.slot").alias("slot"),
-            F.col("_g.vehicle_type").alias("vehicle_type"),
-            "vehicle_count",
-            "record_count",
-        )
+    return cells.groupBy(DAY_PART, "activity_key", "day", "slot", "vehicle_type").agg(
+        F.count_distinct("plate").alias("vehicle_count"),
+        F.sum("records").cast("long").alias("record_count"),
     )
 
 
