@@ -197,3 +197,29 @@ FROM records, range(32) AS ra(a), range(32) AS rb(b)
 WHERE a < b AND (alarm_word >> a) & 1 = 1 AND (alarm_word >> b) & 1 = 1
 GROUP BY 1, 2
 """)
+
+# Reference SQL for frequent_status_bitsets (minimum support 1%): sets grow
+# one larger bit at a time, kept while at least 1% of records contain them.
+FREQUENT_STATUS_BITSETS_SQL = _flags_sql("""
+, words AS (SELECT status_word AS w, count(*) AS c FROM records GROUP BY 1),
+total AS (SELECT sum(c) AS n FROM words),
+singles AS (
+  SELECT CAST(1 AS BIGINT) << b AS mask, b AS last, 1 AS size
+  FROM range(32) AS r(b)
+  WHERE (SELECT coalesce(sum(c), 0) FROM words WHERE (w >> b) & 1 = 1) * 100 >= (SELECT n FROM total)
+),
+sets AS (
+  SELECT * FROM singles
+  UNION ALL
+  SELECT s.mask | (CAST(1 AS BIGINT) << r.b), r.b, s.size + 1
+  FROM sets s JOIN range(32) AS r(b) ON r.b > s.last
+  WHERE (SELECT coalesce(sum(c), 0) FROM words
+         WHERE w & (s.mask | (CAST(1 AS BIGINT) << r.b)) = (s.mask | (CAST(1 AS BIGINT) << r.b))) * 100
+        >= (SELECT n FROM total)
+)
+SELECT list_transform(list_filter(range(32), lambda x: (mask >> x) & 1 = 1), lambda x: CAST(x AS INTEGER)) AS bits,
+       CAST(size AS INTEGER) AS size,
+       CAST((SELECT sum(c) FROM words WHERE w & mask = mask) AS BIGINT) AS record_count,
+       (SELECT sum(c) FROM words WHERE w & mask = mask) / (SELECT n FROM total) AS support
+FROM sets
+""").replace("WITH ", "WITH RECURSIVE ", 1)
