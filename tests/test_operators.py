@@ -5,7 +5,6 @@ import random
 from collections import Counter
 
 import pandas as pd
-from pyspark.sql import functions as F
 
 import fixtures as fx
 from wayline.operators.position import with_position

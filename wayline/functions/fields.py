@@ -60,8 +60,3 @@ def field_count(fields: Column) -> Column:
 def field(fields: Column, index: int) -> Column:
     """Field ``index`` (zero-based) of a field array, null when absent."""
     return F.get(fields, F.lit(index))
-
-
-def composite_key(*parts: Column) -> Column:
-    """Join key parts with ``_``; a null part is written as the text ``null``."""
-    return F.concat_ws("_", *[F.coalesce(p.cast("string"), F.lit("null")) for p in parts])

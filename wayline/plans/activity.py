@@ -267,6 +267,14 @@ def vehicle_type_census(feed: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def silent_listed_vehicles(feed: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Current catalog vehicles with no accepted record in the feed."""
+    reporting = slot_cells(feed, valid_only=False).select("vehicle_key").distinct()
+    return catalog_current(catalog).join(reporting, "vehicle_key", "left_anti").select(
+        "vehicle_key", "plate", "plate_color", "vehicle_type", "line_no"
+    )
+
+
 def plate_multi_color(feed: DataFrame) -> DataFrame:
     """Plates reported under two or more colour texts."""
     return (
@@ -404,6 +412,12 @@ LEFT JOIN (SELECT vehicle_key, count(*) AS n FROM records GROUP BY 1) r ON c.veh
 GROUP BY 1
 """)
 
+# Reference SQL for silent_listed_vehicles.
+SILENT_LISTED_VEHICLES_SQL = _typed_sql("""
+SELECT vehicle_key, plate, plate_color, vehicle_type, line_no FROM cat_current
+WHERE vehicle_key NOT IN (SELECT vehicle_key FROM records)
+""")
+
 # Reference SQL for plate_multi_color.
 PLATE_MULTI_COLOR_SQL = _typed_sql("""
 SELECT plate, CAST(count(DISTINCT plate_color) AS INTEGER) AS color_count,

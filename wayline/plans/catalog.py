@@ -19,8 +19,8 @@ def catalog_load(catalog: DataFrame) -> DataFrame:
     """Accepted catalog lines split into plate, colour and type, with vehicle_key."""
     f = F.col("_fields")
     return (
-        catalog.select("line_no", fx.split_fields(F.col("line")).alias("_fields"))
-        .where(F.size(f) == fx.CATALOG_FIELDS)
+        catalog.where(fx.has_exact_fields(F.col("line"), fx.CATALOG_FIELDS))
+        .select("line_no", fx.split_fields(F.col("line")).alias("_fields"))
         .select(
             "line_no",
             fx.field(f, 0).alias("plate"),

@@ -64,6 +64,14 @@ def status_bits_by_day(feed: DataFrame) -> DataFrame:
     return bit_counts(recs, "status_word", ["day"], total_name="day_records")
 
 
+def status_bits_by_hour(feed: DataFrame) -> DataFrame:
+    """Status bit histogram per hour of day over all days (readable times only)."""
+    recs = with_report_time(_typed(feed)).where("time_valid").withColumn(
+        "hour", F.floor(F.col("minute_of_day") / 60).cast("int")
+    )
+    return bit_counts(recs, "status_word", ["hour"], total_name="hour_records")
+
+
 def alarm_bits_by_vehicle(feed: DataFrame) -> DataFrame:
     """Per vehicle and alarm bit raised at least once: records raising it."""
     recs = with_vehicle_key(_typed(feed))
@@ -180,6 +188,16 @@ WHERE t.time_valid AND (t.status_word >> b) & 1 = 1 AND n.day = t.day
 GROUP BY 1, 2
 """)
 
+# Reference SQL for status_bits_by_hour.
+STATUS_BITS_BY_HOUR_SQL = _flags_sql("""
+SELECT t.hour, CAST(b AS INTEGER) AS bit_index, count(*) AS record_count, any_value(n.hour_records) AS hour_records
+FROM (SELECT *, CAST(minute_of_day // 60 AS INTEGER) AS hour FROM records WHERE time_valid) t, range(32) AS r(b),
+     (SELECT CAST(minute_of_day // 60 AS INTEGER) AS hour, count(*) AS hour_records
+      FROM records WHERE time_valid GROUP BY 1) n
+WHERE (t.status_word >> b) & 1 = 1 AND n.hour = t.hour
+GROUP BY 1, 2
+""")
+
 # Reference SQL for alarm_bits_by_vehicle.
 ALARM_BITS_BY_VEHICLE_SQL = _flags_sql("""
 SELECT t.vehicle_key, CAST(b AS INTEGER) AS bit_index, count(*) AS record_count,

@@ -259,3 +259,11 @@ def vehicle_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def alarm_report_lines(spark: SparkSession, folder: str) -> DataFrame:
     return reports.alarm_report_lines(read_feed(spark, folder))
+
+
+def status_bits_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return flags.status_bits_by_hour(read_feed(spark, folder))
+
+
+def silent_listed_vehicles(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.silent_listed_vehicles(read_feed(spark, folder), read_catalog(spark, folder))
