@@ -19,7 +19,18 @@ from wayline.plans.telemetry import telemetry_load, with_flag_words
 
 
 def _overwrite(df: DataFrame, out: str) -> None:
-    df.write.mode("overwrite").parquet(out)
+    """Replace ``out`` with the batch's complete result, computed in full first.
+
+    The result is cached and counted before the folder is touched, so a
+    batch that fails (for example on an invalid word) leaves the last
+    committed result in place; the uncommitted batch is redone on restart.
+    """
+    df = df.persist()
+    try:
+        df.count()
+        df.write.mode("overwrite").parquet(out)
+    finally:
+        df.unpersist()
 
 
 def start_status_histogram_stream(feed: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
