@@ -98,6 +98,8 @@ def vehicle_type_classifier(feed: DataFrame, catalog: DataFrame) -> DataFrame:
         )
     )
     train = data.where(F.col("label").isNotNull() & ~F.col("in_test"))
+    if train.isEmpty():
+        raise ValueError("no labelled vehicle outside the test set to learn from")
     indexer = StringIndexer(inputCol="label", outputCol="label_idx", handleInvalid="skip")
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     forest = RandomForestClassifier(
