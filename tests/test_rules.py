@@ -142,3 +142,11 @@ def test_alarm_bit_pairs_and_set_bits(spark):
     assert pairs == [(0, 1, 1), (0, 2, 2), (1, 2, 1)]
     bits = sorted((r.line_no, r.bit_index) for r in telemetry.status_set_bits(feed).collect())
     assert bits == [(1, 0), (1, 2), (3, 0), (3, 1)]
+
+
+def test_jobs_reading_both_words_fail_on_either(spark):
+    bad_alarm = fx.feed_df(spark, ["P,1,,,,,,2016-05-26 00:00:00,,,,,,,,,5,x"])
+    assert sorted(tuple(r) for r in flags.status_bit_histogram(bad_alarm).collect()) == [(0, 1), (2, 1)]
+    for job in (flags.status_bits_by_day, flags.alarm_bit_pairs, flags.frequent_status_bitsets):
+        with pytest.raises(PySparkException):
+            job(bad_alarm).collect()

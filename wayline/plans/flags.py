@@ -31,8 +31,24 @@ def _typed(feed: DataFrame) -> DataFrame:
     return with_flag_words(telemetry_load(feed))
 
 
+def both_words_checked(records: DataFrame) -> DataFrame:
+    """``records`` whose status and alarm words are both validated.
+
+    A query that reads only one word would otherwise let Spark prune the
+    other, and with it the check that fails the job on an invalid word.
+    """
+    return records.where(F.col("status_word").isNotNull() & F.col("alarm_word").isNotNull())
+
+
+def _typed_both(feed: DataFrame) -> DataFrame:
+    return both_words_checked(_typed(feed))
+
+
 def status_bit_histogram(feed: DataFrame) -> DataFrame:
-    """Per status bit set at least once: accepted records with it set."""
+    """Per status bit set at least once: accepted records with it set.
+
+    Only the status word is validated, so a bad alarm word does not stop it.
+    """
     return bit_counts(_typed(feed), "status_word")
 
 
@@ -49,7 +65,7 @@ def status_histogram_lenient(feed: DataFrame) -> DataFrame:
 
 def status_bits_by_type(feed: DataFrame, catalog: DataFrame) -> DataFrame:
     """Status bit histogram per current catalog type, with each bit's share."""
-    recs = enrich_vehicle_type(with_vehicle_key(_typed(feed)), catalog_current(catalog)).withColumn(
+    recs = enrich_vehicle_type(with_vehicle_key(_typed_both(feed)), catalog_current(catalog)).withColumn(
         "vehicle_type", F.coalesce("vehicle_type", F.lit(NULL_TYPE))
     )
     counts = bit_counts(recs, "status_word", ["vehicle_type"], total_name="type_records")
@@ -60,13 +76,13 @@ def status_bits_by_type(feed: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def status_bits_by_day(feed: DataFrame) -> DataFrame:
     """Status bit histogram per report day (records with a readable time)."""
-    recs = with_report_time(_typed(feed)).where("time_valid")
+    recs = with_report_time(_typed_both(feed)).where("time_valid")
     return bit_counts(recs, "status_word", ["day"], total_name="day_records")
 
 
 def status_bits_by_hour(feed: DataFrame) -> DataFrame:
     """Status bit histogram per hour of day over all days (readable times only)."""
-    recs = with_report_time(_typed(feed)).where("time_valid").withColumn(
+    recs = with_report_time(_typed_both(feed)).where("time_valid").withColumn(
         "hour", F.floor(F.col("minute_of_day") / 60).cast("int")
     )
     return bit_counts(recs, "status_word", ["hour"], total_name="hour_records")
@@ -74,13 +90,13 @@ def status_bits_by_hour(feed: DataFrame) -> DataFrame:
 
 def alarm_bits_by_vehicle(feed: DataFrame) -> DataFrame:
     """Per vehicle and alarm bit raised at least once: records raising it."""
-    recs = with_vehicle_key(_typed(feed))
+    recs = with_vehicle_key(_typed_both(feed))
     return bit_counts(recs, "alarm_word", ["vehicle_key"], total_name="vehicle_records")
 
 
 def alarm_bit_pairs(feed: DataFrame) -> DataFrame:
     """Records per pair of alarm bits set together."""
-    return bit_pair_counts(_typed(feed), "alarm_word")
+    return bit_pair_counts(_typed_both(feed), "alarm_word")
 
 
 def frequent_status_bitsets(feed: DataFrame, min_support: float = 0.01) -> DataFrame:
@@ -95,7 +111,7 @@ def frequent_status_bitsets(feed: DataFrame, min_support: float = 0.01) -> DataF
     short however many levels there are.
     """
     spark = feed.sparkSession
-    words = _typed(feed).groupBy("status_word").agg(F.count(F.lit(1)).alias("cnt"))
+    words = _typed_both(feed).groupBy("status_word").agg(F.count(F.lit(1)).alias("cnt"))
     words = checkpoint(words)
     total = words.agg(F.sum("cnt")).first()[0] or 0
     threshold = max(1, ceil(Fraction(str(min_support)) * total))

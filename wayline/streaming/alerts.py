@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from wayline.plans.flags import both_words_checked
 from wayline.plans.telemetry import telemetry_load, with_flag_words, with_vehicle_key
 
 ALERT_SCHEMA = (
@@ -67,7 +68,7 @@ def _alert_function():
 
 def alarm_alerts(feed: DataFrame) -> DataFrame:
     """The alert stream of a stream of landed feed files."""
-    recs = with_flag_words(with_vehicle_key(telemetry_load(feed))).select(
+    recs = both_words_checked(with_flag_words(with_vehicle_key(telemetry_load(feed)))).select(
         "vehicle_key", "feed_path", "line_no", "landed_at", "ts_raw", "alarm_word"
     )
     return recs.groupBy("vehicle_key").applyInPandasWithState(
