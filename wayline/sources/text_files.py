@@ -29,13 +29,22 @@ def _raw_lines(spark: SparkSession, paths: str | Sequence[str], **options: str)
     )
 
 
-def with_line_numbers(lines: DataFrame) -> DataFrame:
+# Largest split table broadcast to number lines; beyond it the join shuffles.
+MAX_BROADCAST_SPLITS = 1_000_000
+
+
+def with_line_numbers(lines: DataFrame, max_broadcast_splits: int = MAX_BROADCAST_SPLITS) -> DataFrame:
     """Add the 1-based ``line_no`` of each line within its file.
 
     ``lines`` must come straight from a scan with ``file_path``, ``block_start``
     and a per-partition increasing ``_row_id``. Rows of one split are
     contiguous and increasing in ``_row_id``, so a line's number is its
     split's offset plus its distance from the split's first row.
+
+    The split table has one row per file split, at most the number of files
+    plus the number of scan partitions, both known before anything runs.
+    Under ``max_broadcast_splits`` it is broadcast, so the lines are never
+    shuffled; above it the join shuffles both sides.
     """
     blocks = lines.groupBy("file_path", "block_start").agg(
         F.min("_row_id").alias("_first_row"), F.count(F.lit(1)).alias("_block_lines")
@@ -46,6 +55,9 @@ def with_line_numbers(lines: DataFrame) -> DataFrame:
     blocks = blocks.withColumn(
         "_offset", F.coalesce(F.sum("_block_lines").over(earlier), F.lit(0))
     ).drop("_block_lines")
+    split_bound = len(lines.inputFiles()) + lines.rdd.getNumPartitions()
+    if split_bound <= max_broadcast_splits:
+        blocks = F.broadcast(blocks)
     return lines.join(blocks, ["file_path", "block_start"]).select(
         "file_path",
         (F.col("_offset") + F.col("_row_id") - F.col("_first_row") + 1).alias("line_no"),
