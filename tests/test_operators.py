@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 import fixtures as fx
 from wayline.operators.position import with_position
@@ -20,14 +21,22 @@ def test_ordered_scan_matches_pandas_with_a_hot_key(spark):
         key = "hot" if rng.random() < 0.5 else f"k{rng.randrange(40)}"
         rows.append((key, rng.randrange(500), i, rng.randrange(10)))
     df = spark.createDataFrame(rows, "k string, t long, tie long, v long")
-    got = ordered_scan(df, ["k"], ["t", "tie"], previous=["v"], running=["v"], position="pos")
+    def rises(prev, cur):
+        return F.when(prev("v").isNull() | (cur("v") > prev("v")), 1).otherwise(0)
+
+    got = ordered_scan(df, ["k"], ["t", "tie"], previous=["v"], running=["v"], position="pos", step=("up", rises))
     assert got.select("_chunk").where("k = 'hot'").distinct().count() > 1
     pdf = pd.DataFrame(rows, columns=["k", "t", "tie", "v"]).sort_values(["k", "t", "tie"])
     pdf["prev_v"] = pdf.groupby("k")["v"].shift(1)
     pdf["run_v"] = pdf.groupby("k")["v"].cumsum()
     pdf["pos"] = pdf.groupby("k").cumcount() + 1
-    want = {(r.k, r.tie): (None if pd.isna(r.prev_v) else int(r.prev_v), r.run_v, r.pos) for r in pdf.itertuples()}
-    have = {(r.k, r.tie): (r.prev_v, r.run_v, r.pos) for r in got.collect()}
+    pdf["up"] = (pdf["prev_v"].isna() | (pdf["v"] > pdf["prev_v"])).astype(int)
+    pdf["run_up"] = pdf.groupby("k")["up"].cumsum()
+    want = {
+        (r.k, r.tie): (None if pd.isna(r.prev_v) else int(r.prev_v), r.run_v, r.pos, r.run_up)
+        for r in pdf.itertuples()
+    }
+    have = {(r.k, r.tie): (r.prev_v, r.run_v, r.pos, r.run_up) for r in got.collect()}
     assert have == want
 
 

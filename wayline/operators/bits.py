@@ -24,17 +24,15 @@ def bit_counts(
 ) -> DataFrame:
     """Per group and bit index set at least once: records with that bit set.
 
-    Records are first counted per group and distinct word; the 32 bit sums
-    then run over those counts. Returns ``groups``, bit_index (int),
-    record_count (long) and, when ``total_name`` is given, the group's
-    record count under that name.
+    One aggregation of 32 conditional sums: every task folds its records
+    into one row per group, and only those rows are shuffled. ``word`` must
+    be a column computed in an earlier projection (as the typed flag words
+    are), so that each sum reads it instead of re-deriving it. Returns
+    ``groups``, bit_index (int), record_count (long) and, when
+    ``total_name`` is given, the group's record count under that name.
     """
-    per_word = df.groupBy(*groups, word).agg(F.count(F.lit(1)).alias("_c"))
-    sums = [
-        F.sum(bit_is_set(F.col(word), b) * F.col("_c")).cast("long").alias(f"_b{b}")
-        for b in range(WORD_BITS)
-    ]
-    agg = per_word.groupBy(*groups).agg(F.sum("_c").cast("long").alias("_n"), *sums)
+    sums = [F.sum(bit_is_set(F.col(word), b)).cast("long").alias(f"_b{b}") for b in range(WORD_BITS)]
+    agg = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"), *sums)
     cells = F.array(
         *[
             F.struct(F.lit(b).alias("bit_index"), F.col(f"_b{b}").alias("record_count"))

@@ -14,7 +14,7 @@ partitions and a lost executor does not redo the range partitioning.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +31,9 @@ def with_chunks(df: DataFrame, keys: Sequence[str], order: Sequence[str], partit
     return df.repartitionByRange(partitions, *keys, *order).withColumn(CHUNK, F.spark_partition_id())
 
 
+StepFunction = Callable[[Callable[[str], Column], Callable[[str], Column]], Column]
+
+
 def ordered_scan(
     df: DataFrame,
     keys: Sequence[str],
@@ -38,16 +41,24 @@ def ordered_scan(
     previous: Sequence[str] = (),
     running: Sequence[str] = (),
     position: str | None = None,
+    step: tuple[str, StepFunction] | None = None,
 ) -> DataFrame:
     """Per key, in ``order``: previous-row values and inclusive running sums.
 
     Adds ``prev_<c>`` for each column in ``previous`` (null on a key's first
     row), ``run_<c>`` for each column in ``running`` (sum over the key's rows
     up to and including this one) and, when ``position`` is given, the
-    1-based row position within the key under that name. ``order`` must be a
-    total order within each key. Rows already tagged by :func:`with_chunks`
-    keep their chunks.
+    1-based row position within the key under that name.
+
+    ``step = (name, fn)`` adds ``run_<name>``, the running sum of
+    ``fn(prev, cur)``, where ``prev(c)`` and ``cur(c)`` give column ``c`` of
+    ``previous`` on the previous row (null on a key's first row) and on this
+    row; for example, counting gaps longer than a limit numbers sessions in
+    the same pass. ``order`` must be a total order within each key. Rows
+    already tagged by :func:`with_chunks` keep their chunks.
     """
+    if step and not previous:
+        raise ValueError("a step function needs the previous-row columns it reads")
     chunked = df if CHUNK in df.columns else checkpoint(with_chunks(df, keys, order))
     in_chunk = Window.partitionBy(*keys, CHUNK).orderBy(*order)
     upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -57,19 +68,40 @@ def ordered_scan(
         *[F.lag(c).over(in_chunk).alias(f"_lag_{c}") for c in previous],
         *[F.sum(c).over(upto).alias(f"_run_{c}") for c in running],
     )
+    if step:
+        name, fn = step
+        local = fn(lambda c: F.col(f"_lag_{c}"), F.col)
+        # The first row of a chunk gets its value after the join, once the
+        # previous chunk's last row is known.
+        scanned = scanned.withColumn("_step", F.when(F.col("_rn") == 1, F.lit(0)).otherwise(local))
+        scanned = scanned.withColumn("_step_run", F.sum("_step").over(upto))
+    source = scanned if step else chunked
+    first_last = [F.struct(*[F.col(c) for c in previous]), F.struct(*[F.col(c) for c in order])]
     summary_aggs = [F.count(F.lit(1)).alias("_rows")]
     if previous:
-        last = F.max_by(F.struct(*[F.col(c) for c in previous]), F.struct(*[F.col(c) for c in order]))
-        summary_aggs.append(last.alias("_last"))
+        summary_aggs.append(F.max_by(*first_last).alias("_last"))
+        summary_aggs.append(F.min_by(*first_last).alias("_first"))
     summary_aggs += [F.sum(c).alias(f"_tot_{c}") for c in running]
-    summary = chunked.groupBy(*keys, CHUNK).agg(*summary_aggs)
+    if step:
+        summary_aggs.append(F.sum("_step").alias("_step_total"))
+    summary = source.groupBy(*keys, CHUNK).agg(*summary_aggs)
     by_chunk = Window.partitionBy(*keys).orderBy(CHUNK)
     before = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
     carried = [F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_rows_before")]
     if previous:
         carried.append(F.lag("_last").over(by_chunk).alias("_prev_last"))
+        carried.append(F.col("_first"))
     carried += [F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_before_{c}") for c in running]
+    if step:
+        carried.append(F.col("_step_total"))
     summary = summary.select(*keys, CHUNK, *carried)
+    if step:
+        name, fn = step
+        first_value = fn(lambda c: F.col(f"_prev_last.{c}"), lambda c: F.col(f"_first.{c}"))
+        summary = summary.withColumn("_step_first", first_value).withColumn(
+            "_step_before",
+            F.coalesce(F.sum(F.col("_step_first") + F.col("_step_total")).over(before), F.lit(0)),
+        )
     joined = scanned.join(summary, [*keys, CHUNK])
     out: list[Column] = [F.col(c) for c in df.columns if c != CHUNK]
     out.append(F.col(CHUNK))
@@ -80,6 +112,8 @@ def ordered_scan(
         )
     for c in running:
         out.append((F.col(f"_run_{c}") + F.col(f"_before_{c}")).alias(f"run_{c}"))
+    if step:
+        out.append((F.col("_step_before") + F.col("_step_first") + F.col("_step_run")).alias(f"run_{step[0]}"))
     if position:
         out.append((F.col("_rn") + F.col("_rows_before")).cast("long").alias(position))
     return joined.select(*out)

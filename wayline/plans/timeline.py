@@ -27,12 +27,12 @@ SESSION_GAP_SECONDS = 600
 def vehicle_sessions(feed: DataFrame, max_gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Runs of a vehicle's reports with no gap longer than ``max_gap`` seconds."""
     recs = timeline_records(feed).select("vehicle_key", *ORDER)
-    with_prev = ordered_scan(recs, ["vehicle_key"], ORDER, previous=["event_time"])
-    gap = F.timestamp_diff("SECOND", F.col("prev_event_time"), F.col("event_time"))
-    starts = with_prev.withColumn(
-        "_start", F.when(F.col("prev_event_time").isNull() | (gap > max_gap), 1).otherwise(0)
-    )
-    numbered = ordered_scan(starts.drop("prev_event_time"), ["vehicle_key"], ORDER, running=["_start"])
+
+    def starts(prev, cur):
+        gap = F.timestamp_diff("SECOND", prev("event_time"), cur("event_time"))
+        return F.when(prev("event_time").isNull() | (gap > max_gap), 1).otherwise(0)
+
+    numbered = ordered_scan(recs, ["vehicle_key"], ORDER, previous=["event_time"], step=("_start", starts))
     return (
         numbered.groupBy("vehicle_key", F.col("run__start").cast("int").alias("session_no"))
         .agg(
