@@ -162,27 +162,33 @@ def rolling_hour_vehicles(feed: DataFrame, catalog: DataFrame, width: int = 12)
     """Per active (day, slot, type): plates in the slot and in the trailing hour.
 
     Each vehicle's (day, type, slot) cell is copied to the ``width`` window
-    ends it belongs to, then counted per end; windows never cross days.
+    ends it belongs to, marked when the end is its own slot. Counting per
+    (end, plate) and then per end gives both the hour's and the slot's
+    distinct plates without a join; an end is an active slot when some plate
+    reported in it. Windows never cross days.
     """
-    cells = typed_cells(feed, catalog).groupBy("day", "vehicle_type", "plate", "slot").agg(
-        F.sum("records").alias("records")
-    )
-    per_slot = cells.groupBy("day", "slot", "vehicle_type").agg(
-        F.count_distinct("plate").alias("slot_vehicles")
-    )
+    cells = typed_cells(feed, catalog)
     spread = cells.select(
         "day",
         "vehicle_type",
         "plate",
         "records",
-        F.explode(F.sequence(F.col("slot"), F.col("slot") + (width - 1))).alias("end_slot"),
+        F.col("slot").alias("_own"),
+        F.explode(F.sequence(F.col("slot"), F.col("slot") + (width - 1))).alias("slot"),
     )
-    hourly = spread.groupBy("day", F.col("end_slot").alias("slot"), "vehicle_type").agg(
-        F.count_distinct("plate").alias("hour_vehicles"),
-        F.sum("records").cast("long").alias("hour_records"),
+    per_plate = spread.groupBy("day", "slot", "vehicle_type", "plate").agg(
+        F.sum("records").alias("records"),
+        F.max((F.col("_own") == F.col("slot")).cast("int")).alias("_in_slot"),
     )
-    return per_slot.join(hourly, ["day", "slot", "vehicle_type"], "left").select(
-        "day", "slot", "vehicle_type", "slot_vehicles", "hour_vehicles", "hour_records"
+    return (
+        per_plate.groupBy("day", "slot", "vehicle_type")
+        .agg(
+            F.sum("_in_slot").cast("long").alias("slot_vehicles"),
+            F.count(F.lit(1)).alias("hour_vehicles"),
+            F.sum("records").cast("long").alias("hour_records"),
+        )
+        .where(F.col("slot_vehicles") > 0)
+        .select("day", "slot", "vehicle_type", "slot_vehicles", "hour_vehicles", "hour_records")
     )
 
 
