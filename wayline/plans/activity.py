@@ -9,7 +9,7 @@ aggregation works on the cells.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from wayline.operators.topk import top_n_per_group
@@ -61,7 +61,7 @@ def vehicle_activity(feed: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def activity_groups(cells: DataFrame):
+def activity_groups(cells: DataFrame) -> GroupedData:
     """Typed cells grouped by activity_key together with its day, slot and type.
 
     A readable day text holds only digits, dashes and blanks, and the slot is
