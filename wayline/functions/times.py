@@ -97,3 +97,18 @@ def event_time(date: Column, second_of_day: Column) -> Column:
         F.floor(second_of_day / 60) % 60,
         second_of_day % 60,
     )
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """Whole seconds from ``start`` to ``end``, two timestamps without zone.
+
+    Computed from calendar days and seconds of day, so the result never
+    depends on the session time zone (a zone's daylight-saving gap would
+    otherwise move wall-clock times that fall inside it).
+    """
+
+    def second_of_day(ts: Column) -> Column:
+        return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.floor(F.second(ts))
+
+    days = F.datediff(F.to_date(end), F.to_date(start)).cast("long")
+    return days * 86400 + (second_of_day(end) - second_of_day(start)).cast("long")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayline.functions import fields as fx
+from wayline.functions import times as tm
 from wayline.plans.catalog import catalog_current, enrich_vehicle_type
 from wayline.plans.telemetry import (
     telemetry_load,
@@ -56,7 +57,7 @@ def late_reports(feed: DataFrame) -> DataFrame:
         F.col("minute_of_day") % 60,
         F.lit(0),
     )
-    seconds = F.timestamp_diff("SECOND", slot_start, F.col("landed_at"))
+    seconds = tm.seconds_between(slot_start, F.col("landed_at"))
     return recs.where(F.col("event_date") < F.col("landing_day")).select(
         "feed_path",
         "line_no",

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wayline.functions import times as tm
 from wayline.functions.flags import set_bits
 from wayline.operators.sequence import ordered_scan
 from wayline.plans.activity import NULL_TYPE
@@ -29,7 +30,7 @@ def vehicle_sessions(feed: DataFrame, max_gap: int = SESSION_GAP_SECONDS) -> Dat
     recs = timeline_records(feed).select("vehicle_key", *ORDER)
 
     def starts(prev, cur):
-        gap = F.timestamp_diff("SECOND", prev("event_time"), cur("event_time"))
+        gap = tm.seconds_between(prev("event_time"), cur("event_time"))
         return F.when(prev("event_time").isNull() | (gap > max_gap), 1).otherwise(0)
 
     numbered = ordered_scan(recs, ["vehicle_key"], ORDER, previous=["event_time"], step=("_start", starts))
@@ -40,7 +41,7 @@ def vehicle_sessions(feed: DataFrame, max_gap: int = SESSION_GAP_SECONDS) -> Dat
             F.max("event_time").alias("end_time"),
             F.count(F.lit(1)).alias("records"),
         )
-        .withColumn("duration_s", F.timestamp_diff("SECOND", F.col("start_time"), F.col("end_time")))
+        .withColumn("duration_s", tm.seconds_between(F.col("start_time"), F.col("end_time")))
     )
 
 
@@ -91,7 +92,7 @@ def report_gaps(feed: DataFrame) -> DataFrame:
     scanned = ordered_scan(times, ["vehicle_key"], ["event_time"], previous=["event_time"])
     return scanned.where(F.col("prev_event_time").isNotNull()).select(
         "vehicle_key",
-        F.timestamp_diff("SECOND", F.col("prev_event_time"), F.col("event_time")).alias("gap"),
+        tm.seconds_between(F.col("prev_event_time"), F.col("event_time")).alias("gap"),
     )
 
 
