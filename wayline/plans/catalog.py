@@ -8,11 +8,12 @@ registered several times, the line with the largest ``line_no`` wins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayline.functions import fields as fx
 from wayline.operators.latest import latest_per_key
+from wayline.operators.sequence import ordered_scan
 
 
 def catalog_load(catalog: DataFrame) -> DataFrame:
@@ -66,24 +67,35 @@ def catalog_history(catalog: DataFrame) -> DataFrame:
     """Each key's succession of types in line order, with the lines each version held.
 
     A new version starts only where the type text changes; repeats extend
-    the current version. A key's lines are few (one per registration), so
-    ordering them per key is cheap.
+    the current version. Versions are numbered by an ordered scan over
+    (key, line_no) that is cut into chunks, so a key registered very many
+    times is not ordered in one task; each version's end is the start of
+    the next one, found by an equi-join on (key, version + 1).
     """
-    lines = catalog_load(catalog)
-    by_key = Window.partitionBy("vehicle_key").orderBy("line_no")
-    starts = (
-        lines.withColumn("_prev", F.lag("vehicle_type").over(by_key))
-        .withColumn("_rn", F.row_number().over(by_key))
-        .where((F.col("_rn") == 1) | (F.col("_prev") != F.col("vehicle_type")))
-    )
-    versions = Window.partitionBy("vehicle_key").orderBy("line_no")
-    return starts.select(
+    lines = catalog_load(catalog).select("vehicle_key", "line_no", "vehicle_type")
+
+    def changes(prev, cur):
+        return F.when(prev("vehicle_type").isNull() | (prev("vehicle_type") != cur("vehicle_type")), 1).otherwise(0)
+
+    scanned = ordered_scan(lines, ["vehicle_key"], ["line_no"], previous=["vehicle_type"], step=("_start", changes))
+    starts = scanned.where(
+        F.col("prev_vehicle_type").isNull() | (F.col("prev_vehicle_type") != F.col("vehicle_type"))
+    ).select(
         "vehicle_key",
-        F.row_number().over(versions).cast("int").alias("version"),
+        F.col("run__start").cast("int").alias("version"),
         "vehicle_type",
         F.col("line_no").alias("from_line_no"),
-        F.lead("line_no").over(versions).alias("to_line_no"),
-        F.lead("line_no").over(versions).isNull().alias("is_current"),
+    )
+    following = starts.select(
+        "vehicle_key", (F.col("version") - 1).alias("version"), F.col("from_line_no").alias("to_line_no")
+    )
+    return starts.join(following, ["vehicle_key", "version"], "left").select(
+        "vehicle_key",
+        "version",
+        "vehicle_type",
+        "from_line_no",
+        "to_line_no",
+        F.col("to_line_no").isNull().alias("is_current"),
     )
 
 
