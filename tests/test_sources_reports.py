@@ -125,3 +125,16 @@ def test_output_overlapping_input_is_refused_before_deleting(spark):
             jobs.run_bit_histogram(feed, out)
     assert os.path.exists(f"{root}/in/sub/410000.data")
     check_output_path(spark, f"{root}/elsewhere", feed.inputFiles())
+
+
+def test_cli_parquet_tables_match_report_rows(spark):
+    from compare import data_dir
+    from wayline.plans.reports import activity_report_lines
+    from wayline.sources.tables import read_catalog, read_feed
+
+    folder = data_dir("sf0.001")
+    out = tempfile.mkdtemp(prefix="wayline-cli3-") + "/report"
+    cli.main(["activity", "--format", "parquet", "--feed", f"{folder}/telemetry_feed.parquet",
+              "--catalog", f"{folder}/vehicle_catalog.parquet", "--out", out])
+    want = [r.line for r in activity_report_lines(read_feed(spark, folder), read_catalog(spark, folder)).orderBy("pos").collect()]
+    assert _read_dir(out) == want
