@@ -52,3 +52,23 @@ def test_flagship_plan_broadcasts_small_catalog_and_runs_no_python(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_merged_daily_sketches_estimate_distinct_vehicles(spark):
+    from wayline.plans.activity import typed_cells
+    from wayline.plans.approx import approx_vehicles_per_type
+    from wayline.sources.tables import read_catalog
+
+    folder = data_dir(SF)
+    feed, catalog = read_feed(spark, folder), read_catalog(spark, folder)
+    exact = {
+        r.vehicle_type: (r.n, r.records)
+        for r in typed_cells(feed, catalog).groupBy("vehicle_type").agg(
+            F.count_distinct("plate").alias("n"), F.sum("records").alias("records")
+        ).collect()
+    }
+    got = {r.vehicle_type: r for r in approx_vehicles_per_type(feed, catalog).collect()}
+    assert set(got) == set(exact)
+    for vtype, (n, records) in exact.items():
+        assert got[vtype].record_count == records
+        assert abs(got[vtype].vehicle_count_est - n) <= max(1, 0.05 * n)

@@ -52,6 +52,20 @@ def approx_daily_vehicles(feed: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def approx_vehicles_per_type(feed: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Estimated distinct plates per type over all report days, from the daily sketches.
+
+    The per-day sketches are unioned, as stored sketches of separate days or
+    feed parts would be, so no plate set is rebuilt from the records.
+    """
+    sketches = daily_vehicle_sketches(feed, catalog)
+    return sketches.groupBy("vehicle_type").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("plates_sketch")).cast("double").alias("vehicle_count_est"),
+        F.count(F.lit(1)).cast("int").alias("days"),
+        F.sum("record_count").cast("long").alias("record_count"),
+    )
+
+
 def approx_top_words(notes: DataFrame, k: int = 100, eps: float = 0.001) -> DataFrame:
     """About the ``k`` most frequent note words, counts within ``eps`` * total words.
 
@@ -72,5 +86,6 @@ __all__ = [
     "approx_daily_vehicles",
     "approx_top_words",
     "approx_vehicles_per_slot",
+    "approx_vehicles_per_type",
     "daily_vehicle_sketches",
 ]

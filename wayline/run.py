@@ -267,3 +267,7 @@ def status_bits_by_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 def silent_listed_vehicles(spark: SparkSession, folder: str) -> DataFrame:
     return activity.silent_listed_vehicles(read_feed(spark, folder), read_catalog(spark, folder))
+
+
+def approx_vehicles_per_type(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_vehicles_per_type(read_feed(spark, folder), read_catalog(spark, folder))
