@@ -273,6 +273,29 @@ def vehicle_type_census(feed: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def region_of(feed_path: F.Column) -> F.Column:
+    """The landing region of a feed file: its base name up to the first dot."""
+    return F.substring_index(F.substring_index(feed_path, "/", -1), ".", 1)
+
+
+def activity_by_region(feed: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per landing region, report day and type: distinct plates and records.
+
+    The region is the feed file's base name (``410000`` for
+    ``.../410000.data``), the unit in which feeds are landed and reports are
+    often run; only records with a readable time count.
+    """
+    recs = _keyed_timed(feed).where("time_valid").withColumn("region", region_of(F.col("feed_path")))
+    cells = recs.groupBy("region", "vehicle_key", "plate", "day").agg(F.count(F.lit(1)).alias("records"))
+    typed = enrich_vehicle_type(cells, catalog_current(catalog)).withColumn(
+        "vehicle_type", F.coalesce("vehicle_type", F.lit(NULL_TYPE))
+    )
+    return typed.groupBy("region", "day", "vehicle_type").agg(
+        F.count_distinct("plate").alias("vehicle_count"),
+        F.sum("records").cast("long").alias("record_count"),
+    )
+
+
 def silent_listed_vehicles(feed: DataFrame, catalog: DataFrame) -> DataFrame:
     """Current catalog vehicles with no accepted record in the feed."""
     reporting = slot_cells(feed, valid_only=False).select("vehicle_key").distinct()
@@ -418,6 +441,13 @@ LEFT JOIN (SELECT vehicle_key, count(*) AS n FROM records GROUP BY 1) r ON c.veh
 GROUP BY 1
 """)
 
+# Reference SQL for activity_by_region.
+ACTIVITY_BY_REGION_SQL = _typed_sql("""
+SELECT split_part(regexp_extract(feed_path, '[^/]*$'), '.', 1) AS region, day, vtype AS vehicle_type,
+       count(DISTINCT plate) AS vehicle_count, count(*) AS record_count
+FROM typed WHERE time_valid GROUP BY 1, 2, 3
+""")
+
 # Reference SQL for silent_listed_vehicles.
 SILENT_LISTED_VEHICLES_SQL = _typed_sql("""
 SELECT vehicle_key, plate, plate_color, vehicle_type, line_no FROM cat_current

@@ -331,3 +331,8 @@ def silent_listed_vehicles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_vehicles_per_type(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct plates per type over all report days, from the daily sketches."""
     return approx.approx_vehicles_per_type(read_feed(spark, folder), read_catalog(spark, folder))
+
+
+def activity_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing region, report day and type: distinct plates and records."""
+    return activity.activity_by_region(read_feed(spark, folder), read_catalog(spark, folder))
