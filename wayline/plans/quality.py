@@ -102,6 +102,42 @@ def feed_file_quality(feed: DataFrame) -> DataFrame:
     )
 
 
+# Gateway folder of a landed file: /landing/yyyyMMdd/<gateway>/...
+GATEWAY_PATTERN = r"/landing/[0-9]{8}/([^/]+)/"
+
+
+def gateway_health(feed: DataFrame) -> DataFrame:
+    """Per landing day and gateway: files, lines, rejects, unreadable times, late records.
+
+    A gateway is the folder below the landing day in a file's path. Late
+    records are accepted records whose report day is a real date before the
+    landing day. One aggregation over the lines, so a gateway that floods
+    the feed is folded on every task before the shuffle.
+    """
+    lines = feed.select(
+        "feed_path",
+        fx.has_min_fields(F.col("line"), fx.TELEMETRY_MIN_FIELDS).alias("_acc"),
+        fx.field(fx.split_fields(F.col("line")), fx.TIME_FIELD).alias("ts_raw"),
+    )
+    timed = with_report_time(lines).withColumn("_date", tm.calendar_day(F.col("day")))
+    keyed = timed.select(
+        landing_day(F.col("feed_path")).alias("landing_day"),
+        F.regexp_extract("feed_path", GATEWAY_PATTERN, 1).alias("gateway"),
+        "feed_path",
+        "_acc",
+        "time_valid",
+        "_date",
+    )
+    accepted = F.col("_acc")
+    return keyed.groupBy("landing_day", "gateway").agg(
+        F.count_distinct("feed_path").alias("files"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(~accepted, 1)).alias("rejected"),
+        F.count(F.when(accepted & ~F.col("time_valid"), 1)).alias("invalid_time"),
+        F.count(F.when(accepted & (F.col("_date") < F.col("landing_day")), 1)).alias("late_records"),
+    )
+
+
 def telemetry_enriched(feed: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every accepted record with its current catalog type (null when unlisted)."""
     recs = with_vehicle_key(telemetry_load(feed))
@@ -157,6 +193,21 @@ FROM telemetry_feed l LEFT JOIN records r ON l.feed_path = r.feed_path AND l.lin
 GROUP BY l.feed_path
 """)
 
+# Reference SQL for gateway_health.
+GATEWAY_HEALTH_SQL = _quality_sql("""
+SELECT CAST(try_strptime(regexp_extract(l.feed_path, '/landing/([0-9]{8})(/|$)', 1), '%Y%m%d') AS DATE) AS landing_day,
+       regexp_extract(l.feed_path, '/landing/[0-9]{8}/([^/]+)/', 1) AS gateway,
+       count(DISTINCT l.feed_path) AS files, count(*) AS lines,
+       count(*) - count(r.line_no) AS rejected,
+       count(*) FILTER (WHERE r.line_no IS NOT NULL AND NOT r.time_valid) AS invalid_time,
+       count(*) FILTER (WHERE t.line_no IS NOT NULL AND t.event_date <
+           CAST(try_strptime(regexp_extract(l.feed_path, '/landing/([0-9]{8})(/|$)', 1), '%Y%m%d') AS DATE)) AS late_records
+FROM telemetry_feed l
+LEFT JOIN records r ON l.feed_path = r.feed_path AND l.line_no = r.line_no
+LEFT JOIN timeline t ON l.feed_path = t.feed_path AND l.line_no = t.line_no
+GROUP BY 1, 2
+""")
+
 # Reference SQL for telemetry_enriched.
 TELEMETRY_ENRICHED_SQL = _quality_sql("""
 SELECT r.feed_path, r.line_no, r.plate, r.plate_color, r.vehicle_key, c.vehicle_type

@@ -336,3 +336,8 @@ def approx_vehicles_per_type(spark: SparkSession, folder: str) -> DataFrame:
 def activity_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Per landing region, report day and type: distinct plates and records."""
     return activity.activity_by_region(read_feed(spark, folder), read_catalog(spark, folder))
+
+
+def gateway_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing day and gateway: files, lines, rejects, unreadable times, late records."""
+    return quality.gateway_health(read_feed(spark, folder))
