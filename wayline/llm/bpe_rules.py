@@ -23,10 +23,10 @@ import regex
 NO_RANK = np.iinfo(np.int32).max
 
 #: Characters of text handled together: bounds the memory of a task.
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 3_000_000
 
 #: Distinct pieces remembered between blocks: bounds the memory of a task.
-MAX_PIECES = 600_000
+MAX_PIECES = 250_000
 
 # A space between two white-space characters: only there can a pre-token start
 # elsewhere than before the space.

@@ -57,23 +57,53 @@ def _agreeing(a: Column, b: Column) -> Column:
     return F.when(place == 0, F.size(a)).otherwise(place - 1).cast("int")
 
 
+def _worth_comparing(found: Column, document: Column) -> Column:
+    """Of chunks found elsewhere, in order, those that may be part of a passage of several lines.
+
+    Chunks that follow each other need no look at the lines between them, except
+    in the source that others are compared with.
+    """
+
+    def beside(x: Column, i: Column) -> tuple[Column, Column, Column]:
+        above = F.coalesce(F.get(found, i - 1)["last"] == x["first"] - 1, F.lit(False))
+        below = F.coalesce(F.get(found, i + 1)["first"] == x["last"] + 1, F.lit(False))
+        return x["source"] == document, above, below
+
+    def judged(x: Column, i: Column) -> Column:
+        source, above, below = beside(x, i)
+        return F.when(
+            source | above | below | (x["last"] > x["first"]),
+            F.struct(
+                x["hash"].alias("hash"),
+                x["source"].alias("source"),
+                F.when(above & ~source, x["first"]).otherwise(x["before"]).alias("before"),
+                x["first"].alias("first"),
+                x["last"].alias("last"),
+                F.when(below & ~source, x["last"]).otherwise(x["after"]).alias("after"),
+            ),
+        )
+
+    return F.array_compact(F.transform(found, judged))
+
+
 def repeated_lines(documents: DataFrame, min_words: int = 20) -> DataFrame:
-    """``id``, ``sign`` and ``lines``: places of the lines to remove from each document.
+    """``_id``, ``_sign`` and ``_lines``: places of the lines to remove from each document.
 
-    ``documents`` has ``id``, ``sign`` (a hash of the text, which tells
-    documents of one id apart) and ``text``.
+    ``documents`` has ``_id``, ``_sign`` (a hash of the text, which tells
+    documents of one id apart) and ``_text``, none of them null.
     """
-    chunks = documents.where("id is not null and text is not null").select(
-        "id", "sign", F.inline(let(_lines(F.col("text")), _chunks))
+    chunks = documents.select(
+        "_id", "_sign", F.inline(let(_lines(F.col("_text")), _chunks))
     )
-    repeated = chunks.groupBy("hash").agg(F.min("id").alias("source"), F.max("id").alias("other")).where("source < other").drop("other")
-    found = chunks.join(repeated, "hash").groupBy("id", "sign").agg(
-        F.collect_list(F.struct("hash", "source", "before", "first", "last", "after")).alias("found")
+    repeated = chunks.groupBy("hash").agg(F.min("_id").alias("source"), F.max("_id").alias("other")).where("source < other").drop("other")
+    found = chunks.join(repeated, "hash").groupBy("_id", "_sign").agg(
+        F.sort_array(F.collect_list(F.struct("first", "last", "before", "after", "hash", "source"))).alias("found")
     )
-    lined = documents.join(found, ["id", "sign"]).select("id", "sign", _lines(F.col("text")).alias("lines"), "found")
-    placed = lined.select("id", "sign", "lines", F.inline("found")).select(
-        "id",
-        "sign",
+    found = found.select("_id", "_sign", let(F.col("found"), lambda x: _worth_comparing(x, F.col("_id"))).alias("found")).where(F.size("found") > 0)
+    lined = documents.join(found, ["_id", "_sign"]).select("_id", "_sign", _lines(F.col("_text")).alias("lines"), "found")
+    placed = lined.select("_id", "_sign", "lines", F.inline("found")).select(
+        "_id",
+        "_sign",
         "hash",
         "source",
         "first",
@@ -83,18 +113,19 @@ def repeated_lines(documents: DataFrame, min_words: int = 20) -> DataFrame:
         F.slice("lines", F.col("last") + 2, F.col("after") - F.col("last")).alias("below"),
     )
     sides = ["above", "own", "below"]
-    sources = placed.where("id = source").groupBy("hash").agg(F.min(F.struct(*sides)).alias("of_source"))
-    copies = placed.where("id > source").join(sources, "hash").where("own = of_source.own")
+    sources = placed.where("_id = source").groupBy("hash").agg(F.min(F.struct(*sides)).alias("of_source"))
+    copies = placed.where("_id > source").join(sources, "hash")
+    copies = copies.where(_agreeing(F.col("own"), F.col("of_source.own")) == F.size("own"))
     above = _agreeing(F.col("above"), F.col("of_source.above"))
     below = _agreeing(F.col("below"), F.col("of_source.below"))
     same = F.concat(F.reverse(F.slice("above", F.lit(1), above)), "own", F.slice("below", F.lit(1), below))
-    lines = copies.select("id", "sign", (F.col("first") - above).alias("start"), same.alias("same")).select("id", "sign", "start", F.posexplode("same").alias("at", "line"))
-    lines = lines.groupBy("id", "sign", (F.col("start") + F.col("at")).alias("place")).agg(F.max(F.size(F.split("line", r"\s+"))).alias("words"))
+    lines = copies.select("_id", "_sign", (F.col("first") - above).alias("start"), same.alias("same")).select("_id", "_sign", "start", F.posexplode("same").alias("at", "line"))
+    lines = lines.groupBy("_id", "_sign", (F.col("start") + F.col("at")).alias("place")).agg(F.max(F.size(F.split("line", r"\s+"))).alias("words"))
     # Neighbouring places share their distance from their rank.
-    ranked = lines.withColumn("run", F.col("place") - F.row_number().over(Window.partitionBy("id", "sign").orderBy("place")))
-    runs = ranked.groupBy("id", "sign", "run").agg(F.sum("words").alias("words"), F.collect_list("place").alias("places"))
+    ranked = lines.withColumn("run", F.col("place") - F.row_number().over(Window.partitionBy("_id", "_sign").orderBy("place")))
+    runs = ranked.groupBy("_id", "_sign", "run").agg(F.sum("words").alias("words"), F.collect_list("place").alias("places"))
     runs = runs.where((F.col("words") >= min_words) & (F.size("places") > 1))
-    return runs.groupBy("id", "sign").agg(F.flatten(F.collect_list("places")).alias("lines"))
+    return runs.groupBy("_id", "_sign").agg(F.flatten(F.collect_list("places")).alias("_lines"))
 
 
 def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 20) -> DataFrame:
@@ -105,15 +136,17 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: st
     text may end up empty. Rows without key or text stay as they are, and
     repeats within one document stay.
     """
-    signed = F.xxhash64(F.col(text))
-    marks = repeated_lines(documents.select(F.col(key).alias("id"), signed.alias("sign"), F.col(text).alias("text")), min_words)
-    marks = marks.select(F.col("id").alias("_id"), F.col("sign").alias("_sign"), F.col("lines").alias("_lines"))
-    joined = documents.withColumn("_signed", signed).join(marks, (F.col(key) == F.col("_id")) & (F.col("_signed") == F.col("_sign")), "left")
+    complete = F.col(key).isNotNull() & F.col(text).isNotNull()
+    others = [c for c in documents.columns if c not in (key, text)]
+    # Both uses of the texts have the same columns where there are no others, so Spark shuffles them once.
+    signed = documents.where(complete).select(F.col(key).alias("_id"), F.hash(text).alias("_sign"), F.col(text).alias("_text"), *others)
+    joined = signed.join(repeated_lines(signed, min_words), ["_id", "_sign"], "left")
 
     def without(pieces: Column) -> Column:
         places = F.array_except(F.sequence(F.lit(0), F.size(pieces) - 1), "_lines")
         return F.array_join(F.transform(places, lambda i: F.get(pieces, i)), "")
 
-    left = F.when(F.col("_lines").isNull(), F.col(text)).otherwise(let(F.split(F.col(text), _LINE_END), without))
+    left = F.when(F.col("_lines").isNull(), F.col("_text")).otherwise(let(F.split("_text", _LINE_END), without))
     removed = F.when(F.col("_lines").isNull(), 0).otherwise(F.size("_lines"))
-    return joined.withColumns({text: left, "removed_lines": removed}).drop("_signed", "_id", "_sign", "_lines")
+    cleaned = joined.select(*[left.alias(c) if c == text else F.col("_id").alias(c) if c == key else F.col(c) for c in documents.columns if c != "removed_lines"], removed.alias("removed_lines"))
+    return cleaned.unionByName(documents.where(~complete).withColumn("removed_lines", F.lit(0)))
