@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 from wayline.llm.expressions import let
 
 _LINE_END = r"(?<=\n)|(?<=[.!?] )"
+
+#: Copies of a chunk that are compared in one group.
+_SHARE = 2000
+
 _SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -28,7 +32,7 @@ def _lines(text: Column) -> Column:
 
 
 def _chunks(lines: Column) -> Column:
-    """Chunks as structs of ``hash``, ``first`` and ``last`` line, and the lines where the chunks beside begin and end."""
+    """Chunks as structs of ``hash``, ``first`` line, ``n`` lines, and the lines of the chunks ``above`` and ``below``."""
     last = F.size(lines) - 1
     ends = F.filter(
         F.transform(lines, lambda x, i: F.when((F.pmod(F.xxhash64(F.get(lines, i - 1), x), F.lit(3)) != 0) | (i == last), i)),
@@ -40,10 +44,10 @@ def _chunks(lines: Column) -> Column:
             first = F.coalesce(F.get(ends, k - 1) + 1, F.lit(0))
             return F.struct(
                 F.xxhash64(F.slice(lines, first + 1, end - first + 1)).alias("hash"),
-                F.coalesce(F.get(ends, k - 2) + 1, F.lit(0)).alias("before"),
                 first.alias("first"),
-                end.alias("last"),
-                F.coalesce(F.get(ends, k + 1), end).alias("after"),
+                (end - first + 1).alias("n"),
+                (first - F.coalesce(F.get(ends, k - 2) + 1, F.lit(0))).alias("above"),
+                (F.coalesce(F.get(ends, k + 1), end) - end).alias("below"),
             )
 
         return F.transform(ends, chunk)
@@ -64,22 +68,20 @@ def _worth_comparing(found: Column, document: Column) -> Column:
     in the source that others are compared with.
     """
 
-    def beside(x: Column, i: Column) -> tuple[Column, Column, Column]:
-        above = F.coalesce(F.get(found, i - 1)["last"] == x["first"] - 1, F.lit(False))
-        below = F.coalesce(F.get(found, i + 1)["first"] == x["last"] + 1, F.lit(False))
-        return x["source"] == document, above, below
-
     def judged(x: Column, i: Column) -> Column:
-        source, above, below = beside(x, i)
+        previous, source = F.get(found, i - 1), x["source"] == document
+        above = F.coalesce(previous["first"] + previous["n"] == x["first"], F.lit(False))
+        below = F.coalesce(F.get(found, i + 1)["first"] == x["first"] + x["n"], F.lit(False))
         return F.when(
-            source | above | below | (x["last"] > x["first"]),
+            source | above | below | (x["n"] > 1),
             F.struct(
                 x["hash"].alias("hash"),
                 x["source"].alias("source"),
-                F.when(above & ~source, x["first"]).otherwise(x["before"]).alias("before"),
+                x["shares"].alias("shares"),
                 x["first"].alias("first"),
-                x["last"].alias("last"),
-                F.when(below & ~source, x["last"]).otherwise(x["after"]).alias("after"),
+                x["n"].alias("n"),
+                F.when(above & ~source, 0).otherwise(x["above"]).alias("n_above"),
+                F.when(below & ~source, 0).otherwise(x["below"]).alias("n_below"),
             ),
         )
 
@@ -95,9 +97,12 @@ def repeated_lines(documents: DataFrame, min_words: int = 20) -> DataFrame:
     chunks = documents.select(
         "_id", "_sign", F.inline(let(_lines(F.col("_text")), _chunks))
     )
-    repeated = chunks.groupBy("hash").agg(F.min("_id").alias("source"), F.max("_id").alias("other")).where("source < other").drop("other")
-    found = chunks.join(repeated, "hash").groupBy("_id", "_sign").agg(
-        F.sort_array(F.collect_list(F.struct("first", "last", "before", "after", "hash", "source"))).alias("found")
+    # Hashes are joined by their complement: that takes another shuffle of the few that repeat,
+    # after which Spark may split the rows of a very common one.
+    repeated = chunks.groupBy("hash").agg(F.min("_id").alias("source"), F.max("_id").alias("other"), F.count(F.lit(1)).alias("n"))
+    repeated = repeated.where("source < other").select(F.bitwise_not("hash").alias("twin"), "source", (1 + F.col("n") / _SHARE).cast("int").alias("shares"))
+    found = chunks.join(repeated, F.bitwise_not("hash") == F.col("twin")).groupBy("_id", "_sign").agg(
+        F.sort_array(F.collect_list(F.struct("first", "n", "above", "below", "hash", "source", "shares"))).alias("found")
     )
     found = found.select("_id", "_sign", let(F.col("found"), lambda x: _worth_comparing(x, F.col("_id"))).alias("found")).where(F.size("found") > 0)
     lined = documents.join(found, ["_id", "_sign"]).select("_id", "_sign", _lines(F.col("_text")).alias("lines"), "found")
@@ -106,26 +111,28 @@ def repeated_lines(documents: DataFrame, min_words: int = 20) -> DataFrame:
         "_sign",
         "hash",
         "source",
+        "shares",
         "first",
-        "last",
-        F.reverse(F.slice("lines", F.col("before") + 1, F.col("first") - F.col("before"))).alias("above"),
-        F.slice("lines", F.col("first") + 1, F.col("last") - F.col("first") + 1).alias("own"),
-        F.slice("lines", F.col("last") + 2, F.col("after") - F.col("last")).alias("below"),
+        F.reverse(F.slice("lines", F.col("first") - F.col("n_above") + 1, F.col("n_above"))).alias("above"),
+        F.slice("lines", F.col("first") + 1, F.col("n")).alias("own"),
+        F.slice("lines", F.col("first") + F.col("n") + 1, F.col("n_below")).alias("below"),
     )
-    sides = ["above", "own", "below"]
-    sources = placed.where("_id = source").groupBy("hash").agg(F.min(F.struct(*sides)).alias("of_source"))
-    copies = placed.where("_id > source").join(sources, "hash")
+    # The copies of a common chunk are dealt out to several shares, each with the source's lines.
+    sources = placed.where("_id = source").withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+    sources = sources.groupBy("hash", "share").agg(F.min(F.struct("above", "own", "below")).alias("of_source"))
+    copies = placed.where("_id > source").withColumn("share", F.pmod(F.hash("_id"), F.col("shares"))).join(sources, ["hash", "share"])
     copies = copies.where(_agreeing(F.col("own"), F.col("of_source.own")) == F.size("own"))
     above = _agreeing(F.col("above"), F.col("of_source.above"))
     below = _agreeing(F.col("below"), F.col("of_source.below"))
     same = F.concat(F.reverse(F.slice("above", F.lit(1), above)), "own", F.slice("below", F.lit(1), below))
     lines = copies.select("_id", "_sign", (F.col("first") - above).alias("start"), same.alias("same")).select("_id", "_sign", "start", F.posexplode("same").alias("at", "line"))
-    lines = lines.groupBy("_id", "_sign", (F.col("start") + F.col("at")).alias("place")).agg(F.max(F.size(F.split("line", r"\s+"))).alias("words"))
+    lines = lines.select("_id", "_sign", (F.col("start") + F.col("at")).alias("place"), F.size(F.split("line", r"\s+")).alias("words"))
     # Neighbouring places share their distance from their rank.
-    ranked = lines.withColumn("run", F.col("place") - F.row_number().over(Window.partitionBy("_id", "_sign").orderBy("place")))
-    runs = ranked.groupBy("_id", "_sign", "run").agg(F.sum("words").alias("words"), F.collect_list("place").alias("places"))
-    runs = runs.where((F.col("words") >= min_words) & (F.size("places") > 1))
-    return runs.groupBy("_id", "_sign").agg(F.flatten(F.collect_list("places")).alias("_lines"))
+    ranked = lines.withColumn("run", F.col("place") - F.dense_rank().over(Window.partitionBy("_id", "_sign").orderBy("place")))
+    runs = ranked.groupBy("_id", "_sign", "run").agg(F.collect_set(F.struct("place", "words")).alias("places"))
+    words = F.aggregate("places", F.lit(0), lambda total, x: total + x["words"])
+    runs = runs.where((words >= min_words) & (F.size("places") > 1))
+    return runs.groupBy("_id", "_sign").agg(F.flatten(F.collect_list("places.place")).alias("_lines"))
 
 
 def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 20) -> DataFrame:
