@@ -150,3 +150,32 @@ def test_jobs_reading_both_words_fail_on_either(spark):
     for job in (flags.status_bits_by_day, flags.alarm_bit_pairs, flags.frequent_status_bitsets):
         with pytest.raises(PySparkException):
             job(bad_alarm).collect()
+
+
+def test_words_and_lines_with_line_ends_are_invalid(spark):
+    """Line ends at the end of a field, made up for the test."""
+    from wayline.functions.fields import has_exact_fields
+    from wayline.functions.flags import with_typed_word
+
+    words = spark.createDataFrame([("5",), ("5\r",), ("5\n",), ("5\u2028",)], "raw string")
+    assert [r[0] for r in with_typed_word(words, "raw", "word").select("word").collect()] == [5, None, None, None]
+    lines = spark.createDataFrame([("a,b,c",), ("a,b,c,\u2028",), ("a,b,c,\x85",), ("a,b,c\n",)], "line string")
+    assert [r[0] for r in lines.select(has_exact_fields(lines["line"], 3)).collect()] == [True, False, False, True]
+
+
+def test_a_bad_word_fails_alarm_timelines_even_at_a_bad_time(spark):
+    import fixtures as fx
+    import pytest
+    from wayline.plans.timeline import alarm_onsets
+
+    feed = fx.feed_df(spark, ["P,1,,,,,,never,,,,,,,,,0,oops", "P,1,,,,,,2016-05-26 00:00:00,,,,,,,,,0,1"])
+    with pytest.raises(Exception, match="oops"):
+        alarm_onsets(feed).collect()
+
+
+def test_ordered_scans_keep_rows_with_null_keys(spark):
+    from wayline.operators.sequence import ordered_scan
+
+    rows = spark.createDataFrame([(None, 1), ("a", 2), (None, 3)], "k string, v int")
+    got = ordered_scan(rows, ["k"], ["v"], previous=["v"], position="pos").select("v", "prev_v", "pos").collect()
+    assert sorted(map(tuple, got)) == [(1, None, 1), (2, None, 1), (3, 1, 2)]

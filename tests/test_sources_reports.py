@@ -138,3 +138,30 @@ def test_cli_parquet_tables_match_report_rows(spark):
               "--catalog", f"{folder}/vehicle_catalog.parquet", "--out", out])
     want = [r.line for r in activity_report_lines(read_feed(spark, folder), read_catalog(spark, folder)).orderBy("pos").collect()]
     assert _read_dir(out) == want
+
+
+def test_paths_below_files_globs_and_names_with_plus_signs(spark):
+    root = tempfile.mkdtemp(prefix="wayline-paths-")
+    _write(f"{root}/a+b/41 0.data", "x\n")
+    paths = {r: {x.feed_path for x in scan_lines(spark, r).collect()} for r in (root, f"{root}/a+b/41 0.data", f"{root}/a*")}
+    assert paths == {root: {"/a+b/41 0.data"}, f"{root}/a+b/41 0.data": {"/41 0.data"}, f"{root}/a*": {"/a+b/41 0.data"}}
+
+
+def test_a_stopped_report_can_be_repeated(spark):
+    root = tempfile.mkdtemp(prefix="wayline-again-")
+    _write(f"{root}/notes/n.txt", "a b a\n")
+    _write(f"{root}/out/_temporary/0/part-00000", "left by a stopped run")
+    jobs.run_word_count(jobs.notes_from_text(spark, f"{root}/notes"), f"{root}/out")
+    assert _read_dir(f"{root}/out") == ["a\t2", "b\t1"]
+
+
+def test_quarantine_tables_are_replaced_on_a_rerun(spark):
+    root = tempfile.mkdtemp(prefix="wayline-quarantine-")
+    bad = ["short,line", "P,1,,,,,,never,,,,,,,,,1,0", "P,1,,,,,,2016-05-26 00:00:00,,,,,,,,,0x1,0"]
+    _write(f"{root}/feed/410000.data", "\n".join(fx.FEED_LINES[:2] + bad) + "\n")
+    _write(f"{root}/catalog.txt", "A1,1,Truck\nA1,1\n")
+    for _ in range(2):
+        cli.main(["quarantine", "--feed", f"{root}/feed", "--catalog", f"{root}/catalog.txt", "--out", f"{root}/out"])
+    lines = {t: [r.line_no for r in spark.read.parquet(f"{root}/out/{t}").collect()] for t in os.listdir(f"{root}/out")}
+    assert lines["telemetry_rejects"] == [3] and lines["bad_time_records"] == [4] and lines["flag_word_quarantine"] == [5]
+    assert len(lines["catalog_rejects"]) == 1

@@ -103,3 +103,32 @@ def test_ingest_lands_each_file_once(spark):
     feed = spark.read.parquet(landing.root)
     assert ingest.read_ingested(spark, tel).count() == telemetry.telemetry_load(feed).count() == 14
     assert sorted(r.line_no for r in ingest.read_rejected(spark, rej).collect()) == [7, 8]
+
+
+def test_daily_refresh_counts_files_that_land_late_or_out_of_order(spark):
+    tmp = tempfile.mkdtemp(prefix="wayline-daily-")
+    catalog = fx.catalog_df(spark)
+    late = ["L1,1,,,,,,2016-05-26 00:01:00,,,,,,,,,3,1"]
+    waves = [
+        [("/landing/20160526/gw/a.data", LINES_A), ("/landing/20160528/gw/a.data", LINES_B)],
+        [("/landing/20160527/gw/a.data", LINES_C)],  # a day between two finished ones
+        [("/landing/20160526/gw/b.data", late)],  # a second file for a finished day
+        [],
+    ]
+    landing = Landing()
+    for wave in waves:
+        for path, lines in wave:
+            landing.land(path, lines, dt.datetime(2016, 5, 29))
+        feed = spark.read.parquet(landing.root)
+        act.refresh_by_landing_day(feed, catalog, f"{tmp}/state", f"{tmp}/out", f"{tmp}/done")
+        want = sorted(tuple(r) for r in activity.vehicle_activity(feed, catalog).collect())
+        assert sorted(tuple(r) for r in act.read_activity(spark, f"{tmp}/out").collect()) == want
+
+
+def test_daily_refresh_passes_over_what_a_stopped_run_left(spark):
+    tmp = tempfile.mkdtemp(prefix="wayline-stopped-")
+    catalog, feed = fx.catalog_df(spark), fx.feed_df(spark, LINES_A)
+    act.upsert_activity_batch(feed, 7, catalog, f"{tmp}/state", f"{tmp}/out")  # stopped before it was recorded
+    act.refresh_by_landing_day(feed, catalog, f"{tmp}/state", f"{tmp}/out", f"{tmp}/done")
+    want = sorted(tuple(r) for r in activity.vehicle_activity(feed, catalog).collect())
+    assert sorted(tuple(r) for r in act.read_activity(spark, f"{tmp}/out").collect()) == want

@@ -25,12 +25,17 @@ from wayline.plans import jobs
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="wayline", description="Vehicle telemetry report jobs on Spark.")
     sub = p.add_subparsers(dest="job", required=True)
-    a = sub.add_parser("activity", help="distinct vehicles and records per day, slot and type")
-    a.add_argument("--feed", required=True, help="feed folder (text) or telemetry_feed table (parquet)")
-    a.add_argument("--name", help="base-name glob of the feed files to read, e.g. 410000.data")
-    a.add_argument("--catalog", required=True, help="catalog text file(s) or vehicle_catalog table")
-    a.add_argument("--out", required=True, help="output folder; its contents are replaced")
-    a.add_argument("--format", choices=["text", "parquet"], default="text")
+    with_catalog = {
+        "activity": "distinct vehicles and records per day, slot and type",
+        "quarantine": "tables of the feed and catalog lines that the other jobs leave out",
+    }
+    for job, text in with_catalog.items():
+        a = sub.add_parser(job, help=text)
+        a.add_argument("--feed", required=True, help="feed folder (text) or telemetry_feed table (parquet)")
+        a.add_argument("--name", help="base-name glob of the feed files to read, e.g. 410000.data")
+        a.add_argument("--catalog", required=True, help="catalog text file(s) or vehicle_catalog table")
+        a.add_argument("--out", required=True, help="output folder; its contents are replaced")
+        a.add_argument("--format", choices=["text", "parquet"], default="text")
     for job in ("status-bits", "alarm-bits"):
         b = sub.add_parser(job, help=f"{job.split('-')[0]} word bit histogram")
         b.add_argument("--feed", required=True)
@@ -53,14 +58,15 @@ def _feed(spark: SparkSession, args: argparse.Namespace):
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"wayline-{args.job}").getOrCreate()
-    if args.job == "activity":
+    if args.job in ("activity", "quarantine"):
         feed = _feed(spark, args)
         catalog = (
             spark.read.parquet(args.catalog)
             if args.format == "parquet"
             else jobs.catalog_from_text(spark, args.catalog)
         )
-        jobs.run_vehicle_activity(feed, catalog, args.out)
+        run = jobs.run_vehicle_activity if args.job == "activity" else jobs.run_quarantine
+        run(feed, catalog, args.out)
     elif args.job in ("status-bits", "alarm-bits"):
         jobs.run_bit_histogram(_feed(spark, args), args.out, args.job.split("-")[0])
     else:

@@ -48,7 +48,7 @@ def has_min_fields(line: Column, n: int) -> Column:
 
 def has_exact_fields(line: Column, n: int) -> Column:
     """True when ``line`` has exactly ``n`` fields (trailing empty fields dropped)."""
-    pattern = "^(?:[^,]*+,){%d}+[^,]++,*+$" % (n - 1)
+    pattern = r"\A(?:[^,]*+,){%d}+[^,]++,*+\z" % (n - 1)
     return F.coalesce(line.rlike(pattern), F.lit(False))
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD_PATTERN = r"^[+-]?[0-9]+$"
+WORD_PATTERN = r"\A[+-]?[0-9]+\z"
 WORD_MIN = -2147483648
 WORD_MAX = 4294967295
 WORD_MODULUS = 4294967296

@@ -34,7 +34,7 @@ VALID_TIME_PATTERN = (
     rf"[ \t]*{_CLOCK_NUMBER}:[ \t]*{_CLOCK_NUMBER}:[ \t]*{_CLOCK_NUMBER}"
 )
 # A day text that can be a calendar date.
-ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DAY_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 SECONDS_PER_DAY = 86400
 INT_MAX = 2147483647

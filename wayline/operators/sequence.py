@@ -102,7 +102,9 @@ def ordered_scan(
             "_step_before",
             F.coalesce(F.sum(F.col("_step_first") + F.col("_step_total")).over(before), F.lit(0)),
         )
-    joined = scanned.join(summary, [*keys, CHUNK])
+    summary = summary.withColumnsRenamed({k: f"_key_{k}" for k in [*keys, CHUNK]})
+    same_chunk = [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in [*keys, CHUNK]]
+    joined = scanned.join(summary, same_chunk)
     out: list[Column] = [F.col(c) for c in df.columns if c != CHUNK]
     out.append(F.col(CHUNK))
     for c in previous:

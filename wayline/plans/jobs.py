@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayline.plans.activity import vehicle_activity
+from wayline.plans.catalog import catalog_rejects
 from wayline.plans.flags import alarm_bit_histogram, status_bit_histogram
 from wayline.plans.reports import activity_lines, histogram_lines, word_lines
+from wayline.plans.telemetry import bad_time_records, flag_word_quarantine, telemetry_rejects
 from wayline.plans.words import word_count
-from wayline.sources.reports import check_output_path, write_report
+from wayline.sources.reports import check_output_path, check_replaceable, write_report
 from wayline.sources.text_files import scan_lines, scan_named_files, with_line_numbers
 
 
@@ -80,3 +82,20 @@ def run_word_count(notes: DataFrame, out: str) -> None:
     inputs = _inputs(notes)
     check_output_path(notes.sparkSession, out, inputs)
     write_report(word_lines(word_count(notes)), out, ["word"], inputs)
+
+
+def run_quarantine(feed: DataFrame, catalog: DataFrame, out: str) -> None:
+    """Write the input that the other jobs leave out, one Parquet table per reason below ``out``.
+
+    A rerun replaces the tables, so no row is quarantined twice.
+    """
+    tables = {
+        "telemetry_rejects": telemetry_rejects(feed),
+        "catalog_rejects": catalog_rejects(catalog),
+        "bad_time_records": bad_time_records(feed),
+        "flag_word_quarantine": flag_word_quarantine(feed),
+    }
+    check_output_path(feed.sparkSession, out, _inputs(feed, catalog))
+    for name, rows in tables.items():
+        check_replaceable(feed.sparkSession, f"{out}/{name}")
+        rows.write.mode("overwrite").parquet(f"{out}/{name}")

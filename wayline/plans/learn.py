@@ -21,6 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayline.functions.times import calendar_day
 from wayline.operators.bits import bit_counts
 from wayline.plans.activity import vehicle_activity
 from wayline.plans.catalog import catalog_current
@@ -130,18 +131,20 @@ def _window_forecast(daily: DataFrame, grid: DataFrame, target: str, window: int
     )
 
 
-def slot_activity_forecast(feed: DataFrame, catalog: DataFrame, day: str = FORECAST_DAY) -> DataFrame:
-    """Forecast and actual distinct vehicles per slot and type for ``day``.
+def slot_activity_forecast(
+    feed: DataFrame, catalog: DataFrame, day: str = FORECAST_DAY, first_day: str = FIRST_DAY
+) -> DataFrame:
+    """Forecast and actual distinct vehicles per slot and type for ``day``, from the days since ``first_day``.
 
     The forecast is the mean over the preceding days, with the window
     length chosen by the smallest mean absolute error when forecasting the
     day before ``day`` from the days before that.
     """
     activity = vehicle_activity(feed, catalog).where(
-        (F.col("day") >= FIRST_DAY) & (F.col("day") <= day)
+        (F.col("day") >= first_day) & (F.col("day") <= day)
     )
     daily = checkpoint(
-        activity.select(F.to_date("day").alias("date"), "slot", "vehicle_type", "vehicle_count").where(
+        activity.select(calendar_day(F.col("day")).alias("date"), "slot", "vehicle_type", "vehicle_count").where(
             F.col("date").isNotNull()
         )
     )

@@ -77,12 +77,18 @@ def timed_records(feed: DataFrame) -> DataFrame:
 
 
 def timeline_records(feed: DataFrame) -> DataFrame:
+    """:func:`on_timeline` for all accepted records."""
+    return on_timeline(telemetry_load(feed))
+
+
+def on_timeline(accepted: DataFrame) -> DataFrame:
     """Timed records whose day is a real ``yyyy-MM-dd`` date, with ``event_time``.
 
     ``event_time`` is that date plus the clock's seconds of day (rolled over
     past midnight), a timestamp without zone.
     """
-    records = timed_records(feed).withColumn("event_date", tm.calendar_day(F.col("day")))
+    timed = with_report_time(with_vehicle_key(accepted)).where("time_valid")
+    records = timed.withColumn("event_date", tm.calendar_day(F.col("day")))
     return records.where(F.col("event_date").isNotNull()).withColumn(
         "event_time", tm.event_time(F.col("event_date"), F.col("second_of_day"))
     )
@@ -109,7 +115,10 @@ def flag_words_typed(feed: DataFrame) -> DataFrame:
 
 
 def status_set_bits(feed: DataFrame) -> DataFrame:
-    """One row per accepted record and set bit of its status word."""
+    """One row per accepted record and set bit of its status word.
+
+    Only the status word is read: an invalid alarm word does not matter here.
+    """
     return with_flag_words(telemetry_load(feed)).select(
         "feed_path",
         "line_no",

@@ -18,7 +18,7 @@ from wayline.operators.sequence import ordered_scan
 from wayline.plans.activity import NULL_TYPE
 from wayline.plans.catalog import catalog_current
 from wayline.plans.flags import both_words_checked
-from wayline.plans.telemetry import timeline_records, with_flag_words
+from wayline.plans.telemetry import on_timeline, telemetry_load, timeline_records, with_flag_words
 
 ORDER = ["event_time", "landed_at", "feed_path", "line_no"]
 # A gap longer than this many seconds starts a new online session.
@@ -46,7 +46,8 @@ def vehicle_sessions(feed: DataFrame, max_gap: int = SESSION_GAP_SECONDS) -> Dat
 
 
 def _alarm_timeline(feed: DataFrame) -> DataFrame:
-    recs = both_words_checked(with_flag_words(timeline_records(feed))).select("vehicle_key", *ORDER, "alarm_word")
+    # Words are checked on all accepted records, before those with bad times go.
+    recs = on_timeline(both_words_checked(with_flag_words(telemetry_load(feed)))).select("vehicle_key", *ORDER, "alarm_word")
     scanned = ordered_scan(recs, ["vehicle_key"], ORDER, previous=["alarm_word"], position="pos")
     onset_mask = F.when(
         F.col("prev_alarm_word").isNull(), F.col("alarm_word")

@@ -10,6 +10,7 @@ an earlier job output.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,14 +23,16 @@ def render_lines(df: DataFrame, separator: str, *cols: str) -> DataFrame:
     return df.select(*cols, F.concat_ws(separator, *parts).alias("line"))
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI of its file system."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.makeQualified(hadoop_path).toUri().toString()
 
 
-def _normal(uri: str) -> str:
+def normal(uri: str) -> str:
+    """A URI without the variants that name the same folder."""
     if uri.startswith("file:"):
         uri = "file:/" + uri[len("file:"):].lstrip("/")
     return uri.rstrip("/")
@@ -37,9 +40,10 @@ def _normal(uri: str) -> str:
 
 def check_output_path(spark: SparkSession, out: str, inputs: Iterable[str]) -> None:
     """Raise ValueError when ``out`` is an input file or a folder above one."""
-    target = _normal(_qualified(spark, out))
+    target = normal(qualified(spark, out))
     for f in inputs:
-        src = _normal(_qualified(spark, f))
+        # Files that Spark lists are full URIs already.
+        src = normal(f if re.match(r"[A-Za-z][\w+.-]*:/", f) else qualified(spark, f))
         if src == target or src.startswith(target + "/"):
             raise ValueError(f"output folder {out} is or contains input {f}; refusing to overwrite it")
 
@@ -47,8 +51,9 @@ def check_output_path(spark: SparkSession, out: str, inputs: Iterable[str]) -> N
 def check_replaceable(spark: SparkSession, out: str) -> None:
     """Raise ValueError unless ``out`` is missing, empty or an earlier job output.
 
-    A folder is replaced only when it holds the ``_SUCCESS`` marker of a
-    completed Spark write, so a mistyped path cannot wipe unrelated files.
+    A folder is replaced only when all that it holds has a name that Spark's
+    writer gives, finished or not, so a mistyped path cannot wipe unrelated
+    files and a stopped run can be repeated.
     """
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(out)
@@ -57,25 +62,23 @@ def check_replaceable(spark: SparkSession, out: str) -> None:
         return
     if not fs.getFileStatus(path).isDirectory():
         raise ValueError(f"output path {out} is a file; refusing to replace it")
-    if len(fs.listStatus(path)) == 0:
-        return
-    if not fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
+    names = [status.getPath().getName() for status in fs.listStatus(path)]
+    if not all(re.fullmatch(r"_SUCCESS|_temporary|part-.*|\..*\.crc", n) for n in names):
         raise ValueError(f"output folder {out} is not an earlier report output; refusing to replace it")
 
 
 def write_report(lines: DataFrame, out: str, order: list[str], inputs: Iterable[str]) -> None:
     """Write ``lines.line`` sorted by ``order`` as one text file in ``out``.
 
-    The rows are sorted by range partitioning and then concatenated in
-    partition order by a single writer task, which only handles the
-    finished, aggregated report.
+    One task sorts and writes the finished, aggregated report: sorting before
+    gathering the partitions would leave their order to the cluster.
     """
     check_output_path(lines.sparkSession, out, inputs)
     check_replaceable(lines.sparkSession, out)
     (
-        lines.orderBy(*order)
+        lines.repartition(1)
+        .sortWithinPartitions(*order)
         .select("line")
-        .coalesce(1)
         .write.mode("overwrite")
         .option("lineSep", "\n")
         .text(out)

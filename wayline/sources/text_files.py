@@ -9,11 +9,15 @@ table of per-split line counts gives each split's offset in its file.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wayline.sources.reports import normal, qualified
+
 
 def _raw_lines(spark: SparkSession, paths: str | Sequence[str], **options: str) -> DataFrame:
     reader = spark.read.format("text")
@@ -29,22 +33,13 @@ def _raw_lines(spark: SparkSession, paths: str | Sequence[str], **options: str)
     )
 
 
-# Largest split table broadcast to number lines; beyond it the join shuffles.
-MAX_BROADCAST_SPLITS = 1_000_000
-
-
-def with_line_numbers(lines: DataFrame, max_broadcast_splits: int = MAX_BROADCAST_SPLITS) -> DataFrame:
+def with_line_numbers(lines: DataFrame) -> DataFrame:
     """Add the 1-based ``line_no`` of each line within its file.
 
     ``lines`` must come straight from a scan with ``file_path``, ``block_start``
     and a per-partition increasing ``_row_id``. Rows of one split are
     contiguous and increasing in ``_row_id``, so a line's number is its
     split's offset plus its distance from the split's first row.
-
-    The split table has one row per file split, at most the number of files
-    plus the number of scan partitions, both known before anything runs.
-    Under ``max_broadcast_splits`` it is broadcast, so the lines are never
-    shuffled; above it the join shuffles both sides.
     """
     blocks = lines.groupBy("file_path", "block_start").agg(
         F.min("_row_id").alias("_first_row"), F.count(F.lit(1)).alias("_block_lines")
@@ -55,9 +50,6 @@ def with_line_numbers(lines: DataFrame, max_broadcast_splits: int = MAX_BROADCAS
     blocks = blocks.withColumn(
         "_offset", F.coalesce(F.sum("_block_lines").over(earlier), F.lit(0))
     ).drop("_block_lines")
-    split_bound = len(lines.inputFiles()) + lines.rdd.getNumPartitions()
-    if split_bound <= max_broadcast_splits:
-        blocks = F.broadcast(blocks)
     return lines.join(blocks, ["file_path", "block_start"]).select(
         "file_path",
         (F.col("_offset") + F.col("_row_id") - F.col("_first_row") + 1).alias("line_no"),
@@ -65,17 +57,21 @@ def with_line_numbers(lines: DataFrame, max_broadcast_splits: int = MAX_BROADCAS
     )
 
 
-def relative_path(file_path: F.Column, root: str) -> F.Column:
-    """The part of a file URI below ``root``, with a leading ``/``."""
-    root_part = root.rstrip("/")
-    if "://" not in root_part and not root_part.startswith("file:"):
-        root_part = root_part.lstrip("/")
-    path = F.url_decode(file_path)
-    return F.concat(F.lit("/"), F.regexp_extract(path, "^.*?" + _quote(root_part) + "/(.*)$", 1))
+def relative_path(spark: SparkSession, file_path: Column, root: str) -> Column:
+    """The part of a file URI below ``root``, with a leading ``/``.
 
-
-def _quote(text: str) -> str:
-    return "\\Q" + text + "\\E"
+    Below a glob that is the part after its last plain folder; for a single
+    file it is the file's name.
+    """
+    plain = re.split(r"[*?\[{]", root)[0]
+    folder = root if plain == root else plain.rpartition("/")[0]
+    base = normal(unquote(qualified(spark, folder))) + "/"
+    # Only percent codes are decoded: a plus sign in a name stands for itself.
+    path = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
+    path = F.regexp_replace(path, "^file:/+", "file:/")
+    return F.when(path.startswith(base), F.substring(path, len(base), 1 << 30)).otherwise(
+        F.concat(F.lit("/"), F.substring_index(path, "/", -1))
+    )
 
 
 def scan_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -86,7 +82,7 @@ def scan_lines(spark: SparkSession, root: str) -> DataFrame:
     """
     lines = _raw_lines(spark, root, recursiveFileLookup="true")
     return with_line_numbers(lines).select(
-        relative_path(F.col("file_path"), root).alias("feed_path"), "line_no", "line"
+        relative_path(spark, F.col("file_path"), root).alias("feed_path"), "line_no", "line"
     )
 
 
@@ -101,29 +97,22 @@ def scan_named_files(spark: SparkSession, root: str, name: str) -> DataFrame:
     if not probe.inputFiles():
         raise FileNotFoundError(f"no file named {name!r} below {root}")
     return with_line_numbers(lines).select(
-        relative_path(F.col("file_path"), root).alias("feed_path"), "line_no", "line"
+        relative_path(spark, F.col("file_path"), root).alias("feed_path"), "line_no", "line"
     )
 
 
 def union_inputs(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
-    """UNION ALL of the listed files below ``root``, one read per listing.
+    """UNION ALL of the listed files below ``root``, in one scan.
 
-    A path listed twice is read twice; its lines appear under both listings.
-    Returns listing (1-based position in ``paths``), feed_path, line_no, line.
-    A listed path that does not exist fails the read.
+    Lines of a path listed twice appear under both listings. Returns listing
+    (1-based position in ``paths``), feed_path, line_no, line. A listed path
+    that does not exist fails the read.
     """
-    parts = []
-    for i, path in enumerate(paths, start=1):
-        full = root.rstrip("/") + "/" + path.lstrip("/")
-        numbered = with_line_numbers(_raw_lines(spark, full))
-        parts.append(
-            numbered.select(
-                F.lit(i).alias("listing"), F.lit(path).alias("feed_path"), "line_no", "line"
-            )
-        )
-    if not parts:
+    if not paths:
         raise ValueError("no input paths listed")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    full = {p: root.rstrip("/") + "/" + p.lstrip("/") for p in paths}
+    lines = with_line_numbers(_raw_lines(spark, sorted(set(full.values()))))
+    lines = lines.withColumn("_below", relative_path(spark, F.col("file_path"), root))
+    rows = [(i, p, "/" + p.lstrip("/")) for i, p in enumerate(paths, start=1)]
+    listings = spark.createDataFrame(rows, "listing int, feed_path string, _below string")
+    return lines.join(listings, "_below").select("listing", "feed_path", "line_no", "line")

@@ -12,10 +12,13 @@ because the cells keep the plates.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wayline import session
 from wayline.plans.activity import NULL_TYPE, activity_key, slot_cells
 from wayline.plans.catalog import catalog_current, enrich_vehicle_type
 
@@ -54,11 +57,15 @@ def activity_from_cells(cells: DataFrame) -> DataFrame:
 
 
 def upsert_activity_batch(
-    feed_batch: DataFrame, batch_id: int, catalog: DataFrame, state: str, out: str
+    feed_batch: DataFrame, batch_id: int, catalog: DataFrame, state: str, out: str, earlier: DataFrame | None = None
 ) -> None:
-    """Fold one batch of feed lines into the state and refresh its report days."""
+    """Fold one batch of feed lines into the state and refresh its report days.
+
+    ``earlier``, if given, lists in ``batch_id`` the earlier batches that count;
+    what a stopped run has left in the state is then passed over.
+    """
     spark = feed_batch.sparkSession
-    cells = batch_cells(feed_batch, catalog).withColumn("batch_id", F.lit(batch_id))
+    cells = batch_cells(feed_batch, catalog).withColumn("batch_id", F.lit(batch_id).cast("long"))
     _write_partitions(cells, state, DAY_PART, "batch_id")
     days = [r[0] for r in cells.select(DAY_PART).distinct().collect()]
     if not days:
@@ -66,6 +73,9 @@ def upsert_activity_batch(
     # The schema keeps partition values as text; an empty day reads back as null.
     stored = spark.read.schema(cells.schema).parquet(state)
     wanted = F.coalesce(F.col(DAY_PART), F.lit("")).isin(days)
+    if earlier is not None:
+        counted = earlier.select("batch_id").union(spark.range(batch_id, batch_id + 1)).distinct()
+        stored = stored.join(counted, "batch_id", "left_semi")
     touched = stored.where(wanted).withColumn(DAY_PART, F.coalesce(DAY_PART, F.lit("")))
     _write_partitions(activity_from_cells(touched), out, DAY_PART)
 
@@ -93,24 +103,22 @@ def read_activity(spark: SparkSession, out: str) -> DataFrame:
 
 
 def refresh_by_landing_day(feed: DataFrame, catalog: DataFrame, state: str, out: str, done: str) -> None:
-    """Daily refresh: fold each landing day's files in date order, then refresh its days.
+    """Daily refresh: fold in the files that are new, by landing day, and refresh their report days.
 
-    A landing day already recorded in ``done`` (a folder of markers written
-    after each day) is skipped, so a rerun after a stop resumes where it
-    stopped; a day interrupted half way is simply redone, which rewrites the
-    same state partitions.
+    ``done`` is a table of the finished files and the batch that holds each, so
+    a file is counted once however late it lands, also on a landing day that
+    was refreshed before. A batch counts only once its files are in ``done``:
+    after a stop they are folded in again under a new number.
     """
     spark = feed.sparkSession
+    kinds = "feed_path string, batch_id long"
+    spark.createDataFrame([], kinds).write.mode("append").parquet(done)
     landing = F.regexp_extract("feed_path", r"/landing/([0-9]{8})(/|$)", 1)
-    days = [r[0] for r in feed.select(landing.alias("d")).distinct().orderBy("d").collect()]
-    finished = set()
-    try:
-        finished = {r[0] for r in spark.read.parquet(done).select("landing_day").collect()}
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-    for i, day in enumerate(days):
-        if day in finished:
-            continue
-        upsert_activity_batch(feed.where(landing == day), i, catalog, state, out)
-        spark.createDataFrame([(day,)], "landing_day string").write.mode("append").parquet(done)
+    files = feed.select("feed_path", landing.alias("landing_day")).distinct()
+    new = session.checkpoint(files.join(spark.read.schema(kinds).parquet(done), "feed_path", "left_anti"))
+    for (day,) in new.select("landing_day").distinct().orderBy("landing_day").collect():
+        finished = spark.read.schema(kinds).parquet(done)
+        batch_id = time.time_ns()
+        of_day = new.where(F.col("landing_day") == day).select("feed_path")
+        upsert_activity_batch(feed.join(of_day, "feed_path", "left_semi"), batch_id, catalog, state, out, finished)
+        of_day.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(done)
