@@ -1,15 +1,17 @@
 """Ordered scans over each key's rows: previous-row values and running sums.
 
 A window partitioned by a key sends all of a key's rows to one task; a
-vehicle that floods the feed would then be one huge task. Here the rows are
-range-partitioned on (key, order) instead, so a large key is cut into
-*chunks* that fall into different partitions. Each chunk is scanned with
-windows partitioned by (key, chunk); a small per-chunk summary (its last
+vehicle that floods the feed would then be one huge task. Here each key's
+rows are cut into *chunks* that fall into different partitions. Each chunk is
+scanned with windows of its own; a small per-chunk summary (its first and last
 row and its totals), ordered by chunk within the key, carries values across
 chunk boundaries. Every step is a DataFrame operation, and the summary has
-at most one row per key and chunk. The chunked rows are checkpointed to the
-shared checkpoint folder, so both uses read the same materialised
-partitions and a lost executor does not redo the range partitioning.
+one row per key and chunk.
+
+Rows with a time are best cut by it, for example into hours: that takes one
+shuffle by (key, hour). Without such a column the rows are range-partitioned
+on (key, order), and written to the shared checkpoint folder so that both uses
+read the same partitions.
 """
 
 from __future__ import annotations
@@ -24,11 +26,17 @@ from wayline.session import checkpoint
 CHUNK = "_chunk"
 
 
-def with_chunks(df: DataFrame, keys: Sequence[str], order: Sequence[str], partitions: int | None = None) -> DataFrame:
-    """Range-partition on keys then order and tag each row with its partition."""
-    if partitions is None:
-        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(partitions, *keys, *order).withColumn(CHUNK, F.spark_partition_id())
+def with_chunks(df: DataFrame, keys: Sequence[str], order: Sequence[str], part: Column | None = None) -> DataFrame:
+    """Tag each row with its chunk, a struct of the keys and the part of the key's rows it is in.
+
+    A struct is equal to another where both have nulls in the same places, so
+    chunks of null keys can be joined like all others.
+    """
+    if part is not None:
+        return df.withColumn(CHUNK, F.struct(*keys, part.alias("_part"))).repartition(CHUNK)
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(partitions, *keys, *order)
+    return checkpoint(ranged.withColumn(CHUNK, F.struct(*keys, F.spark_partition_id().alias("_part"))))
 
 
 StepFunction = Callable[[Callable[[str], Column], Callable[[str], Column]], Column]
@@ -42,6 +50,7 @@ def ordered_scan(
     running: Sequence[str] = (),
     position: str | None = None,
     step: tuple[str, StepFunction] | None = None,
+    part: Column | None = None,
 ) -> DataFrame:
     """Per key, in ``order``: previous-row values and inclusive running sums.
 
@@ -54,13 +63,14 @@ def ordered_scan(
     ``fn(prev, cur)``, where ``prev(c)`` and ``cur(c)`` give column ``c`` of
     ``previous`` on the previous row (null on a key's first row) and on this
     row; for example, counting gaps longer than a limit numbers sessions in
-    the same pass. ``order`` must be a total order within each key. Rows
-    already tagged by :func:`with_chunks` keep their chunks.
+    the same pass. ``order`` must be a total order within each key.
+
+    ``part`` cuts a key's rows into chunks; it must never fall as ``order`` rises.
     """
     if step and not previous:
         raise ValueError("a step function needs the previous-row columns it reads")
-    chunked = df if CHUNK in df.columns else checkpoint(with_chunks(df, keys, order))
-    in_chunk = Window.partitionBy(*keys, CHUNK).orderBy(*order)
+    chunked = with_chunks(df, keys, order, part)
+    in_chunk = Window.partitionBy(CHUNK).orderBy(*order)
     upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     scanned = chunked.select(
         "*",
@@ -76,25 +86,24 @@ def ordered_scan(
         scanned = scanned.withColumn("_step", F.when(F.col("_rn") == 1, F.lit(0)).otherwise(local))
         scanned = scanned.withColumn("_step_run", F.sum("_step").over(upto))
     source = scanned if step else chunked
-    first_last = [F.struct(*[F.col(c) for c in previous]), F.struct(*[F.col(c) for c in order])]
-    summary_aggs = [F.count(F.lit(1)).alias("_rows")]
-    if previous:
-        summary_aggs.append(F.max_by(*first_last).alias("_last"))
+    # Whole rows: both uses of the chunks then need the same columns, and Spark shuffles them once.
+    first_last = [F.struct(*df.columns), F.struct(*order)]
+    summary_aggs = [F.count(F.lit(1)).alias("_rows"), F.max_by(*first_last).alias("_last")]
+    if step:
         summary_aggs.append(F.min_by(*first_last).alias("_first"))
     summary_aggs += [F.sum(c).alias(f"_tot_{c}") for c in running]
     if step:
         summary_aggs.append(F.sum("_step").alias("_step_total"))
-    summary = source.groupBy(*keys, CHUNK).agg(*summary_aggs)
-    by_chunk = Window.partitionBy(*keys).orderBy(CHUNK)
+    summary = source.groupBy(CHUNK).agg(*summary_aggs)
+    by_chunk = Window.partitionBy(*[F.col(CHUNK)[k] for k in keys]).orderBy(F.col(CHUNK)["_part"])
     before = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
     carried = [F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_rows_before")]
     if previous:
         carried.append(F.lag("_last").over(by_chunk).alias("_prev_last"))
-        carried.append(F.col("_first"))
     carried += [F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_before_{c}") for c in running]
     if step:
-        carried.append(F.col("_step_total"))
-    summary = summary.select(*keys, CHUNK, *carried)
+        carried += [F.col("_first"), F.col("_step_total")]
+    summary = summary.select(CHUNK, *carried)
     if step:
         name, fn = step
         first_value = fn(lambda c: F.col(f"_prev_last.{c}"), lambda c: F.col(f"_first.{c}"))
@@ -102,11 +111,8 @@ def ordered_scan(
             "_step_before",
             F.coalesce(F.sum(F.col("_step_first") + F.col("_step_total")).over(before), F.lit(0)),
         )
-    summary = summary.withColumnsRenamed({k: f"_key_{k}" for k in [*keys, CHUNK]})
-    same_chunk = [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in [*keys, CHUNK]]
-    joined = scanned.join(summary, same_chunk)
-    out: list[Column] = [F.col(c) for c in df.columns if c != CHUNK]
-    out.append(F.col(CHUNK))
+    joined = scanned.join(summary, CHUNK)
+    out: list[Column] = [F.col(c) for c in [*df.columns, CHUNK]]
     for c in previous:
         first_in_chunk = F.col("_rn") == 1
         out.append(

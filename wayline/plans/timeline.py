@@ -4,12 +4,12 @@ A vehicle's timeline is its accepted records with a readable time on a real
 calendar date, ordered by event time, then landing time, file and line
 (a total order). All ordered work goes through
 :func:`wayline.operators.sequence.ordered_scan`, so a vehicle that floods
-the feed is spread over many tasks.
+the feed is spread over many tasks, an hour of its reports to each.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayline.functions import times as tm
@@ -25,6 +25,11 @@ ORDER = ["event_time", "landed_at", "feed_path", "line_no"]
 SESSION_GAP_SECONDS = 600
 
 
+def _hour(time: str = "event_time") -> Column:
+    """The hour a report falls in, by which a vehicle's timeline is cut."""
+    return F.struct(F.to_date(time).alias("date"), F.hour(time).alias("hour"))
+
+
 def vehicle_sessions(feed: DataFrame, max_gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Runs of a vehicle's reports with no gap longer than ``max_gap`` seconds."""
     recs = timeline_records(feed).select("vehicle_key", *ORDER)
@@ -33,7 +38,7 @@ def vehicle_sessions(feed: DataFrame, max_gap: int = SESSION_GAP_SECONDS) -> Dat
         gap = tm.seconds_between(prev("event_time"), cur("event_time"))
         return F.when(prev("event_time").isNull() | (gap > max_gap), 1).otherwise(0)
 
-    numbered = ordered_scan(recs, ["vehicle_key"], ORDER, previous=["event_time"], step=("_start", starts))
+    numbered = ordered_scan(recs, ["vehicle_key"], ORDER, previous=["event_time"], step=("_start", starts), part=_hour())
     return (
         numbered.groupBy("vehicle_key", F.col("run__start").cast("int").alias("session_no"))
         .agg(
@@ -48,7 +53,7 @@ def vehicle_sessions(feed: DataFrame, max_gap: int = SESSION_GAP_SECONDS) -> Dat
 def _alarm_timeline(feed: DataFrame) -> DataFrame:
     # Words are checked on all accepted records, before those with bad times go.
     recs = on_timeline(both_words_checked(with_flag_words(telemetry_load(feed)))).select("vehicle_key", *ORDER, "alarm_word")
-    scanned = ordered_scan(recs, ["vehicle_key"], ORDER, previous=["alarm_word"], position="pos")
+    scanned = ordered_scan(recs, ["vehicle_key"], ORDER, previous=["alarm_word"], position="pos", part=_hour())
     onset_mask = F.when(
         F.col("prev_alarm_word").isNull(), F.col("alarm_word")
     ).otherwise(F.col("alarm_word").bitwiseAND(F.bitwise_not(F.col("prev_alarm_word"))))
@@ -78,7 +83,7 @@ def alarm_episodes(feed: DataFrame) -> DataFrame:
         F.explode(set_bits(F.col("alarm_word"))).alias("bit_index"),
     ).withColumn("_onset", F.getbit(F.col("onset_mask"), F.col("bit_index")).cast("long"))
     numbered = ordered_scan(
-        per_bit.drop("onset_mask"), ["vehicle_key", "bit_index"], ["pos"], running=["_onset"]
+        per_bit.drop("onset_mask"), ["vehicle_key", "bit_index"], ["pos"], running=["_onset"], part=_hour()
     )
     return numbered.groupBy("vehicle_key", "bit_index", F.col("run__onset").alias("_episode")).agg(
         F.min("event_time").alias("start_time"),
@@ -90,7 +95,7 @@ def alarm_episodes(feed: DataFrame) -> DataFrame:
 def report_gaps(feed: DataFrame) -> DataFrame:
     """Seconds between successive distinct event times of each vehicle."""
     times = timeline_records(feed).select("vehicle_key", "event_time").distinct()
-    scanned = ordered_scan(times, ["vehicle_key"], ["event_time"], previous=["event_time"])
+    scanned = ordered_scan(times, ["vehicle_key"], ["event_time"], previous=["event_time"], part=_hour())
     return scanned.where(F.col("prev_event_time").isNotNull()).select(
         "vehicle_key",
         tm.seconds_between(F.col("prev_event_time"), F.col("event_time")).alias("gap"),
