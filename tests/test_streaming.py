@@ -88,7 +88,7 @@ def test_alarm_state_carries_across_batches(spark):
     landing.land("/landing/20240302/gw/a.data", ["P,1,,,,,,2024-03-01 00:01:00,,,,,,,,,0,3"], dt.datetime(2024, 3, 3))
     landing.land("/landing/20240303/gw/a.data", ["P,1,,,,,,2024-03-01 00:02:00,,,,,,,,,0,0",
                                                  "P,1,,,,,,2024-03-01 00:03:00,,,,,,,,,0,1"], dt.datetime(2024, 3, 4))
-    _run(alerts.start_alarm_alerts(feed_stream(spark, landing.root, 1), out, ckpt))
+    _run(alerts.start_alarm_alerts(feed_stream(spark, landing.root, 1), f"{tmp}/state", out, ckpt))
     got = sorted((r.feed_path, r.line_no, r.bit_index) for r in alerts.read_alerts(spark, out).collect())
     assert got == [("/landing/20240301/gw/a.data", 1, 0), ("/landing/20240302/gw/a.data", 1, 1),
                    ("/landing/20240303/gw/a.data", 2, 0)]

@@ -17,6 +17,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from wayline import session
 from wayline.plans.activity import NULL_TYPE, activity_key, slot_cells
@@ -34,6 +35,16 @@ def _write_partitions(df: DataFrame, path: str, *parts: str) -> None:
     )
 
 
+def read_state(spark: SparkSession, state: str, schema: StructType) -> DataFrame:
+    """The cells of all batches; an empty day, which a folder name cannot hold, is restored."""
+    return spark.read.schema(schema).parquet(state).withColumn(DAY_PART, F.coalesce(DAY_PART, F.lit("")))
+
+
+def touched_days(stored: DataFrame, batch_id: int) -> DataFrame:
+    """Report days that a batch has written to the state."""
+    return stored.where(F.col("batch_id") == batch_id).select(DAY_PART).distinct()
+
+
 def batch_cells(feed_batch: DataFrame, catalog: DataFrame) -> DataFrame:
     """Typed activity cells of a batch of feed lines."""
     cells = enrich_vehicle_type(slot_cells(feed_batch, valid_only=False), catalog_current(catalog))
@@ -67,16 +78,12 @@ def upsert_activity_batch(
     spark = feed_batch.sparkSession
     cells = batch_cells(feed_batch, catalog).withColumn("batch_id", F.lit(batch_id).cast("long"))
     _write_partitions(cells, state, DAY_PART, "batch_id")
-    days = [r[0] for r in cells.select(DAY_PART).distinct().collect()]
-    if not days:
-        return
-    # The schema keeps partition values as text; an empty day reads back as null.
-    stored = spark.read.schema(cells.schema).parquet(state)
-    wanted = F.coalesce(F.col(DAY_PART), F.lit("")).isin(days)
+    stored = read_state(spark, state, cells.schema)
+    days = touched_days(stored, batch_id)
     if earlier is not None:
         counted = earlier.select("batch_id").union(spark.range(batch_id, batch_id + 1)).distinct()
         stored = stored.join(counted, "batch_id", "left_semi")
-    touched = stored.where(wanted).withColumn(DAY_PART, F.coalesce(DAY_PART, F.lit("")))
+    touched = stored.join(days, DAY_PART, "left_semi")
     _write_partitions(activity_from_cells(touched), out, DAY_PART)
 
 

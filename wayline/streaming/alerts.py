@@ -1,95 +1,66 @@
 """Alarm alerts in arrival order, with each vehicle's last alarm word as state.
 
-Records are grouped by vehicle within each micro-batch and handed, sorted
-by landing time, file and line, to a small pandas function together with
-the vehicle's stored last alarm word. An alert is raised for every bit that
-is set in a record and was not set in the vehicle's previous record (or
-for every set bit of the vehicle's first record). The state is one number
-per vehicle, kept in Structured Streaming's checkpointed state store.
+An alert is raised for every bit that is set in a record and was not set in
+the vehicle's previous record (or for every set bit of the vehicle's first
+record). Each micro-batch is scanned in order of landing time, file and line
+by :func:`wayline.operators.sequence.ordered_scan`, so a vehicle that floods
+the feed is spread over many tasks. The last words that the batch before it
+has left stand in front of its records. Alerts and words are written under the
+batch's number: a batch done again after a stop replaces its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from wayline.functions.flags import set_bits
+from wayline.operators.sequence import ordered_scan
 from wayline.plans.flags import both_words_checked
 from wayline.plans.telemetry import telemetry_load, with_flag_words, with_vehicle_key
 
-ALERT_SCHEMA = (
-    "vehicle_key string, bit_index int, feed_path string, line_no long, "
-    "landed_at timestamp_ntz, ts_raw string"
-)
-STATE_SCHEMA = "last_word long"
-
-
-def _alert_function():
-    """The per-vehicle state function, built as a closure.
-
-    It refers only to numpy and pandas, so Spark ships it to the Python
-    workers by value and they need nothing but those two libraries.
-    """
-
-    def alerts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows.sort_values(["landed_at", "feed_path", "line_no"], kind="stable").reset_index(drop=True)
-        words = rows["alarm_word"].to_numpy(dtype=np.int64)
-        prev = np.empty_like(words)
-        prev[1:] = words[:-1]
-        first_prev = state.get[0] if state.exists else None
-        prev[0] = first_prev if first_prev is not None else 0
-        onset = words & ~prev
-        if first_prev is None:
-            onset[0] = words[0]
-        state.update((int(words[-1]),))
-        bits = np.arange(32, dtype=np.int64)
-        rec_idx, bit_idx = np.nonzero(((onset[:, None] >> bits[None, :]) & 1).astype(bool))
-        if len(rec_idx) == 0:
-            return
-        picked = rows.iloc[rec_idx]
-        yield pd.DataFrame(
-            {
-                "vehicle_key": key[0],
-                "bit_index": bit_idx.astype(np.int32),
-                "feed_path": picked["feed_path"].to_numpy(),
-                "line_no": picked["line_no"].to_numpy(),
-                "landed_at": picked["landed_at"].to_numpy(),
-                "ts_raw": picked["ts_raw"].to_numpy(),
-            }
+ALERT_COLUMNS = ["vehicle_key", "bit_index", "feed_path", "line_no", "landed_at", "ts_raw"]
+
+# Words kept from earlier batches have a null ``fresh``, which sorts first.
+_ARRIVAL = ["fresh", "landed_at", "feed_path", "line_no"]
+
+
+def raise_alerts(feed_batch: DataFrame, batch_id: int, state: str, out: str) -> None:
+    """Write the alerts of one batch of feed lines, and every vehicle's last alarm word after it."""
+    typed = both_words_checked(with_flag_words(with_vehicle_key(telemetry_load(feed_batch))))
+    records = typed.withColumn("fresh", F.lit(True)).select("vehicle_key", *_ARRIVAL, "ts_raw", "alarm_word")
+    if batch_id > 0:
+        kept = feed_batch.sparkSession.read.parquet(f"{state}/batch_id={batch_id - 1}")
+        records = records.unionByName(kept, allowMissingColumns=True)
+    records = records.persist()
+    try:
+        last = records.groupBy("vehicle_key").agg(F.max_by("alarm_word", F.struct(*_ARRIVAL)).alias("alarm_word"))
+        last.write.mode("overwrite").parquet(f"{state}/batch_id={batch_id}")
+        scanned = ordered_scan(
+            records, ["vehicle_key"], _ARRIVAL, previous=["alarm_word"], part=F.struct("fresh", "landed_at", "feed_path")
         )
-
-    return alerts
-
-
-def alarm_alerts(feed: DataFrame) -> DataFrame:
-    """The alert stream of a stream of landed feed files."""
-    recs = both_words_checked(with_flag_words(with_vehicle_key(telemetry_load(feed)))).select(
-        "vehicle_key", "feed_path", "line_no", "landed_at", "ts_raw", "alarm_word"
-    )
-    return recs.groupBy("vehicle_key").applyInPandasWithState(
-        _alert_function(), ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+        before = F.coalesce("prev_alarm_word", F.lit(0).cast("long"))
+        onset = F.col("alarm_word").bitwiseAND(F.bitwise_not(before))
+        alerts = scanned.where("fresh").withColumn("bit_index", F.explode(set_bits(onset)))
+        alerts.select(ALERT_COLUMNS).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+    finally:
+        records.unpersist()
 
 
-def start_alarm_alerts(feed: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
-    """Start writing alarm alerts of the feed stream to Parquet files in ``out``."""
+def start_alarm_alerts(feed: DataFrame, state: str, out: str, checkpoint: str) -> StreamingQuery:
+    """Start writing alarm alerts of the feed stream to the table ``out``."""
     return (
-        alarm_alerts(feed).writeStream.format("parquet")
-        .option("path", out)
+        feed.writeStream.foreachBatch(lambda batch, batch_id: raise_alerts(batch, batch_id, state, out))
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
 
 
 def read_alerts(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema(ALERT_SCHEMA).parquet(out)
+    """All alerts raised so far."""
+    return spark.read.parquet(out).select(ALERT_COLUMNS)
 
 
 def _alerts_sql() -> str:

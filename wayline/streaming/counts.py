@@ -1,8 +1,8 @@
 """Running counts maintained by Structured Streaming's own state store.
 
 The status bit histogram and the word count are plain streaming
-aggregations: each micro-batch is partially aggregated, merged into the
-checkpointed state, and the complete (small) result is written out. An
+aggregations: each micro-batch is partially aggregated and merged into the
+checkpointed state, and the counts that it changed are written out. An
 invalid status word raises inside the batch, so the batch is never
 committed and the stream stops with the error.
 """
@@ -18,19 +18,9 @@ from wayline.functions.tokens import tokens
 from wayline.plans.telemetry import telemetry_load, with_flag_words
 
 
-def _overwrite(df: DataFrame, out: str) -> None:
-    """Replace ``out`` with the batch's complete result, computed in full first.
-
-    The result is cached and counted before the folder is touched, so a
-    batch that fails (for example on an invalid word) leaves the last
-    committed result in place; the uncommitted batch is redone on restart.
-    """
-    df = df.persist()
-    try:
-        df.count()
-        df.write.mode("overwrite").parquet(out)
-    finally:
-        df.unpersist()
+def _upsert(changed: DataFrame, batch_id: int, out: str) -> None:
+    """Write the new counts of what a batch has changed; a batch done again replaces its own."""
+    changed.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
 
 def start_status_histogram_stream(feed: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
@@ -42,8 +32,8 @@ def start_status_histogram_stream(feed: DataFrame, out: str, checkpoint: str) ->
         .agg(F.count(F.lit(1)).alias("record_count"))
     )
     return (
-        hist.writeStream.outputMode("complete")
-        .foreachBatch(lambda df, _id: _overwrite(df, out))
+        hist.writeStream.outputMode("update")
+        .foreachBatch(lambda df, batch_id: _upsert(df, batch_id, out))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -58,8 +48,8 @@ def start_word_count_stream(notes: DataFrame, out: str, checkpoint: str) -> Stre
         .agg(F.count(F.lit(1)).alias("word_count"))
     )
     return (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(lambda df, _id: _overwrite(df, out))
+        counts.writeStream.outputMode("update")
+        .foreachBatch(lambda df, batch_id: _upsert(df, batch_id, out))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -67,5 +57,7 @@ def start_word_count_stream(notes: DataFrame, out: str, checkpoint: str) -> Stre
 
 
 def read_counts(spark: SparkSession, out: str) -> DataFrame:
-    """The latest complete result written by a running-count stream."""
-    return spark.read.parquet(out)
+    """The current counts: each key's largest, as a running count never falls."""
+    written = spark.read.parquet(out)
+    key, count = written.columns[:2]
+    return written.groupBy(key).agg(F.max(count).alias(count))

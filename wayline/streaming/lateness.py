@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wayline.plans.activity import NULL_TYPE
 from wayline.plans.catalog import catalog_current, enrich_vehicle_type
 from wayline.plans.telemetry import timeline_records
-from wayline.streaming.activity import DAY_PART, _write_partitions
+from wayline.streaming.activity import DAY_PART, _write_partitions, read_state, touched_days
 
 LATENESS_HOURS = 24
 
@@ -51,11 +51,9 @@ def upsert_lateness_batch(feed_batch: DataFrame, batch_id: int, catalog: DataFra
     spark = feed_batch.sparkSession
     cells = lateness_cells(feed_batch, catalog).withColumn("batch_id", F.lit(batch_id))
     _write_partitions(cells, state, DAY_PART, "batch_id")
-    days = [r[0] for r in cells.select(DAY_PART).distinct().collect()]
-    if not days:
-        return
-    stored = spark.read.schema(cells.schema).parquet(state).where(F.col(DAY_PART).isin(days))
-    _write_partitions(lateness_from_cells(stored), out, DAY_PART)
+    stored = read_state(spark, state, cells.schema)
+    touched = stored.join(touched_days(stored, batch_id), DAY_PART, "left_semi")
+    _write_partitions(lateness_from_cells(touched), out, DAY_PART)
 
 
 def start_activity_with_lateness(
