@@ -1,5 +1,6 @@
 """Operators checked against brute force on small made-up rows."""
 
+import datetime as dt
 import itertools
 import random
 from collections import Counter
@@ -11,7 +12,7 @@ import fixtures as fx
 from wayline.operators.position import with_position
 from wayline.operators.sequence import ordered_scan
 from wayline.operators.sketches import heavy_hitters
-from wayline.plans import flags, timeline
+from wayline.plans import flags, quality, timeline
 
 
 def test_ordered_scan_matches_pandas_with_a_hot_key(spark):
@@ -97,3 +98,22 @@ def test_heavy_hitters_error_bound(spark):
     for w, c in true.items():
         e = est.get(w, 0)
         assert e <= c and c - e <= bound
+
+
+def test_alarm_episode_lengths(spark):
+    # Made-up alarm words, a minute apart: bit 0 has episodes of 3, 1 and 1 records, bit 1 of 2 records.
+    words = [1, 3, 3, 0, 1, 0, 1]
+    lines = [f"B2,1,,,,,,2024-03-01 00:0{i}:00,,,,,,,,,0,{w}" for i, w in enumerate(words)]
+    rows = timeline.alarm_episode_lengths_by_type(fx.feed_df(spark, lines), fx.catalog_df(spark)).collect()
+    assert sorted(tuple(r) for r in rows) == [("truck", 0, 3, 2, 1, 3, 3, 0, 120, 120), ("truck", 1, 1, 0, 2, 2, 2, 60, 60, 60)]
+
+
+def test_report_day_completeness(spark):
+    def line(plate):
+        return f"{plate},1,,,,,,2024-03-01 00:00:00,,,,,,,,,0,0"
+
+    # Made-up landings: two records on the next day, then one known and one new plate two days later.
+    first = fx.feed_df(spark, [line("A"), line("A")], landed=dt.datetime(2024, 3, 2, 1))
+    feed = first.union(fx.feed_df(spark, [line("A"), line("B")], "/landing/20240303/g/a.data", dt.datetime(2024, 3, 4)))
+    rows = quality.report_day_completeness(feed).orderBy("landed_on").collect()
+    assert [tuple(r)[1:] for r in rows] == [(dt.date(2024, 3, 2), 2, 2, 1, 0.5, 0.5), (dt.date(2024, 3, 4), 2, 4, 2, 1.0, 1.0)]

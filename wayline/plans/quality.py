@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayline.functions import fields as fx
@@ -46,6 +46,28 @@ def landing_day(feed_path: F.Column) -> F.Column:
     return F.try_to_date(F.regexp_extract(feed_path, LANDING_DAY_PATTERN, 1), "yyyyMMdd")
 
 
+def report_day_completeness(feed: DataFrame) -> DataFrame:
+    """How much of each report day's records and vehicles has landed by each landing date."""
+    landed = timeline_records(feed).select(F.col("event_date").alias("day"), "plate", F.to_date("landed_at").alias("landed_on"))
+    by_plate = landed.groupBy("day", "plate", "landed_on").agg(F.count(F.lit(1)).alias("records"))
+    # A plate counts on the first date that brings it; it has one row per landing date.
+    nth = F.row_number().over(Window.partitionBy("day", "plate").orderBy("landed_on"))
+    by_date = by_plate.withColumn("is_new", (nth == 1).cast("long")).groupBy("day", "landed_on").agg(
+        F.sum("records").alias("new_records"), F.sum("is_new").alias("new_vehicles")
+    )
+    day = Window.partitionBy("day")
+    so_far = day.orderBy("landed_on")
+    return by_date.select(
+        "day",
+        "landed_on",
+        "new_records",
+        F.sum("new_records").over(so_far).alias("records_so_far"),
+        F.sum("new_vehicles").over(so_far).alias("vehicles_so_far"),
+        (F.sum("new_records").over(so_far) / F.sum("new_records").over(day)).alias("record_share"),
+        (F.sum("new_vehicles").over(so_far) / F.sum("new_vehicles").over(day)).alias("vehicle_share"),
+    )
+
+
 def late_reports(feed: DataFrame) -> DataFrame:
     """Accepted reports landed after their report day, with how late they were."""
     recs = timeline_records(feed).withColumn("landing_day", landing_day(F.col("feed_path")))
@@ -220,3 +242,14 @@ SELECT vehicle_key, min(event_time) AS first_seen, max(event_time) AS last_seen,
        CAST(count(DISTINCT event_date) AS INTEGER) AS days_seen, count(*) AS record_count
 FROM timeline GROUP BY vehicle_key
 """)
+
+# Reference SQL for report_day_completeness.
+REPORT_DAY_COMPLETENESS_SQL = _quality_sql("""
+SELECT d.day, d.landed_on, count(*) FILTER (WHERE t.landed_at::DATE = d.landed_on) AS new_records,
+       count(*) FILTER (WHERE t.landed_at::DATE <= d.landed_on) AS records_so_far,
+       count(DISTINCT plate) FILTER (WHERE t.landed_at::DATE <= d.landed_on) AS vehicles_so_far,
+       count(*) FILTER (WHERE t.landed_at::DATE <= d.landed_on) / count(*) AS record_share,
+       count(DISTINCT plate) FILTER (WHERE t.landed_at::DATE <= d.landed_on) / count(DISTINCT plate) AS vehicle_share
+FROM (SELECT DISTINCT event_date AS day, landed_at::DATE AS landed_on FROM timeline) d
+JOIN timeline t ON t.event_date = d.day GROUP BY d.day, d.landed_on
+""")

@@ -16,7 +16,7 @@ from wayline.functions import times as tm
 from wayline.functions.flags import set_bits
 from wayline.operators.sequence import ordered_scan
 from wayline.plans.activity import NULL_TYPE
-from wayline.plans.catalog import catalog_current
+from wayline.plans.catalog import CATALOG_CURRENT_SQL, catalog_current
 from wayline.plans.flags import both_words_checked
 from wayline.plans.telemetry import on_timeline, telemetry_load, timeline_records, with_flag_words
 
@@ -92,6 +92,45 @@ def alarm_episodes(feed: DataFrame) -> DataFrame:
     ).drop("_episode")
 
 
+def alarm_episode_lengths_by_type(feed: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Median, 90th percentile and maximum length of alarm episodes per vehicle type and bit.
+
+    Lengths are counted per distinct value first, so the exact ranks order a
+    group's distinct lengths only.
+    """
+    types = catalog_current(catalog).select("vehicle_key", "vehicle_type")
+    episodes = alarm_episodes(feed).join(types, "vehicle_key", "left")
+    seconds = tm.seconds_between(F.col("start_time"), F.col("end_time"))
+    lengths = F.map_from_arrays(F.array(F.lit("records"), F.lit("seconds")), F.array("records", seconds))
+    group = ["vehicle_type", "bit_index"]
+    counted = (
+        episodes.select(F.coalesce("vehicle_type", F.lit(NULL_TYPE)).alias("vehicle_type"), "bit_index", F.explode(lengths).alias("unit", "length"))
+        .groupBy(*group, "unit", "length")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    same_unit = Window.partitionBy(*group, "unit")
+    ranked = counted.withColumns({"upto": F.sum("n").over(same_unit.orderBy("length")), "total": F.sum("n").over(same_unit)})
+
+    def of(unit: str, value: str = "length", having: Column | None = None) -> Column:
+        fits = F.col("unit") == unit
+        return F.when(fits if having is None else fits & having, F.col(value))
+
+    half, nine_tenths = F.col("upto") * 2 >= F.col("total"), F.col("upto") * 10 >= F.col("total") * 9
+    return ranked.groupBy(*group).agg(
+        F.sum(of("records", "n")).alias("episode_count"),
+        F.coalesce(F.sum(of("records", "n", F.col("length") == 1)), F.lit(0)).alias("single_record"),
+        *[
+            measure
+            for unit in ("records", "seconds")
+            for measure in (
+                F.min(of(unit, having=half)).alias(f"median_{unit}"),
+                F.min(of(unit, having=nine_tenths)).alias(f"p90_{unit}"),
+                F.max(of(unit)).alias(f"max_{unit}"),
+            )
+        ],
+    )
+
+
 def report_gaps(feed: DataFrame) -> DataFrame:
     """Seconds between successive distinct event times of each vehicle."""
     times = timeline_records(feed).select("vehicle_key", "event_time").distinct()
@@ -214,3 +253,18 @@ SELECT vehicle_key, count(*) AS gap_count, min(gap) AS min_gap,
        list_sort(list(gap))[CAST(ceil(count(*) / 2) AS BIGINT)] AS median_gap, max(gap) AS max_gap
 FROM gaps WHERE gap IS NOT NULL GROUP BY vehicle_key
 """)
+
+# Reference SQL for alarm_episode_lengths_by_type.
+ALARM_EPISODE_LENGTHS_BY_TYPE_SQL = f"""
+WITH lengths AS (
+  SELECT coalesce(c.vehicle_type, 'null') AS vehicle_type, bit_index, records,
+         CAST(epoch(end_time) - epoch(start_time) AS BIGINT) AS seconds
+  FROM ({ALARM_EPISODES_SQL}) e LEFT JOIN ({CATALOG_CURRENT_SQL}) c ON e.vehicle_key = c.vehicle_key
+)
+SELECT vehicle_type, bit_index, count(*) AS episode_count, count(*) FILTER (WHERE records = 1) AS single_record,
+       list_sort(list(records))[(count(*) + 1) // 2] AS median_records,
+       list_sort(list(records))[(9 * count(*) + 9) // 10] AS p90_records, max(records) AS max_records,
+       list_sort(list(seconds))[(count(*) + 1) // 2] AS median_seconds,
+       list_sort(list(seconds))[(9 * count(*) + 9) // 10] AS p90_seconds, max(seconds) AS max_seconds
+FROM lengths GROUP BY ALL
+"""

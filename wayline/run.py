@@ -223,6 +223,11 @@ def telemetry_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return quality.telemetry_dedup(read_feed(spark, folder))
 
 
+def report_day_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per report day and landing date: records and plates landed so far, and their share."""
+    return quality.report_day_completeness(read_feed(spark, folder))
+
+
 def late_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted reports landed after their report day, with how late they were."""
     return quality.late_reports(read_feed(spark, folder))
@@ -258,6 +263,11 @@ def alarm_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return timeline.alarm_episodes(read_feed(spark, folder))
 
 
+def alarm_episode_lengths_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Lengths of alarm episodes per vehicle type and bit, to tell glitches from standing alarms."""
+    return timeline.alarm_episode_lengths_by_type(read_feed(spark, folder), read_catalog(spark, folder))
+
+
 def report_gap_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per vehicle: number, minimum, median and maximum of its reporting gaps."""
     return timeline.report_gap_stats(read_feed(spark, folder))
