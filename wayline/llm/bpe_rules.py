@@ -115,7 +115,6 @@ class BpeRules:
         keys = self.left * self.size + self.right
         self._order = np.argsort(keys)
         self._keys = keys[self._order]
-        self.rank_of = dict(zip(keys.tolist(), range(len(merges)), strict=True))
 
     def pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the rule for each pair, ``NO_RANK`` where there is none."""
@@ -191,7 +190,7 @@ class PieceCache:
                 found.append((words[:1], words[1:]))
         return found
 
-    def values(self, texts: Sequence[str | None]) -> Iterator[list[Any]]:
+    def values(self, texts: Iterable[str | None]) -> Iterator[list[Any]]:
         """For each text, the values of its pieces in order."""
         for block in _blocks(texts):
             if len(self._plain) + len(self._spaced) > MAX_PIECES:
@@ -206,7 +205,7 @@ class PieceCache:
                 yield [v for a, b in text for v in (*map(self._plain.__getitem__, a), *map(self._spaced.__getitem__, b))]
 
 
-def _blocks(texts: Sequence[str | None]) -> Iterator[list[str | None]]:
+def _blocks(texts: Iterable[str | None]) -> Iterator[list[str | None]]:
     block: list[str | None] = []
     size = 0
     for t in texts:

@@ -14,7 +14,9 @@ a text become their special token, as the ``tokenizers`` library does.
 
 from __future__ import annotations
 
+import functools
 import heapq
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -124,20 +126,23 @@ def encode(text: Column, definition: str) -> Column:
         special = {s: int(i).to_bytes(4, "little") for s, i in rules.special.items()}
         cache = PieceCache(rules, lambda pieces: _encode_pieces(rules, pieces), special)
         for batch in batches:
-            yield pa.array((b"".join(v) for v in cache.values(batch.to_pylist())), pa.binary(), size=len(batch))
+            yield pa.array((b"".join(v) for v in cache.values(v.as_py() for v in batch)), pa.binary(), size=len(batch))
 
     # Marked so that Spark evaluates it once where several columns use the ids.
     return F.arrow_udf(run, "binary").asNondeterministic()(text)
 
 
-def token_bytes(rules: BpeRules) -> list[bytes]:
-    """The bytes that each token id stands for in a byte-level vocabulary."""
+@functools.lru_cache(maxsize=4)
+def token_bytes(definition: str) -> list[bytes]:
+    """The bytes that each token id stands for in a byte-level vocabulary, kept by the worker process."""
+    spec = json.loads(definition)
+    vocab, special = spec["model"]["vocab"], spec["added_tokens"]
     to_byte = character_bytes()
-    table = [b""] * (1 + max([*rules.vocab.values(), *rules.special.values()]))
-    for token, i in rules.vocab.items():
+    table = [b""] * (1 + max([*vocab.values(), *(t["id"] for t in special)]))
+    for token, i in vocab.items():
         table[i] = bytes(to_byte[c] for c in token)
-    for token, i in rules.special.items():
-        table[i] = token.encode()
+    for t in special:
+        table[t["id"]] = t["content"].encode()
     return table
 
 
@@ -149,12 +154,14 @@ def decode(ids: Column, definition: str) -> Column:
     """
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = token_bytes(rules_of(definition))
+        table = token_bytes(definition)
+
+        def restored(packed: bytes | None) -> str | None:
+            if packed is None:
+                return None
+            return b"".join(map(table.__getitem__, np.frombuffer(packed, "<u4").tolist())).decode("utf-8", "replace")
+
         for batch in batches:
-            yield pa.array(
-                (None if b is None else b"".join(map(table.__getitem__, np.frombuffer(b, "<u4").tolist())).decode("utf-8", "replace") for b in batch.to_pylist()),
-                pa.string(),
-                size=len(batch),
-            )
+            yield pa.array((restored(v.as_py()) for v in batch), pa.string(), size=len(batch))
 
     return F.arrow_udf(run, "string")(ids)
