@@ -109,7 +109,8 @@ def feed_file_quality(feed: DataFrame) -> DataFrame:
             F.count(F.when(F.col("_acc"), 1)).alias("accepted"),
             F.count(F.when(F.col("line") == "", 1)).alias("blank_lines"),
             F.count(F.when(F.col("_acc") & ~F.col("time_valid"), 1)).alias("invalid_time"),
-            F.count_distinct(F.when(F.col("_acc"), F.col("line"))).alias("_distinct"),
+            # Digests, so that whole lines are not shuffled only to be counted.
+            F.count_distinct(F.when(F.col("_acc"), F.unhex(F.sha2("line", 256)))).alias("_distinct"),
         )
         .select(
             "feed_path",
