@@ -19,6 +19,18 @@ def test_shared_passages_stay_in_the_first_document_only(spark):
     assert all(got[k] == texts[k] for k in range(10))
 
 
+def test_short_passages_are_found_by_a_single_sentence(spark):
+    texts = {}
+    for k in range(200):
+        passage = sentences(4, 5000 + k)
+        for i in (k, 200 + k):
+            own = sentences(6, 1000 + i)
+            texts[i] = " ".join([*own[:3], *passage, *own[3:]])
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r["doc_id"]: r["removed_lines"] for r in remove_repeated_passages(rows).collect()}
+    assert sum(got[200 + k] == 0 for k in range(200)) < 0.2 * 200
+
+
 def test_odd_rows_stay_as_they_are(spark):
     twice = " ".join(sentences(10, 1))
     rows = [(100 + i, t) for i, t in enumerate(ODD_TEXTS)] + [(None, twice), (None, twice), (1, twice), (1, twice), (2, twice + "\n" + twice)]

@@ -61,31 +61,28 @@ def _agreeing(a: Column, b: Column) -> Column:
     return F.when(place == 0, F.size(a)).otherwise(place - 1).cast("int")
 
 
-def _worth_comparing(found: Column, document: Column) -> Column:
-    """Of chunks found elsewhere, in order, those that may be part of a passage of several lines.
+def _with_sides(found: Column, document: Column) -> Column:
+    """Chunks found elsewhere, in order, each with the number of lines to compare above and below it.
 
-    Chunks that follow each other need no look at the lines between them, except
-    in the source that others are compared with.
+    A chunk beside it that is a copy too is compared by itself, so its lines need
+    no second look, except in the source that others are compared with.
     """
 
-    def judged(x: Column, i: Column) -> Column:
-        previous, source = F.get(found, i - 1), x["source"] == document
-        above = F.coalesce(previous["first"] + previous["n"] == x["first"], F.lit(False))
-        below = F.coalesce(F.get(found, i + 1)["first"] == x["first"] + x["n"], F.lit(False))
-        return F.when(
-            source | above | below | (x["n"] > 1),
-            F.struct(
-                x["hash"].alias("hash"),
-                x["source"].alias("source"),
-                x["shares"].alias("shares"),
-                x["first"].alias("first"),
-                x["n"].alias("n"),
-                F.when(above & ~source, 0).otherwise(x["above"]).alias("n_above"),
-                F.when(below & ~source, 0).otherwise(x["below"]).alias("n_below"),
-            ),
+    def sides(x: Column, i: Column) -> Column:
+        previous, following, source = F.get(found, i - 1), F.get(found, i + 1), x["source"] == document
+        above = F.coalesce((previous["first"] + previous["n"] == x["first"]) & (previous["source"] != document), F.lit(False))
+        below = F.coalesce((following["first"] == x["first"] + x["n"]) & (following["source"] != document), F.lit(False))
+        return F.struct(
+            x["hash"].alias("hash"),
+            x["source"].alias("source"),
+            x["shares"].alias("shares"),
+            x["first"].alias("first"),
+            x["n"].alias("n"),
+            F.when(above & ~source, 0).otherwise(x["above"]).alias("n_above"),
+            F.when(below & ~source, 0).otherwise(x["below"]).alias("n_below"),
         )
 
-    return F.array_compact(F.transform(found, judged))
+    return F.transform(found, sides)
 
 
 def repeated_lines(documents: DataFrame, min_words: int = 20) -> DataFrame:
@@ -104,7 +101,7 @@ def repeated_lines(documents: DataFrame, min_words: int = 20) -> DataFrame:
     found = chunks.join(repeated, F.bitwise_not("hash") == F.col("twin")).groupBy("_id", "_sign").agg(
         F.sort_array(F.collect_list(F.struct("first", "n", "above", "below", "hash", "source", "shares"))).alias("found")
     )
-    found = found.select("_id", "_sign", let(F.col("found"), lambda x: _worth_comparing(x, F.col("_id"))).alias("found")).where(F.size("found") > 0)
+    found = found.select("_id", "_sign", let(F.col("found"), lambda x: _with_sides(x, F.col("_id"))).alias("found"))
     lined = documents.join(found, ["_id", "_sign"]).select("_id", "_sign", _lines(F.col("_text")).alias("lines"), "found")
     placed = lined.select("_id", "_sign", "lines", F.inline("found")).select(
         "_id",
