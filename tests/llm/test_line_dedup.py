@@ -31,6 +31,20 @@ def test_short_passages_are_found_by_a_single_sentence(spark):
     assert sum(got[200 + k] == 0 for k in range(200)) < 0.2 * 200
 
 
+def test_one_long_line_is_a_passage(spark):
+    texts = {}
+    for k in range(20):
+        line = " ".join(s.rstrip(".") for s in sentences(12, 700 + k)) + "."
+        for i in (k, 20 + k):
+            own = sentences(6, 800 + i)
+            texts[i] = "\n".join([*own[:3], line, *own[3:]])
+    short = "\n".join([*sentences(3, 900), " ".join(["word"] * 49), *sentences(3, 901)])
+    texts |= {40: short, 41: "\n".join([*sentences(3, 902), " ".join(["word"] * 49), *sentences(3, 903)])}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r["doc_id"]: r["removed_lines"] for r in remove_repeated_passages(rows).collect()}
+    assert got == {i: int(20 <= i < 40) for i in range(42)}
+
+
 def test_odd_rows_stay_as_they_are(spark):
     twice = " ".join(sentences(10, 1))
     rows = [(100 + i, t) for i, t in enumerate(ODD_TEXTS)] + [(None, twice), (None, twice), (1, twice), (1, twice), (2, twice + "\n" + twice)]

@@ -2,10 +2,11 @@
 
 A text is cut into lines, and long paragraphs further at sentence ends. Hashes
 rolling over each two neighbouring lines choose where chunks end, so the same
-passage is cut alike wherever it stands. A chunk found in several documents is
-compared byte by byte with its first occurrence, together with as much of the
-chunks beside it as agrees too; runs of several lines and enough words found so
-are removed from all documents but the first.
+passage is cut alike wherever it stands; a very long line is a chunk of its own.
+A chunk found in several documents is compared byte by byte with its first
+occurrence, together with as much of the chunks beside it as agrees too; runs of
+several lines and enough words found so, and very long lines, are removed from
+all documents but the first.
 
 Everything is DataFrame operations. Texts move only to meet the chunks found
 in them; chunks are grouped by hashes.
@@ -20,6 +21,9 @@ from wayline.llm.expressions import let
 
 _LINE_END = r"(?<=\n)|(?<=[.!?] )"
 
+#: A line of at least this many words is a passage by itself.
+LONG_LINE_WORDS = 50
+
 #: Copies of a chunk that are compared in one group.
 _SHARE = 2000
 
@@ -31,13 +35,20 @@ def _lines(text: Column) -> Column:
     return F.transform(F.split(text, _LINE_END), lambda x: F.btrim(x, F.lit(_SPACE)))
 
 
+def _is_long(line: Column) -> Column:
+    # So many words take a letter each and the spaces between them; few lines need counting.
+    return (F.octet_length(line) >= 2 * LONG_LINE_WORDS - 1) & (F.size(F.split(line, r"\s+")) >= LONG_LINE_WORDS)
+
+
 def _chunks(lines: Column) -> Column:
     """Chunks as structs of ``hash``, ``first`` line, ``n`` lines, and the lines of the chunks ``above`` and ``below``."""
     last = F.size(lines) - 1
-    ends = F.filter(
-        F.transform(lines, lambda x, i: F.when((F.pmod(F.xxhash64(F.get(lines, i - 1), x), F.lit(3)) != 0) | (i == last), i)),
-        lambda i: i.isNotNull(),
-    )
+
+    def end(x: Column, i: Column) -> Column:
+        chosen = F.pmod(F.xxhash64(F.get(lines, i - 1), x), F.lit(3)) != 0
+        return F.when(chosen | (i == last) | _is_long(x) | _is_long(F.get(lines, i + 1)), i)
+
+    ends = F.filter(F.transform(lines, end), lambda i: i.isNotNull())
 
     def cut(ends: Column) -> Column:
         def chunk(end: Column, k: Column) -> Column:
@@ -128,7 +139,7 @@ def repeated_lines(documents: DataFrame, min_words: int = 20) -> DataFrame:
     ranked = lines.withColumn("run", F.col("place") - F.dense_rank().over(Window.partitionBy("_id", "_sign").orderBy("place")))
     runs = ranked.groupBy("_id", "_sign", "run").agg(F.collect_set(F.struct("place", "words")).alias("places"))
     words = F.aggregate("places", F.lit(0), lambda total, x: total + x["words"])
-    runs = runs.where((words >= min_words) & (F.size("places") > 1))
+    runs = runs.where((words >= min_words) & ((F.size("places") > 1) | (words >= LONG_LINE_WORDS)))
     return runs.groupBy("_id", "_sign").agg(F.flatten(F.collect_list("places.place")).alias("_lines"))
 
 
@@ -136,7 +147,7 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: st
     """``documents`` without passages that a document with a smaller key has too.
 
     A passage is two or more lines or sentences with ``min_words`` words in
-    all. ``text`` is replaced and ``removed_lines`` counts what has gone; a
+    all, or one of ``LONG_LINE_WORDS`` if that is not fewer. ``text`` is replaced and ``removed_lines`` counts what has gone; a
     text may end up empty. Rows without key or text stay as they are, and
     repeats within one document stay.
     """
