@@ -28,6 +28,17 @@ def test_pages_come_back_with_revisits(spark):
     assert all(r["payload"] is None or hashlib.sha1(r["payload"]).hexdigest() == r["payload_digest"] for r in got)
 
 
+def test_a_page_with_a_very_long_url_comes_back(spark):
+    url = "data:text/plain," + "0123456789" * 12_000
+    folder = archives(spark, [(1, url, "long", "x"), (2, "u", "short", "x")])
+    got = scan_archives(spark, folder).collect()
+    assert sorted((r["page_id"], r["url"], r["payload"]) for r in got) == [(1, url, b"long"), (2, "u", b"short")]
+    name = next(f for f in os.listdir(folder.removeprefix("file:")) if f.startswith("part-"))
+    with open(os.path.join(folder.removeprefix("file:"), name), "rb") as f:
+        plain = gzip.decompress(f.read())
+    assert sorted(x.payload for x in salvage(plain)) == [b"long", b"short"]
+
+
 def test_records_after_damage_are_recovered(spark):
     folder = archives(spark, [(i, "u", f"page {i} " * 50, "x") for i in range(20)]).removeprefix("file:")
     name = next(os.path.join(folder, f) for f in os.listdir(folder) if f.startswith("part-"))

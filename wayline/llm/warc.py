@@ -107,20 +107,19 @@ def _unzip(data: memoryview, start: int) -> tuple[bytes, int] | None:
     return (b"".join(parts), min(at, len(data)) - len(member.unused_data)) if member.eof else None
 
 
-def _parse(record: bytes | memoryview, start: int) -> tuple[dict[str, str], bytes, int] | None:
+def _parse(record: bytes, start: int) -> tuple[dict[str, str], bytes, int] | None:
     """Fields, payload and end of the WARC record at ``start``, or None if a check fails."""
-    head = bytes(record[start : start + _PIECE]).partition(b"\r\n\r\n")
-    if not head[0].startswith(b"WARC/1.") or not head[1]:
+    if not record.startswith(b"WARC/1.", start) or (blank := record.find(b"\r\n\r\n", start)) < 0:
         return None
-    fields = dict(line.partition(": ")[::2] for line in head[0].decode("utf-8", "replace").split("\r\n")[1:])
+    fields = dict(line.partition(": ")[::2] for line in record[start:blank].decode("utf-8", "replace").split("\r\n")[1:])
     length = fields.get("Content-Length", "")
     if not length.isascii() or not length.isdigit():
         return None
-    first = start + len(head[0]) + 4
+    first = blank + 4
     end = first + int(length)
-    if bytes(record[end : end + 4]) != b"\r\n\r\n":
+    if record[end : end + 4] != b"\r\n\r\n":
         return None
-    payload = bytes(record[first:end]).partition(b"\r\n\r\n")[2]
+    payload = record[first:end].partition(b"\r\n\r\n")[2]
     kind, _, digest = fields.get("WARC-Payload-Digest", "").partition(":")
     if kind == "sha1" and fields.get("WARC-Type") != "revisit" and hashlib.sha1(payload).hexdigest() != digest:
         return None
@@ -140,7 +139,7 @@ def salvage(archive: bytes) -> Iterator[Found]:
                 elif parsed := _parse(content, 0):
                     found = (*parsed[:2], end)
         elif data[at : at + 5] == b"WARC/":
-            found = _parse(data, at)
+            found = _parse(archive, at)
         if found is None:
             gap = at if gap is None else gap
             following = _START.search(archive, at + 1)
