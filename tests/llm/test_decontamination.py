@@ -22,8 +22,9 @@ def test_finds_questions_asked_with_other_values(spark):
 
 
 def test_a_value_must_stand_for_one_value(spark):
-    consistent, other = found(spark, [ASKED_AGAIN], [QUESTION]), found(spark, [INCONSISTENT], [QUESTION])
-    assert consistent[0, 0] > other.get((0, 0), 0)
+    last_differs = "Then 12 small boats left the old harbour and on the next day there came back only 12"
+    got = found(spark, [ASKED_AGAIN, INCONSISTENT, last_differs.replace("only 12", "only 13"), last_differs], [QUESTION, last_differs])
+    assert set(got) == {(0, 0), (3, 1)}
 
 
 def test_odd_rows_match_nothing(spark):

@@ -2,10 +2,11 @@
 
 Texts are reduced to templates: numbers, names and units become typed
 placeholders and the rest lower-case words. Windows of five template tokens are
-joined by hash with those of the benchmark items. A placeholder counts only if
-the item's value in it always stands for one value in the document, so that a
-question asked with other numbers or names is found and a chance likeness is
-not. A document contains an item when it has at least 0.8 of its windows.
+joined by hash with those of the benchmark items. Where they line up, each of the
+item's values must always stand for one value in the document, so that a
+question asked with other numbers or names is found and a text that only shares
+the template is not. A document contains an item when it has at least 0.8 of its
+windows in such places.
 """
 
 from __future__ import annotations
@@ -35,13 +36,16 @@ _TOKEN = re.compile(r"\d+(?:[.,:/]\d+)*|(?:[.!?:\n]\s*)?[^\W\d_]+")
 #: Bits of the filter that spares other windows the join; this bounds what is sent to the executors.
 _FILTER_BITS = 1 << 22
 
-_WINDOWS = "id long, hash long, place int, value string, windows int"
+_WINDOWS = "id long, sign long, hash long, place int, values array<string>, windows int"
 _MAX_REMEMBERED = 500_000
 
 
+_BEFORE_WORD = ".!?: \t\r\n\x0b\x0c\xa0"
+
+
 def template_token(token: str) -> tuple[str, bool]:
     """The template form of a token and whether it is a placeholder."""
-    word = token.lstrip(".!?: \t\r\n\x0b\x0c\xa0")
+    word = token.lstrip(_BEFORE_WORD)
     if word[0].isdigit():
         return "<number>", True
     if word.lower() in UNITS:
@@ -51,6 +55,12 @@ def template_token(token: str) -> tuple[str, bool]:
     return word.lower(), False
 
 
+def slot_value(token: str) -> str:
+    """What a placeholder's token stands for; units are the same in singular and plural."""
+    word = token.lstrip(_BEFORE_WORD).lower()
+    return {"feet": "foot", "inches": "inch"}.get(word, word.removesuffix("s")) if word in UNITS else word
+
+
 class _Templates:
     """Window hashes of texts; remembers the tokens that it has seen."""
 
@@ -95,11 +105,12 @@ def _emit_windows(wanted: np.ndarray | None) -> Callable[[Iterator[pa.RecordBatc
                     places = places[wanted[hashes[places] & (_FILTER_BITS - 1)]]
                 if len(places):
                     parts.append(np.stack((np.full(len(places), i), hashes[places], places, np.full(len(places), total))))
-                    values += [tokens[p].lower() if slots[p] else None for p in places.tolist()]
+                    values += [[slot_value(tokens[k]) if slots[k] else None for k in range(p, p + WINDOW)] for p in places.tolist()]
             if parts:
                 row, hashes, places, total = np.concatenate(parts, 1)
-                columns = [batch.column(0).take(pa.array(row)), pa.array(hashes), pa.array(places, pa.int32()), pa.array(values, pa.string()), pa.array(total, pa.int32())]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "hash", "place", "value", "windows"])
+                keys = [batch.column(k).take(pa.array(row)) for k in (0, 2)]
+                columns = [*keys, pa.array(hashes), pa.array(places, pa.int32()), pa.array(values, pa.list_(pa.string())), pa.array(total, pa.int32())]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "sign", "hash", "place", "values", "windows"])
 
     return run
 
@@ -111,16 +122,21 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id"
     or hardly any words beside placeholders, match nothing; nor do rows with a
     null key or text.
     """
-    items = benchmark.select(F.col(item).cast("long").alias("id"), F.col("text").alias("text")).dropna().dropDuplicates(["id"])
+    # The hash of a text tells rows of one id apart.
+    items = benchmark.select(F.col(item).cast("long").alias("id"), F.col("text").alias("text"), F.xxhash64("text").alias("sign")).dropna().dropDuplicates(["id"])
     items = items.mapInArrow(_emit_windows(None), _WINDOWS)
     wanted = np.zeros(_FILTER_BITS, bool)
     wanted[items.select(F.col("hash").bitwiseAND(F.lit(_FILTER_BITS - 1)).alias("bit")).distinct().toArrow()["bit"].to_numpy()] = True
-    texts = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).dropna()
-    found = texts.mapInArrow(_emit_windows(wanted), _WINDOWS).select("id", "hash", "place", "value")
-    asked = items.select(F.col("id").alias("item"), "hash", F.col("place").alias("at"), F.col("value").alias("asked"), "windows")
+    texts = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("sign")).dropna()
+    found = texts.mapInArrow(_emit_windows(wanted), _WINDOWS).drop("windows")
+    asked = items.select(F.col("id").alias("item"), F.col("sign").alias("item_sign"), "hash", F.col("place").alias("at"), F.col("values").alias("asked"), "windows")
     # Windows of one passage lie at one distance from their places in the item.
     matched = found.join(asked, "hash").withColumn("shift", F.col("place") - F.col("at"))
-    slots = matched.groupBy("id", "item", "windows", "shift", "asked").agg(F.min("value").alias("least"), F.max("value").alias("most"), F.collect_set("at").alias("at"))
-    steady = slots.where(F.col("least").eqNullSafe(F.col("most")))
-    shares = steady.groupBy("id", "item", "windows").agg(F.size(F.array_distinct(F.flatten(F.collect_list("at")))).alias("n"))
-    return shares.select(F.col("id").alias(key), F.col("item").alias(item), (F.col("n") / F.col("windows")).alias("share")).where(F.col("share") >= min_share)
+    pair = ["id", "sign", "item", "item_sign", "windows"]
+    aligned = matched.groupBy(*pair, "shift").agg(
+        F.collect_set("at").alias("at"), F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("asked", "values")))).alias("slots")
+    )
+    steady = aligned.where(F.size(F.array_distinct("slots.asked")) == F.size("slots"))
+    shares = steady.groupBy(*pair).agg(F.size(F.array_distinct(F.flatten(F.collect_list("at")))).alias("n"))
+    shares = shares.withColumn("share", F.col("n") / F.col("windows")).where(F.col("share") >= min_share)
+    return shares.groupBy(F.col("id").alias(key), F.col("item").alias(item)).agg(F.max("share").alias("share"))
