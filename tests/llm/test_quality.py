@@ -29,7 +29,8 @@ def test_counts_equal_a_plain_version(spark):
 
 def test_lines_are_cleaned_before_the_verdict(spark):
     prose = "\n".join(sentences(10, 3))
-    furniture = "\n".join(["Home | News | Contact", "Sign in", "All rights reserved."])
+    banner = "Cookies help us to remember what you have read and to show you more of what you like on every visit, as our policy explains."
+    furniture = "\n".join(["Home | News | Contact", "Sign in", "All rights reserved.", banner])
     menu = "\n".join(s.rstrip(".") for s in sentences(20, 5))
     rows = spark.createDataFrame([(1, f"{furniture}\n{prose}"), (2, f"{menu}\n{sentences(1, 4)[0]}")], "doc_id long, text string")
     got = {r["doc_id"]: r for r in judge_quality(rows).collect()}

@@ -85,7 +85,7 @@ def is_prose(line: Column) -> Column:
         sentences = F.regexp_count(body, F.lit(r"[.!?] ")) >= 2
         noisy = 20 * F.regexp_count(body, F.lit(_SYMBOLS)) > F.length(body)
         shouting = F.regexp_count(body, F.lit("!!")) >= 3
-        furniture = F.left(body, F.lit(80)).rlike(BOILERPLATE_STARTS) | F.right(body, F.lit(40)).rlike(BOILERPLATE_ENDS)
+        furniture = body.rlike(BOILERPLATE_STARTS) | F.right(body, F.lit(40)).rlike(BOILERPLATE_ENDS)
         return (body == "") | ((ends_well | sentences) & ~noisy & ~shouting & ~furniture)
 
     return let(F.btrim(line, F.lit(_SPACE)), judge)
