@@ -27,6 +27,13 @@ def test_a_value_must_stand_for_one_value(spark):
     assert set(got) == {(0, 0), (3, 1)}
 
 
+def test_every_text_of_an_item_is_looked_for(spark):
+    texts = [QUESTION, " ".join(sentences(4, 1)), " ".join(sentences(4, 2))]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, t) for t in [*texts, QUESTION]], "item_id long, text string")
+    assert sorted(tuple(r) for r in contaminated(documents, benchmark).collect()) == [(i, 7, 1.0) for i in range(3)]
+
+
 def test_odd_rows_match_nothing(spark):
     assert found(spark, ODD_TEXTS, ["short one", None, "", "1 2 3 4 5 6 7 8"]) == {}
     assert found(spark, [], [QUESTION]) == found(spark, [QUESTION], []) == {}

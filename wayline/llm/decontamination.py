@@ -118,12 +118,13 @@ def _emit_windows(wanted: np.ndarray | None) -> Callable[[Iterator[pa.RecordBatc
 def contaminated(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id", min_share: float = 0.8) -> DataFrame:
     """``key``, ``item`` and ``share`` of the item's windows, for each document and item it contains.
 
-    ``benchmark`` has ``item`` and ``text``. Items of fewer than five tokens,
-    or hardly any words beside placeholders, match nothing; nor do rows with a
-    null key or text.
+    ``benchmark`` has ``item`` and ``text``; an item with several texts is
+    contained where one of them is, with the largest share. Texts of fewer than
+    five tokens, or hardly any words beside placeholders, match nothing; nor do
+    rows with a null key or text.
     """
     # The hash of a text tells rows of one id apart.
-    items = benchmark.select(F.col(item).cast("long").alias("id"), F.col("text").alias("text"), F.xxhash64("text").alias("sign")).dropna().dropDuplicates(["id"])
+    items = benchmark.select(F.col(item).cast("long").alias("id"), F.col("text").alias("text"), F.xxhash64("text").alias("sign")).dropna().dropDuplicates(["id", "text"])
     items = items.mapInArrow(_emit_windows(None), _WINDOWS)
     wanted = np.zeros(_FILTER_BITS, bool)
     wanted[items.select(F.col("hash").bitwiseAND(F.lit(_FILTER_BITS - 1)).alias("bit")).distinct().toArrow()["bit"].to_numpy()] = True
