@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayline.llm import decontamination, language, line_dedup, near_duplicates, quality, token_counts, token_ids, toxicity, url_filter, warc
+from wayline.llm import decontamination, language, license_scan, line_dedup, near_duplicates, quality, token_counts, token_ids, toxicity, url_filter, warc
 from wayline.llm.bpe_rules import read_definition
 from wayline.session import checkpoint_root
 from wayline.sources.tables import read_table
@@ -24,6 +24,14 @@ URL_RULES = [
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
 
+#: The licenses that texts name most, whose places are counted.
+KNOWN_LICENSES = [
+    license_scan.Template("gpl", "gnu general public license"),
+    license_scan.Template("apache", "apache license"),
+    license_scan.Template("cc-by", "cc by"),
+    license_scan.Template("mit", "mit license"),
+]
+
 #: Tokens of the longest text that a model takes at once.
 CONTEXT_TOKENS = 2048
 
@@ -109,3 +117,25 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     warc.write_archives(read_table(spark, folder, "pages"), archives)
     records = warc.scan_archives(spark, archives).where("record_type is not null")
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document names one of the best-known licenses, and the labels of all licenses found in it."""
+    templates = [*KNOWN_LICENSES, *license_scan.PHRASES, *license_scan.NOTICES]
+    scanned = license_scan.scan_licenses(read_table(spark, folder, "documents"), templates)
+    named = F.filter("spans", lambda s: s["template"] < len(KNOWN_LICENSES))
+    starts = F.transform(named, lambda s: s["first"])
+
+    def labels(spans: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda s: s["label"]))), ",")
+
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size(named).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(named).alias("base_labels"),
+        labels(F.col("spans")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("spans", lambda s: s["similarity"])), F.lit(0.0)).alias("score"),
+    )
