@@ -1,8 +1,57 @@
+import random
+import re
+
 from made_texts import ODD_TEXTS, sentences
 
 from wayline.llm.line_dedup import remove_repeated_passages
 
 
+def lines_of(text):
+    return re.split(r"(?<=\n)|(?<=[.!?] )", text)
+
+
+def repeated_places(texts):
+    """Places of lines in runs of two and 20 words at least that one earlier document has too, or that several have in parts."""
+    cut = {i: [x.strip(" \t\n\v\f\r") for x in lines_of(t)] for i, t in texts.items()}
+    long_enough = lambda run: len(run) > 1 and sum(len(x.split()) for x in run) >= 20
+    whole, parts = {}, {}
+    for i, own in cut.items():
+        earlier = {x for j in cut if j < i for x in cut[j]}
+        runs = [[]]
+        for k, x in enumerate(own):
+            runs = [*runs, []] if x not in earlier else [*runs[:-1], [*runs[-1], k]]
+        parts[i] = {k for run in runs if long_enough([own[k] for k in run]) for k in run}
+        whole[i] = set()
+        for run in runs:
+            for a in run:
+                for b in (b for b in run if b > a):
+                    if long_enough(own[a : b + 1]) and any(own[a : b + 1] == cut[j][c : c + b + 1 - a] for j in cut if j < i for c in range(len(cut[j]))):
+                        whole[i] |= set(range(a, b + 1))
+    return whole, parts
+
+
+def test_against_a_comparison_of_all_lines(spark):
+    """Only lines that a comparison of all documents finds go, and nearly all of those; columns may have any names."""
+    draw = random.Random(5)
+    common = [sentences(draw.randint(3, 9), 300 + k) for k in range(12)]
+    texts = {}
+    for i in range(60):
+        parts = [sentences(draw.randint(0, 3), 400 + 9 * i + k) + draw.choice(common) for k in range(3)]
+        texts[i] = "".join(line + draw.choice([" ", " ", "\n", "  "]) for part in parts for line in part)
+    texts[60] = texts[7].replace(" ", " \x1e", 3)
+    rows = spark.createDataFrame([(i, t, "a", "b", "c", "d") for i, t in texts.items()], "doc_id long, text string, _id string, _sign string, _text string, _lines string")
+    got = remove_repeated_passages(rows)
+    assert got.columns == [*rows.columns, "removed_lines"]
+    whole, parts = repeated_places(texts)
+    gone = 0
+    for row in got.collect():
+        assert (row._id, row._sign, row._text, row._lines) == ("a", "b", "c", "d")
+        assert row.removed_lines <= len(parts[row.doc_id])
+        assert all(x in row.text for k, x in enumerate(lines_of(texts[row.doc_id])) if k not in parts[row.doc_id])
+        gone += row.removed_lines
+    assert gone >= 0.9 * sum(map(len, whole.values())) > 0
+
+
 def test_shared_passages_stay_in_the_first_document_only(spark):
     passages = [sentences(12, 100 + k) for k in range(10)]
     texts = {i: "\n".join(sentences(6, i)) for i in range(40)}
@@ -28,7 +77,7 @@ def test_short_passages_are_found_by_a_single_sentence(spark):
             texts[i] = " ".join([*own[:3], *passage, *own[3:]])
     rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     got = {r["doc_id"]: r["removed_lines"] for r in remove_repeated_passages(rows).collect()}
-    assert sum(got[200 + k] == 0 for k in range(200)) < 0.2 * 200
+    assert sum(got[200 + k] == 0 for k in range(200)) <= 0.1 * 200
 
 
 def test_one_long_line_is_a_passage(spark):

@@ -60,6 +60,7 @@ def test_groups_copies_whatever_their_keys(spark):
     text = " ".join(sentences(40, 2))
     rows = [(5, text, "x"), (3, text.upper(), "x"), (9, None, "x"), (8, " ", "x"), (None, text, "x"), (7, "other words here now", None), (5, text, "x")]
     documents = spark.createDataFrame(rows, "doc_id long, text string, fingerprint string")
+    documents = documents.withColumns({name: F.lit("y") for name in ("_sign", "sign", "row", "key")})
     got = near_duplicates(documents)
     assert sorted((r[0] or 0, r[2]) for r in got.collect()) == [(0, 3), (3, 3), (5, 3), (5, 3), (7, 7), (8, 8), (9, 8)]
     kept = drop_near_duplicates(documents)

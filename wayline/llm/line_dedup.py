@@ -4,9 +4,9 @@ A text is cut into lines, and long paragraphs further at sentence ends. Hashes
 rolling over each two neighbouring lines choose where chunks end, so the same
 passage is cut alike wherever it stands; a very long line is a chunk of its own.
 A chunk found in several documents is compared byte by byte with its first
-occurrence, together with as much of the chunks beside it as agrees too; runs of
-several lines and enough words found so, and very long lines, are removed from
-all documents but the first.
+occurrence, together with as many lines beside it as agree too; runs of several
+lines and enough words found so, and very long lines, are removed from all
+documents but the first.
 
 Everything is DataFrame operations. Texts move only to meet the chunks found
 in them; chunks are grouped by hashes.
@@ -24,15 +24,32 @@ _LINE_END = r"(?<=\n)|(?<=[.!?] )"
 #: A line of at least this many words is a passage by itself.
 LONG_LINE_WORDS = 50
 
+#: One in so many places between lines is no end of a chunk.
+_JOINED = 6
+
+#: Lines on either side of a chunk that are compared with it; hardly any chunk is longer.
+_BESIDE = 3
+
 #: Copies of a chunk that are compared in one group.
 _SHARE = 2000
 
 _SPACE = " \t\n\x0b\x0c\r"
 
+_MARK = "\x1e"
+
+
+def _pieces(text: Column) -> Column:
+    """A text cut after each line end, and after each sentence end with a space."""
+    marked = text
+    for end in ("\n", ". ", "! ", "? "):
+        marked = F.replace(marked, F.lit(end), F.lit(end + _MARK))
+    # Splitting at one character takes half the time of the pattern, which texts with that character need.
+    return F.when(F.contains(text, F.lit(_MARK)), F.split(text, _LINE_END)).otherwise(F.split(marked, _MARK))
+
 
 def _lines(text: Column) -> Column:
     """The lines of a text, without the white space around them."""
-    return F.transform(F.split(text, _LINE_END), lambda x: F.btrim(x, F.lit(_SPACE)))
+    return F.transform(_pieces(text), lambda x: F.btrim(x, F.lit(_SPACE)))
 
 
 def _is_long(line: Column) -> Column:
@@ -41,11 +58,11 @@ def _is_long(line: Column) -> Column:
 
 
 def _chunks(lines: Column) -> Column:
-    """Chunks as structs of ``hash``, ``first`` line, ``n`` lines, and the lines of the chunks ``above`` and ``below``."""
+    """Chunks as structs of ``hash``, ``first`` line and ``n`` lines."""
     last = F.size(lines) - 1
 
     def end(x: Column, i: Column) -> Column:
-        chosen = F.pmod(F.xxhash64(F.get(lines, i - 1), x), F.lit(3)) != 0
+        chosen = F.pmod(F.xxhash64(F.get(lines, i - 1), x), F.lit(_JOINED)) != 0
         return F.when(chosen | (i == last) | _is_long(x) | _is_long(F.get(lines, i + 1)), i)
 
     ends = F.filter(F.transform(lines, end), lambda i: i.isNotNull())
@@ -53,13 +70,8 @@ def _chunks(lines: Column) -> Column:
     def cut(ends: Column) -> Column:
         def chunk(end: Column, k: Column) -> Column:
             first = F.coalesce(F.get(ends, k - 1) + 1, F.lit(0))
-            return F.struct(
-                F.xxhash64(F.slice(lines, first + 1, end - first + 1)).alias("hash"),
-                first.alias("first"),
-                (end - first + 1).alias("n"),
-                (first - F.coalesce(F.get(ends, k - 2) + 1, F.lit(0))).alias("above"),
-                (F.coalesce(F.get(ends, k + 1), end) - end).alias("below"),
-            )
+            n = end - first + 1
+            return F.struct(F.xxhash64(F.slice(lines, first + 1, n)).alias("hash"), first.alias("first"), n.alias("n"))
 
         return F.transform(ends, chunk)
 
@@ -72,28 +84,34 @@ def _agreeing(a: Column, b: Column) -> Column:
     return F.when(place == 0, F.size(a)).otherwise(place - 1).cast("int")
 
 
-def _with_sides(found: Column, document: Column) -> Column:
-    """Chunks found elsewhere, in order, each with the number of lines to compare above and below it.
+def _with_lines(found: Column, lines: Column, document: Column) -> Column:
+    """Chunks found elsewhere, in order, each with its lines and those above (upwards) and below it.
 
     A chunk beside it that is a copy too is compared by itself, so its lines need
     no second look, except in the source that others are compared with.
     """
 
-    def sides(x: Column, i: Column) -> Column:
+    def with_lines(x: Column, i: Column) -> Column:
         previous, following, source = F.get(found, i - 1), F.get(found, i + 1), x["source"] == document
+        end = x["first"] + x["n"]
         above = F.coalesce((previous["first"] + previous["n"] == x["first"]) & (previous["source"] != document), F.lit(False))
-        below = F.coalesce((following["first"] == x["first"] + x["n"]) & (following["source"] != document), F.lit(False))
+        below = F.coalesce((following["first"] == end) & (following["source"] != document), F.lit(False))
+        n_above = F.when(above & ~source, 0).otherwise(F.least(F.lit(_BESIDE), x["first"]))
+        n_below = F.when(below & ~source, 0).otherwise(F.lit(_BESIDE))
+        share = F.when(source, F.sequence(F.lit(0), x["shares"] - 1)).otherwise(F.array(F.pmod(F.hash(document), x["shares"])))
         return F.struct(
             x["hash"].alias("hash"),
-            x["source"].alias("source"),
-            x["shares"].alias("shares"),
+            source.alias("is_source"),
+            share.alias("share"),
             x["first"].alias("first"),
-            x["n"].alias("n"),
-            F.when(above & ~source, 0).otherwise(x["above"]).alias("n_above"),
-            F.when(below & ~source, 0).otherwise(x["below"]).alias("n_below"),
+            F.struct(
+                F.reverse(F.slice(lines, x["first"] - n_above + 1, n_above)).alias("above"),
+                F.slice(lines, x["first"] + 1, x["n"]).alias("own"),
+                F.slice(lines, end + 1, n_below).alias("below"),
+            ).alias("text"),
         )
 
-    return F.transform(found, sides)
+    return F.transform(found, with_lines)
 
 
 def repeated_lines(documents: DataFrame, min_words: int = 20) -> DataFrame:
@@ -102,37 +120,24 @@ def repeated_lines(documents: DataFrame, min_words: int = 20) -> DataFrame:
     ``documents`` has ``_id``, ``_sign`` (a hash of the text, which tells
     documents of one id apart) and ``_text``, none of them null.
     """
-    chunks = documents.select(
-        "_id", "_sign", F.inline(let(_lines(F.col("_text")), _chunks))
-    )
+    chunks = documents.select("_id", "_sign", F.inline(let(_lines(F.col("_text")), _chunks)))
     # Hashes are joined by their complement: that takes another shuffle of the few that repeat,
     # after which Spark may split the rows of a very common one.
     repeated = chunks.groupBy("hash").agg(F.min("_id").alias("source"), F.max("_id").alias("other"), F.count(F.lit(1)).alias("n"))
     repeated = repeated.where("source < other").select(F.bitwise_not("hash").alias("twin"), "source", (1 + F.col("n") / _SHARE).cast("int").alias("shares"))
     found = chunks.join(repeated, F.bitwise_not("hash") == F.col("twin")).groupBy("_id", "_sign").agg(
-        F.sort_array(F.collect_list(F.struct("first", "n", "above", "below", "hash", "source", "shares"))).alias("found")
+        F.sort_array(F.collect_list(F.struct("first", "n", "hash", "source", "shares"))).alias("found")
     )
-    found = found.select("_id", "_sign", let(F.col("found"), lambda x: _with_sides(x, F.col("_id"))).alias("found"))
     lined = documents.join(found, ["_id", "_sign"]).select("_id", "_sign", _lines(F.col("_text")).alias("lines"), "found")
-    placed = lined.select("_id", "_sign", "lines", F.inline("found")).select(
-        "_id",
-        "_sign",
-        "hash",
-        "source",
-        "shares",
-        "first",
-        F.reverse(F.slice("lines", F.col("first") - F.col("n_above") + 1, F.col("n_above"))).alias("above"),
-        F.slice("lines", F.col("first") + 1, F.col("n")).alias("own"),
-        F.slice("lines", F.col("first") + F.col("n") + 1, F.col("n_below")).alias("below"),
-    )
-    # The copies of a common chunk are dealt out to several shares, each with the source's lines.
-    sources = placed.where("_id = source").withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-    sources = sources.groupBy("hash", "share").agg(F.min(F.struct("above", "own", "below")).alias("of_source"))
-    copies = placed.where("_id > source").withColumn("share", F.pmod(F.hash("_id"), F.col("shares"))).join(sources, ["hash", "share"])
-    copies = copies.where(_agreeing(F.col("own"), F.col("of_source.own")) == F.size("own"))
-    above = _agreeing(F.col("above"), F.col("of_source.above"))
-    below = _agreeing(F.col("below"), F.col("of_source.below"))
-    same = F.concat(F.reverse(F.slice("above", F.lit(1), above)), "own", F.slice("below", F.lit(1), below))
+    placed = lined.select("_id", "_sign", F.inline(_with_lines(F.col("found"), F.col("lines"), F.col("_id"))))
+    # The copies of a common chunk are dealt out to several shares, each with the source's lines, which come first.
+    shared = placed.select("_id", "_sign", "hash", "is_source", F.explode("share").alias("share"), "first", "text")
+    in_order = Window.partitionBy("hash", "share").orderBy(F.desc("is_source"), "first").rowsBetween(Window.unboundedPreceding, 0)
+    copies = shared.withColumn("of_source", F.first("text").over(in_order)).where(~F.col("is_source"))
+    copies = copies.where(_agreeing(F.col("text.own"), F.col("of_source.own")) == F.size("text.own"))
+    above = _agreeing(F.col("text.above"), F.col("of_source.above"))
+    below = _agreeing(F.col("text.below"), F.col("of_source.below"))
+    same = F.concat(F.reverse(F.slice("text.above", F.lit(1), above)), "text.own", F.slice("text.below", F.lit(1), below))
     lines = copies.select("_id", "_sign", (F.col("first") - above).alias("start"), same.alias("same")).select("_id", "_sign", "start", F.posexplode("same").alias("at", "line"))
     lines = lines.select("_id", "_sign", (F.col("start") + F.col("at")).alias("place"), F.size(F.split("line", r"\s+")).alias("words"))
     # Neighbouring places share their distance from their rank.
@@ -147,21 +152,25 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: st
     """``documents`` without passages that a document with a smaller key has too.
 
     A passage is two or more lines or sentences with ``min_words`` words in
-    all, or one of ``LONG_LINE_WORDS`` if that is not fewer. ``text`` is replaced and ``removed_lines`` counts what has gone; a
-    text may end up empty. Rows without key or text stay as they are, and
-    repeats within one document stay.
+    all, or one of ``LONG_LINE_WORDS`` if that is not fewer. ``text`` is replaced
+    and ``removed_lines`` (replaced if there is one) counts what has gone; a text
+    may end up empty. Rows without key or text stay as they are, and repeats
+    within one document stay. Other columns may have any names.
     """
     complete = F.col(key).isNotNull() & F.col(text).isNotNull()
-    others = [c for c in documents.columns if c not in (key, text)]
+    columns = [c for c in documents.columns if c != "removed_lines"]
+    others = [c for c in columns if c not in (key, text)]
     # Both uses of the texts have the same columns where there are no others, so Spark shuffles them once.
-    signed = documents.where(complete).select(F.col(key).alias("_id"), F.hash(text).alias("_sign"), F.col(text).alias("_text"), *others)
+    rest = [F.struct(*[F.col(f"`{c}`") for c in others]).alias("_rest")] if others else []
+    signed = documents.where(complete).select(F.col(key).alias("_id"), F.hash(text).alias("_sign"), F.col(text).alias("_text"), *rest)
     joined = signed.join(repeated_lines(signed, min_words), ["_id", "_sign"], "left")
 
     def without(pieces: Column) -> Column:
         places = F.array_except(F.sequence(F.lit(0), F.size(pieces) - 1), "_lines")
         return F.array_join(F.transform(places, lambda i: F.get(pieces, i)), "")
 
-    left = F.when(F.col("_lines").isNull(), F.col("_text")).otherwise(let(F.split("_text", _LINE_END), without))
+    left = F.when(F.col("_lines").isNull(), F.col("_text")).otherwise(let(_pieces(F.col("_text")), without))
     removed = F.when(F.col("_lines").isNull(), 0).otherwise(F.size("_lines"))
-    cleaned = joined.select(*[left.alias(c) if c == text else F.col("_id").alias(c) if c == key else F.col(c) for c in documents.columns if c != "removed_lines"], removed.alias("removed_lines"))
-    return cleaned.unionByName(documents.where(~complete).withColumn("removed_lines", F.lit(0)))
+    values = {text: left, key: F.col("_id")} | {c: F.col("_rest")[c] for c in others}
+    cleaned = joined.select(*[values[c].alias(c) for c in columns], removed.alias("removed_lines"))
+    return cleaned.unionByName(documents.where(~complete).select(*[F.col(f"`{c}`") for c in columns], F.lit(0).alias("removed_lines")))

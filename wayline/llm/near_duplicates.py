@@ -94,6 +94,8 @@ def drop_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str =
     a key cannot be told apart and all stay.
     """
     kept = near_duplicates(documents, key, text, words, max_bits).where(F.col(key) == F.col("component_id")).select(key).distinct()
-    named = documents.where(F.col(key).isNotNull()).join(kept, key, "left_semi").withColumn("_sign", F.xxhash64(text))
-    single = named.dropDuplicates([key, "_sign"]).select(documents.columns)
-    return single.unionByName(documents.where(F.col(key).isNull()))
+    named = documents.where(F.col(key).isNotNull()).join(kept, key, "left_semi")
+    # The rows travel as one column, so that theirs may have any names.
+    rows = named.select(F.struct(*named.columns).alias("row"), F.col(key).alias("key"), F.xxhash64(text).alias("sign"))
+    single = rows.dropDuplicates(["key", "sign"]).select("row.*")
+    return single.select(documents.columns).unionByName(documents.where(F.col(key).isNull()))
