@@ -1,3 +1,4 @@
+import base64
 import gzip
 import hashlib
 import os
@@ -58,3 +59,28 @@ def test_records_after_damage_are_recovered(spark):
     assert [x.payload for x in salvage(plain)] == [x.payload for x in whole]
     assert [x.fields for x in salvage(b"noise" + plain)][0] is None
     assert list(salvage(b"")) == []
+
+
+def record(kind, block, content_type="text/plain", **fields):
+    """A record as other tools write it; made up for these tests."""
+    lines = [f"WARC-Type: {kind}", f"Content-Type: {content_type}", f"Content-Length: {len(block)}", *[f"{k.replace('_', '-')}: {v}" for k, v in fields.items()]]
+    return b"WARC/1.0\r\n" + "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+
+def test_archives_of_other_tools():
+    page = b"<p>body</p>\r\n\r\nmore"
+    http = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n" + page
+    sha1 = hashlib.sha1(page)
+    info = record("warcinfo", b"software: a\r\n\r\nformat: b\r\n")
+    base32 = record("response", http, "application/http; msgtype=response", WARC_Payload_Digest="sha1:" + base64.b32encode(sha1.digest()).decode())
+    mixed_case = record("response", http, "Application/HTTP", warc_payload_digest="SHA-1:" + sha1.hexdigest().upper()).replace(b"Content-Length: ", b"content-LENGTH:")
+    unknown = record("metadata", b"m", WARC_Payload_Digest="blake9:xyz")
+    wrong = record("resource", b"changed", WARC_Payload_Digest="sha1:" + sha1.hexdigest())
+    sound = [b"software: a\r\n\r\nformat: b\r\n", page, page, b"m"]
+    assert [f.payload for f in salvage(info + base32 + mixed_case + unknown)] == sound
+    # Several records in one gzip member, one of them damaged on purpose.
+    shared = gzip.compress(info + base32 + wrong + mixed_case + unknown)
+    found = list(salvage(shared + gzip.compress(info)))
+    assert [f.payload for f in found if f.fields] == [*sound, sound[0]]
+    assert [(f.offset, f.length) for f in found if not f.fields] == [(0, len(shared))]
+    assert found[-1].offset == len(shared)

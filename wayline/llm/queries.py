@@ -115,8 +115,11 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page as read back from WARC archives written for it."""
     archives = f"{checkpoint_root(spark).rstrip('/')}/archives-{uuid.uuid4().hex}"
     warc.write_archives(read_table(spark, folder, "pages"), archives)
-    records = warc.scan_archives(spark, archives).where("record_type is not null")
-    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    records = warc.scan_archives(spark, archives)
+    # Archives just written have no gaps; one would mean lost pages.
+    gap = F.raise_error(F.format_string("no sound record at byte %s of %s", "offset", "archive"))
+    kind = F.when(F.col("record_type").isNull(), gap).otherwise(F.col("record_type"))
+    return records.select("page_id", "payload_bytes", "payload_digest", kind.alias("record_type"), "refers_to")
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,11 +10,13 @@ any store that Spark reaches.
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -24,6 +26,9 @@ from pyspark.sql import functions as F
 #: Payloads of at least this many bytes are stored once and revisited.
 MIN_REVISIT_BYTES = 1000
 
+#: Records in one archive file. Spark reads files of up to 2 GB, which so many pages reach at 100 KB each, compressed.
+RECORDS_PER_ARCHIVE = 20_000
+
 #: An empty gzip member, which may stand between any two members.
 _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 
@@ -37,7 +42,10 @@ _ROWS = (
 
 
 class Found(NamedTuple):
-    """A stretch of an archive: one record, or a gap where ``fields`` is None."""
+    """A stretch of an archive: one record, or a gap where ``fields`` is None.
+
+    The names of ``fields`` are in lower case. Records that share a gzip member share its place.
+    """
 
     offset: int
     length: int
@@ -53,7 +61,7 @@ def _header(page: Column, url: Column, revisit: Column, latest: Column, size: Co
         F.lit("WARC/1.1"),
         F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
         F.concat(F.lit("WARC-Record-ID: <urn:page:"), name, F.lit(">")),
-        F.concat(F.lit("WARC-Date: "), F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        F.lit(f"WARC-Date: {datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}"),
         F.concat(F.lit("WARC-Target-URI: "), uri),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), digest),
         F.concat(F.lit("X-Payload-Length: "), size.cast("string")),
@@ -92,7 +100,7 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     member = F.arrow_udf(_pack, "binary")(header, F.when(~revisit, F.col("payload")))
     # The text writer puts the bytes of each row as they are, then its separator.
     lines = records.select(member.cast("string").alias("value"))
-    lines.write.option("encoding", "ISO-8859-1").option("lineSep", _EMPTY_MEMBER.decode("latin-1")).text(folder)
+    lines.write.option("encoding", "ISO-8859-1").option("lineSep", _EMPTY_MEMBER.decode("latin-1")).option("maxRecordsPerFile", RECORDS_PER_ARCHIVE).text(folder)
 
 
 def _unzip(data: memoryview, start: int) -> tuple[bytes, int] | None:
@@ -107,53 +115,74 @@ def _unzip(data: memoryview, start: int) -> tuple[bytes, int] | None:
     return (b"".join(parts), min(at, len(data)) - len(member.unused_data)) if member.eof else None
 
 
+def _fields(header: bytes) -> dict[str, str]:
+    """Header fields by their names in lower case; a line that starts with a blank continues the one before it."""
+    lines = re.sub(r"\r\n[ \t]+", " ", header.decode("utf-8", "replace")).split("\r\n")[1:]
+    return {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+
+
+def _agrees(digest: str, payload: bytes) -> bool:
+    """Whether a labelled digest, in hexadecimal or base 32, is that of the payload; one of another kind cannot be checked."""
+    kind, _, value = digest.partition(":")
+    if kind.lower().replace("-", "") not in ("md5", "sha1", "sha256", "sha512"):
+        return True
+    own = hashlib.new(kind.lower().replace("-", ""), payload)
+    return value.lower() == own.hexdigest() or value.upper().rstrip("=") == base64.b32encode(own.digest()).decode().rstrip("=")
+
+
+def _is_http(fields: dict[str, str]) -> bool:
+    return fields.get("content-type", "").lower().startswith("application/http")
+
+
 def _parse(record: bytes, start: int) -> tuple[dict[str, str], bytes, int] | None:
     """Fields, payload and end of the WARC record at ``start``, or None if a check fails."""
     if not record.startswith(b"WARC/1.", start) or (blank := record.find(b"\r\n\r\n", start)) < 0:
         return None
-    fields = dict(line.partition(": ")[::2] for line in record[start:blank].decode("utf-8", "replace").split("\r\n")[1:])
-    length = fields.get("Content-Length", "")
+    fields = _fields(record[start:blank])
+    length = fields.get("content-length", "")
     if not length.isascii() or not length.isdigit():
         return None
     first = blank + 4
     end = first + int(length)
     if record[end : end + 4] != b"\r\n\r\n":
         return None
-    payload = record[first:end].partition(b"\r\n\r\n")[2]
-    kind, _, digest = fields.get("WARC-Payload-Digest", "").partition(":")
-    if kind == "sha1" and fields.get("WARC-Type") != "revisit" and hashlib.sha1(payload).hexdigest() != digest:
+    block = record[first:end]
+    payload = block.partition(b"\r\n\r\n")[2] if _is_http(fields) else block
+    if fields.get("warc-type") != "revisit" and not _agrees(fields.get("warc-payload-digest", ""), payload):
         return None
     return fields, payload, end + 4
 
 
+def _records_at(archive: bytes, at: int) -> tuple[list[Found], int] | None:
+    """What the gzip member or plain record at ``at`` holds, and its end; None if that is no sound record."""
+    if archive.startswith(b"WARC/", at):
+        parsed = _parse(archive, at)
+        return parsed and ([Found(at, parsed[2] - at, *parsed[:2])], parsed[2])
+    if not archive.startswith(b"\x1f\x8b\x08", at) or not (unzipped := _unzip(memoryview(archive), at)):
+        return None
+    content, end = unzipped
+    # A member usually holds one record, but may hold several, or a whole archive.
+    inner = [found._replace(offset=at, length=end - at) for found in salvage(content)]
+    return (inner, end) if not content or any(found.fields for found in inner) else None
+
+
 def salvage(archive: bytes) -> Iterator[Found]:
     """Every sound record of an archive, compressed or not, and the gaps between them in order."""
-    data, at, gap = memoryview(archive), 0, None
-    while at < len(data):
-        found = None
-        if data[at : at + 3] == b"\x1f\x8b\x08":
-            if unzipped := _unzip(data, at):
-                content, end = unzipped
-                if not content:
-                    found = ({}, b"", end)
-                elif parsed := _parse(content, 0):
-                    found = (*parsed[:2], end)
-        elif data[at : at + 5] == b"WARC/":
-            found = _parse(archive, at)
-        if found is None:
+    at, gap = 0, None
+    while at < len(archive):
+        held = _records_at(archive, at)
+        if held is None:
             gap = at if gap is None else gap
             following = _START.search(archive, at + 1)
-            at = following.start() if following else len(data)
+            at = following.start() if following else len(archive)
             continue
         if gap is not None:
             yield Found(gap, at - gap, None, b"")
             gap = None
-        fields, payload, end = found
-        if fields:
-            yield Found(at, end - at, fields, payload)
-        at = end
+        yield from held[0]
+        at = held[1]
     if gap is not None:
-        yield Found(gap, len(data) - gap, None, b"")
+        yield Found(gap, len(archive) - gap, None, b"")
 
 
 def _page(name: str | None) -> int | None:
@@ -166,15 +195,16 @@ def _row(found: Found, archive: str) -> dict[str, object]:
     if found.fields is None:
         return place
     get = found.fields.get
-    revisit = get("WARC-Type") == "revisit"
+    revisit = get("warc-type") == "revisit"
+    size = get("x-payload-length", "")
     return place | {
-        "page_id": _page(get("WARC-Record-ID")),
-        "url": get("WARC-Target-URI"),
-        "record_type": get("WARC-Type"),
+        "page_id": _page(get("warc-record-id")),
+        "url": get("warc-target-uri"),
+        "record_type": get("warc-type", "unknown"),
         "payload": None if revisit else found.payload,
-        "payload_bytes": int(get("X-Payload-Length") or 0) if revisit else len(found.payload),
-        "payload_digest": get("WARC-Payload-Digest", "").removeprefix("sha1:") if revisit else hashlib.sha1(found.payload).hexdigest(),
-        "refers_to": _page(get("WARC-Refers-To")),
+        "payload_bytes": (int(size) if size.isascii() and size.isdigit() else None) if revisit else len(found.payload),
+        "payload_digest": get("warc-payload-digest", "").removeprefix("sha1:") if revisit else hashlib.sha1(found.payload).hexdigest(),
+        "refers_to": _page(get("warc-refers-to")),
     }
 
 
@@ -183,8 +213,11 @@ def scan_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     Each row has the ``archive``, ``offset`` and ``length`` of its bytes. Rows
     without ``record_type`` are gaps: bytes that hold no sound record. Revisits
-    have no ``payload`` of their own, but its length and SHA-1 digest.
+    have no ``payload`` of their own, but its digest and, where the archive says
+    so, its length. ``page_id`` is null for records that :func:`write_archives`
+    has not written. A file of over 2 GB fails.
     """
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = pa.schema([(n, {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}[t]) for n, t in (c.split() for c in _ROWS.split(","))])
         for batch in batches:
