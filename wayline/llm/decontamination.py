@@ -3,10 +3,10 @@
 Texts are reduced to templates: numbers, names and units become typed
 placeholders and the rest lower-case words. Windows of five template tokens are
 joined by hash with those of the benchmark items. Where they line up, each of the
-item's values must always stand for one value in the document, so that a
-question asked with other numbers or names is found and a text that only shares
-the template is not. A document contains an item when it has at least 0.8 of its
-windows in such places.
+item's quantities and names must always stand for one value in the document, so
+that a question asked with other numbers or names is found and a text that only
+shares the template is not; a copy may differ in a value or two as it likes. A
+document contains an item when it has at least 0.8 of its windows in such places.
 """
 
 from __future__ import annotations
@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 WINDOW = 5
 MAX_SLOTS = 3
 
+#: Values that may differ from the item's without regard to each other.
+MAX_CHANGED = 2
+
 #: Words read as units of measure or money.
 UNITS = frozenset(
     "mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams pound pounds ounce ounces ton tons ml l litre litres liter liters gallon gallons"
@@ -36,7 +39,7 @@ _TOKEN = re.compile(r"\d+(?:[.,:/]\d+)*|(?:[.!?:\n]\s*)?[^\W\d_]+")
 #: Bits of the filter that spares other windows the join; this bounds what is sent to the executors.
 _FILTER_BITS = 1 << 22
 
-_WINDOWS = "id long, sign long, hash long, place int, values array<string>, windows int"
+_WINDOWS = "id long, sign long, hash long, place int, values array<string>, meanings array<string>, windows int"
 _MAX_REMEMBERED = 500_000
 
 
@@ -61,6 +64,16 @@ def slot_value(token: str) -> str:
     return {"feet": "foot", "inches": "inch"}.get(word, word.removesuffix("s")) if word in UNITS else word
 
 
+def slot_meaning(tokens: list[str], k: int) -> str:
+    """What must keep its value: a name, or a number of something.
+
+    Twelve crates and twelve boxes are different quantities, which another
+    question may ask with different numbers.
+    """
+    value = slot_value(tokens[k])
+    return f"{value} {slot_value(tokens[k + 1])}" if value[0].isdigit() and k + 1 < len(tokens) else value
+
+
 class _Templates:
     """Window hashes of texts; remembers the tokens that it has seen."""
 
@@ -92,12 +105,12 @@ class _Templates:
 
 
 def _emit_windows(wanted: np.ndarray | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Rows of ``_WINDOWS`` for texts, only for windows that ``wanted`` may hold if it is given."""
+    """Rows of ``_WINDOWS`` for items, or for texts those that ``wanted`` may hold, without ``meanings``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         templates = _Templates()
         for batch in batches:
-            parts, values = [], []
+            parts, values, meanings = [], [], []
             for i, text in enumerate(batch.column(1)):
                 tokens, hashes, places, slots = templates.windows(text.as_py())
                 total = len(places)
@@ -106,11 +119,14 @@ def _emit_windows(wanted: np.ndarray | None) -> Callable[[Iterator[pa.RecordBatc
                 if len(places):
                     parts.append(np.stack((np.full(len(places), i), hashes[places], places, np.full(len(places), total))))
                     values += [[slot_value(tokens[k]) if slots[k] else None for k in range(p, p + WINDOW)] for p in places.tolist()]
+                    if wanted is None:
+                        meanings += [[slot_meaning(tokens, k) if slots[k] else None for k in range(p, p + WINDOW)] for p in places.tolist()]
             if parts:
                 row, hashes, places, total = np.concatenate(parts, 1)
                 keys = [batch.column(k).take(pa.array(row)) for k in (0, 2)]
-                columns = [*keys, pa.array(hashes), pa.array(places, pa.int32()), pa.array(values, pa.list_(pa.string())), pa.array(total, pa.int32())]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "sign", "hash", "place", "values", "windows"])
+                texts = [pa.array(x or [None] * len(values), pa.list_(pa.string())) for x in (values, meanings)]
+                columns = [*keys, pa.array(hashes), pa.array(places, pa.int32()), *texts, pa.array(total, pa.int32())]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "sign", "hash", "place", "values", "meanings", "windows"])
 
     return run
 
@@ -129,15 +145,17 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id"
     wanted = np.zeros(_FILTER_BITS, bool)
     wanted[items.select(F.col("hash").bitwiseAND(F.lit(_FILTER_BITS - 1)).alias("bit")).distinct().toArrow()["bit"].to_numpy()] = True
     texts = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("sign")).dropna()
-    found = texts.mapInArrow(_emit_windows(wanted), _WINDOWS).drop("windows")
-    asked = items.select(F.col("id").alias("item"), F.col("sign").alias("item_sign"), "hash", F.col("place").alias("at"), F.col("values").alias("asked"), "windows")
+    found = texts.mapInArrow(_emit_windows(wanted), _WINDOWS).drop("windows", "meanings")
+    asked = items.select(F.col("id").alias("item"), F.col("sign").alias("item_sign"), "hash", F.col("place").alias("at"), F.col("values").alias("asked"), "meanings", "windows")
     # Windows of one passage lie at one distance from their places in the item.
     matched = found.join(asked, "hash").withColumn("shift", F.col("place") - F.col("at"))
     pair = ["id", "sign", "item", "item_sign", "windows"]
-    aligned = matched.groupBy(*pair, "shift").agg(
-        F.collect_set("at").alias("at"), F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("asked", "values")))).alias("slots")
-    )
-    steady = aligned.where(F.size(F.array_distinct("slots.asked")) == F.size("slots"))
+    slots = F.transform("values", lambda v, i: F.struct((F.col("at") + i).alias("at"), F.get("meanings", i).alias("meaning"), v.alias("value"), (v != F.get("asked", i)).alias("changed")))
+    matched = matched.withColumn("slots", F.filter(slots, lambda s: s["value"].isNotNull()))
+    aligned = matched.groupBy(*pair, "shift").agg(F.collect_set("at").alias("at"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
+    values = F.array_distinct(F.transform("slots", lambda s: F.struct(s["meaning"], s["value"])))
+    changed = F.size(F.filter("slots", lambda s: s["changed"]))
+    steady = aligned.where((changed <= MAX_CHANGED) | (F.size(F.array_distinct("slots.meaning")) == F.size(values)))
     shares = steady.groupBy(*pair).agg(F.size(F.array_distinct(F.flatten(F.collect_list("at")))).alias("n"))
     shares = shares.withColumn("share", F.col("n") / F.col("windows")).where(F.col("share") >= min_share)
     return shares.groupBy(F.col("id").alias(key), F.col("item").alias(item)).agg(F.max("share").alias("share"))
