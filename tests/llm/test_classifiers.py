@@ -72,3 +72,24 @@ def test_lexicon_sees_through_disguises_and_exceptions():
     assert lexicon.density("the trash can") == 0 < lexicon.density("the trash canyon trash")
     assert lexicon.density("number 1055") == lexicon.density("subidiot") == lexicon.density(None) == lexicon.density("") == 0
     assert lexicon.density("idiot " + "word " * 1000) < same
+
+
+def test_rare_languages_keep_their_contexts(spark):
+    """A language of few texts, made up for the test, beside two of many with endless other contexts."""
+    draw = np.random.default_rng(4)
+    text = lambda letters, n: "".join(draw.choice(list(letters), n))
+    rows = [(text("abcdefghijklm ", 4000), "x") for _ in range(30)] + [(text("nopqrstuvwyz ", 4000), "y") for _ in range(30)] + [("αβαγ αβαδ " * 5, "el"), ("αγαβ δαβα " * 5, "grk")]
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"), max_contexts=64)
+    asked = spark.createDataFrame([("αβαγ αβαδ",), ("αγαβ δαβα",)], "text string")
+    assert [r[0]["language"] for r in asked.coalesce(1).select(language.predict(F.col("text"), model)).collect()] == ["el", "grk"]
+
+
+def test_the_lexicon_holds_every_word_that_marks_toxic_texts(spark):
+    """6,000 made-up words, each in four toxic texts."""
+    draw = np.random.default_rng(6)
+    word = lambda i: "".join(chr(97 + i // 26**k % 26) for k in range(4))
+    texts = [(k * 100 + j, " ".join(map(word, draw.permutation(range(k, 6000, 60)))), 1) for k in range(60) for j in range(4)]
+    texts += [(10_000 + i, f"quiet words number {i}", 0) for i in range(2000)]
+    rows = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    model = toxicity.train(rows.drop("toxic"), rows.drop("text"))
+    assert len({word(i) for i in range(6000)} - set(model.weights)) < 60

@@ -2,8 +2,9 @@ import re
 from collections import Counter
 
 from made_texts import ODD_TEXTS, sentences
+from pyspark.sql import functions as F
 
-from wayline.llm.quality import judge_quality
+from wayline.llm.quality import is_prose, judge_quality
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -37,3 +38,12 @@ def test_lines_are_cleaned_before_the_verdict(spark):
     assert got[1]["clean_text"] == prose and got[1]["kept"]
     assert not got[2]["kept"] and not got[2]["base_failed"]
     assert judge_quality(rows.limit(0)).count() == 0
+
+
+def test_rules_see_the_whole_line(spark):
+    """Lines made up for the test in several languages, with long tails after what the rule looks for."""
+    prose = ['He said (and "meant it.")\')]»', "यह एक वाक्य है।", "هل هذا سؤال؟", "یہ ایک جملہ ہے۔", ""]
+    other = ["Tous droits réservés.", "Alle Rechte vorbehalten.", "Leer más.", "A teaser. It goes on. And on. Read more " + "> " * 30, "no end", "DATENSCHUTZ."]
+    rows = spark.createDataFrame([(x,) for x in prose + other], "line string")
+    got = {r[0]: r[1] for r in rows.select("line", is_prose(F.col("line"))).collect()}
+    assert [got[x] for x in prose + other] == [True] * len(prose) + [False] * len(other)

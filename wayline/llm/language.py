@@ -71,13 +71,16 @@ def _with_escapes(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
 
 
 def build_model(languages: list[str], language: np.ndarray, grams: np.ndarray, n: np.ndarray, max_contexts: int) -> LanguageModel:
-    """Tabulate code lengths from counts of four-byte strings."""
+    """Tabulate code lengths from counts of four-byte strings, in each language's ``max_contexts`` most frequent contexts."""
     context, byte = grams >> 8, grams & 255
     known = {}
     for order in (2, 3):
-        values, places = np.unique(context & (256**order - 1), return_inverse=True)
-        often = np.bincount(places, n, len(values))
-        known[order] = np.sort(values[np.argsort(-often, kind="stable")[: max_contexts // 2]])
+        chosen = [context[:0]]
+        for k in range(len(languages)):
+            values, places = np.unique(context[language == k] & (256**order - 1), return_inverse=True)
+            often = np.bincount(places, n[language == k], len(values))
+            chosen.append(values[np.argsort(-often, kind="stable")[: max_contexts // 2]])
+        known[order] = np.unique(np.concatenate(chosen))
     pairs = known[2]
     triples = known[3][np.isin(known[3] & 0xFFFF, pairs)]
     first_triple = 256 + len(pairs)
@@ -106,11 +109,12 @@ def build_model(languages: list[str], language: np.ndarray, grams: np.ndarray, n
     return LanguageModel(languages, second.astype(np.int32), third.astype(np.int32), bits)
 
 
-def train(labelled: DataFrame, text: str = "text", language: str = "lang", rows_per_language: int = 2000, max_contexts: int = 4096) -> LanguageModel:
+def train(labelled: DataFrame, text: str = "text", language: str = "lang", rows_per_language: int = 2000, max_contexts: int = 2048) -> LanguageModel:
     """Learn each language from about ``rows_per_language`` of its labelled texts.
 
-    Rows without text or language are ignored. The model takes about
-    ``max_contexts`` * 1 KB * (languages + 1).
+    Rows without text or language are ignored. Each language has its own
+    ``max_contexts`` contexts, so a rare one is known as well as a common one.
+    The model takes up to ``max_contexts`` * 1 KB * languages squared.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("language")).dropna()
     sample = sample_per_label(rows, "language", F.col("text"), rows_per_language)

@@ -16,14 +16,24 @@ from wayline.llm.expressions import let
 _SPACE = " \t\n\x0b\x0c\r"
 _SYMBOLS = "[#*$%&|<>]"
 
-#: Lines that begin so are site furniture or legal notices.
-BOILERPLATE_STARTS = (
-    r"(?i)^\W*(all rights reserved|copyright\b|\(c\)|©|licensed under|released under|this work is licensed|terms of (use|service)|privacy policy"
-    r"|cookies?\b.*\b(policy|settings|accept)|we use cookies|sign (in|up)\b|log in\b|subscribe\b|read more|share (this|on)\b|click here|back to top|skip to)"
-)
+#: Beginnings of site furniture and legal notices, by language.
+FURNITURE = {
+    "en": r"all rights reserved|copyright\b|licensed under|released under|this work is licensed|terms of (use|service)|privacy policy"
+    r"|cookies?\b.*\b(policy|settings|accept)|we use cookies|sign (in|up)\b|log in\b|subscribe\b|read more|share (this|on)\b|click here|back to top|skip to",
+    "de": r"alle rechte vorbehalten|urheberrecht|datenschutz(erklärung|hinweise)?\b|impressum\b|nutzungsbedingungen|wir verwenden cookies|anmelden\b|weiterlesen|mehr lesen|nach oben",
+    "es": r"todos los derechos reservados|términos de uso|política de (privacidad|cookies)|utilizamos cookies|iniciar sesión|suscríbete|leer más|seguir leyendo|volver arriba",
+    "fr": r"tous droits réservés|mentions légales|conditions d.utilisation|politique de confidentialité|nous utilisons des cookies|se connecter|s.abonner|lire la suite|haut de page",
+}
+
+#: Lines that begin so are no prose.
+BOILERPLATE_STARTS = r"(?iu)^\W*(\(c\)|©|" + "|".join(FURNITURE.values()) + ")"
 
 #: Lines that end so point to another page.
-BOILERPLATE_ENDS = r"(?i)(read more|continue reading)\W*$"
+BOILERPLATE_ENDS = r"(?iu)(read more|continue reading|weiterlesen|mehr lesen|leer más|seguir leyendo|lire la suite)\W*$"
+
+#: Ends of sentences, also in Chinese, Hindi, Urdu and Arabic, and what may follow them.
+_SENTENCE_ENDS = ".!?…:;。！？।۔؟"
+_CLOSING = ")\"'»”’]"
 
 
 def _words(text: Column) -> Column:
@@ -80,12 +90,12 @@ def is_prose(line: Column) -> Column:
     """Whether a line passes every line rule; blank lines do."""
 
     def judge(body: Column) -> Column:
-        ends_well = F.right(body, F.lit(4)).rlike(r"""[.!?…:;。！？][)"'»”’\]]*$""")
+        ends_well = F.right(F.rtrim(body, F.lit(_CLOSING)), F.lit(1)).isin(*_SENTENCE_ENDS)
         # Prose that breaks off, or ends in a name or number, still has whole sentences.
         sentences = F.regexp_count(body, F.lit(r"[.!?] ")) >= 2
         noisy = 20 * F.regexp_count(body, F.lit(_SYMBOLS)) > F.length(body)
         shouting = F.regexp_count(body, F.lit("!!")) >= 3
-        furniture = body.rlike(BOILERPLATE_STARTS) | F.right(body, F.lit(40)).rlike(BOILERPLATE_ENDS)
+        furniture = body.rlike(BOILERPLATE_STARTS) | body.rlike(BOILERPLATE_ENDS)
         return (body == "") | ((ends_well | sentences) & ~noisy & ~shouting & ~furniture)
 
     return let(F.btrim(line, F.lit(_SPACE)), judge)

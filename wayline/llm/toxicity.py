@@ -65,15 +65,15 @@ def _sketch(text: Column) -> Column:
     return F.array_min(F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.xxhash64(a, b)))
 
 
-def _lexicon(sample: DataFrame, texts: dict[int, int], max_terms: int) -> dict[str, float]:
+def _lexicon(sample: DataFrame, texts: dict[int, int]) -> dict[str, float]:
     """Beginnings that mark toxic texts too often for chance, with their log odds ratio."""
     counts = sample.mapInArrow(_count_beginnings, "start string, label int, n long")
     counts = counts.groupBy("start").agg(*[F.sum(F.when(F.col("label") == k, F.col("n")).otherwise(0)).alias(name) for k, name in ((1, "toxic"), (0, "clean"))])
     odds = F.log((F.col("toxic") + 0.5) / (texts[1] + 1.0)) - F.log((F.col("clean") + 0.5) / (texts[0] + 1.0))
     found = counts.where("toxic >= 4").withColumn("weight", odds).where("weight > 2")
-    ranked = found.orderBy(F.desc(F.col("weight") * F.col("toxic")), "start").limit(max_terms).collect()
     weights: dict[str, float] = {}
-    for row in sorted(ranked, key=lambda r: (len(r["start"]), r["start"])):
+    # The sample is bounded, and so are the beginnings that four of its toxic texts share.
+    for row in sorted(found.collect(), key=lambda r: (len(r["start"]), r["start"])):
         # A longer beginning adds an entry only where it tells clearly more.
         if row["weight"] > 0.5 + max((weights.get(row["start"][:n], 0.0) for n in _LENGTHS), default=0.0):
             weights[row["start"]] = row["weight"]
@@ -140,7 +140,7 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(w[0]), float(w[1])
 
 
-def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", rows_per_label: int = 10_000, max_terms: int = 5_000, exceptions: tuple[str, ...] = EXCEPTIONS) -> ToxicityModel:
+def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", rows_per_label: int = 10_000, exceptions: tuple[str, ...] = EXCEPTIONS) -> ToxicityModel:
     """Learn the lexicon and the curve from about ``rows_per_label`` texts of each label.
 
     ``labels`` has ``key`` and ``toxic`` (1 or 0); rows with nulls are ignored.
@@ -155,7 +155,7 @@ def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", rows_per
     size = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     if len(size) < 2:
         return ToxicityModel({}, exceptions, 0.0, -100.0)
-    weights = _lexicon(sample, size, max_terms)
+    weights = _lexicon(sample, size)
     scored = sample.select(density(F.col("text"), weights, exceptions).alias("x"), "label").toArrow()
     return ToxicityModel(weights, exceptions, *_logistic(scored["x"].to_numpy(), scored["label"].to_numpy()))
 
