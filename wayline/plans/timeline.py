@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wayline.functions import times as tm
 from wayline.functions.flags import set_bits
+from wayline.operators.asof import next_event
 from wayline.operators.sequence import ordered_scan
 from wayline.plans.activity import NULL_TYPE
 from wayline.plans.catalog import CATALOG_CURRENT_SQL, catalog_current
@@ -50,9 +51,9 @@ def vehicle_sessions(feed: DataFrame, max_gap: int = SESSION_GAP_SECONDS) -> Dat
     )
 
 
-def _alarm_timeline(feed: DataFrame) -> DataFrame:
+def _alarm_timeline(feed: DataFrame, *more: str) -> DataFrame:
     # Words are checked on all accepted records, before those with bad times go.
-    recs = on_timeline(both_words_checked(with_flag_words(telemetry_load(feed)))).select("vehicle_key", *ORDER, "alarm_word")
+    recs = on_timeline(both_words_checked(with_flag_words(telemetry_load(feed)))).select("vehicle_key", *ORDER, "alarm_word", *more)
     scanned = ordered_scan(recs, ["vehicle_key"], ORDER, previous=["alarm_word"], position="pos", part=_hour())
     onset_mask = F.when(
         F.col("prev_alarm_word").isNull(), F.col("alarm_word")
@@ -60,18 +61,63 @@ def _alarm_timeline(feed: DataFrame) -> DataFrame:
     return scanned.withColumn("onset_mask", onset_mask)
 
 
-def alarm_onsets(feed: DataFrame) -> DataFrame:
-    """Records where a vehicle's alarm bit switches on, one row per bit."""
-    timeline = _alarm_timeline(feed)
+def alarm_onsets(feed: DataFrame, *more: str) -> DataFrame:
+    """Records where a vehicle's alarm bit switches on, one row per bit; with the columns ``more`` of the record."""
+    timeline = _alarm_timeline(feed, *more)
     return timeline.select(
         "vehicle_key",
         F.explode(set_bits(F.col("onset_mask"))).alias("bit_index"),
         "event_time",
         "feed_path",
         "line_no",
+        *more,
     )
 
 
+def alarm_first_contact(feed: DataFrame, notes: DataFrame) -> DataFrame:
+    """For each alarm onset, the first message about its plate at or after it, and the seconds until then.
+
+    Messages of one time are taken by their id; redelivered copies change
+    nothing. ``note_id``, ``sent_at`` and ``wait_s`` are null when no message follows.
+    """
+    onsets = alarm_onsets(feed, "plate")
+    contacts = next_event(onsets, notes.select("plate", "sent_at", "note_id"), "plate", "event_time", "sent_at", _hour("_time"), "note_id")
+    return contacts.select(
+        "vehicle_key",
+        "bit_index",
+        "event_time",
+        "feed_path",
+        "line_no",
+        "next.note_id",
+        "next.sent_at",
+        tm.seconds_between(F.col("event_time"), F.col("next.sent_at")).alias("wait_s"),
+    )
+
+
+def online_vehicles_peak(feed: DataFrame) -> DataFrame:
+    """Per calendar day: the most vehicles online in one second, the first such second, and all online seconds.
+
+    A vehicle is online from the first to the last second of each session. Each
+    session adds one where it starts and takes one after it ends; the running
+    total is scanned in order of time, cut into hours.
+    """
+    second = F.expr("interval 1 second")
+    sessions = vehicle_sessions(feed).select("start_time", "end_time")
+    by_day = sessions.withColumn("day", F.explode(F.sequence(F.to_date("start_time"), F.to_date("end_time"))))
+    midnight = F.col("day").cast("timestamp_ntz")
+    # A day begins with the vehicles that are online at midnight, although none of them starts there.
+    begins = by_day.select(F.greatest("start_time", midnight).alias("time"), (F.col("start_time") >= midnight).cast("long").alias("change"))
+    ends = sessions.select((F.col("end_time") + second).alias("time"), F.lit(-1).cast("long").alias("change"))
+    changes = begins.unionByName(ends).groupBy("time").agg(F.sum("change").alias("change")).withColumn("fleet", F.lit(0))
+    online = ordered_scan(changes, ["fleet"], ["time"], running=["change"], part=_hour("time"))
+    first_most = F.min(F.struct((-F.col("run_change")).alias("n"), F.col("time")))
+    peaks = online.groupBy(F.to_date("time").alias("day")).agg(first_most.alias("peak"))
+    last = F.least("end_time", midnight + F.expr("interval '23:59:59' hour to second"))
+    seconds = tm.seconds_between(F.greatest("start_time", midnight), last) + 1
+    totals = by_day.groupBy("day").agg(F.sum(seconds).alias("online_seconds"))
+    return totals.join(peaks, "day").select("day", (-F.col("peak.n")).alias("peak_vehicles"), F.col("peak.time").alias("peak_time"), "online_seconds")
+
+
 def alarm_episodes(feed: DataFrame) -> DataFrame:
     """Maximal runs of a vehicle's consecutive records with the same alarm bit set."""
     timeline = _alarm_timeline(feed).drop("_chunk")
@@ -268,3 +314,38 @@ SELECT vehicle_type, bit_index, count(*) AS episode_count, count(*) FILTER (WHER
        list_sort(list(seconds))[(9 * count(*) + 9) // 10] AS p90_seconds, max(seconds) AS max_seconds
 FROM lengths GROUP BY ALL
 """
+
+# Reference SQL for alarm_first_contact.
+ALARM_FIRST_CONTACT_SQL = _timeline_sql(""",
+seq AS (
+  SELECT *, lag(alarm_word) OVER (PARTITION BY vehicle_key
+                                  ORDER BY event_time, landed_at, feed_path, line_no) AS prev
+  FROM timeline
+),
+onsets AS (
+  SELECT vehicle_key, plate, CAST(b AS INTEGER) AS bit_index, event_time, feed_path, line_no
+  FROM seq, range(32) AS r(b)
+  WHERE (alarm_word >> b) & 1 = 1 AND (prev IS NULL OR (prev >> b) & 1 = 0)
+),
+messages AS (SELECT plate, sent_at, min(note_id) AS note_id FROM dispatch_notes WHERE plate IS NOT NULL GROUP BY ALL)
+SELECT o.vehicle_key, bit_index, event_time, feed_path, line_no, note_id, sent_at,
+       CAST(floor(epoch(sent_at - event_time)) AS BIGINT) AS wait_s
+FROM onsets o ASOF LEFT JOIN messages m ON m.plate = o.plate AND m.sent_at >= o.event_time
+""")
+
+# Reference SQL for online_vehicles_peak.
+ONLINE_VEHICLES_PEAK_SQL = f"""
+WITH sessions AS ({VEHICLE_SESSIONS_SQL}),
+parts AS (
+  SELECT CAST(d AS DATE) AS day, greatest(start_time, d) AS s, least(end_time, d + INTERVAL 86399 SECOND) AS e
+  FROM (SELECT start_time, end_time, unnest(generate_series(date_trunc('day', start_time), date_trunc('day', end_time), INTERVAL 1 DAY)) AS d FROM sessions)
+),
+changes AS (
+  SELECT day, t, sum(c) AS c
+  FROM (SELECT day, s AS t, 1 AS c FROM parts UNION ALL SELECT day, e + INTERVAL 1 SECOND, -1 FROM parts) GROUP BY day, t
+),
+running AS (SELECT day, t, sum(c) OVER (PARTITION BY day ORDER BY t) AS n FROM changes),
+peaks AS (SELECT day, max(n) AS n, arg_min(t, (-n, t)) AS t FROM running GROUP BY day)
+SELECT day, CAST(n AS BIGINT) AS peak_vehicles, t AS peak_time, online_seconds
+FROM peaks JOIN (SELECT day, CAST(sum(epoch(e) - epoch(s) + 1) AS BIGINT) AS online_seconds FROM parts GROUP BY day) USING (day)
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayline.plans import activity, approx, catalog, flags, learn, quality, reports, telemetry, timeline, words
+from wayline.plans import activity, approx, catalog, flags, identity, learn, quality, reports, telemetry, timeline, words
 from wayline.sources.tables import read_catalog, read_feed, read_notes
 
 
@@ -351,3 +351,18 @@ def activity_by_region(spark: SparkSession, folder: str) -> DataFrame:
 def gateway_health(spark: SparkSession, folder: str) -> DataFrame:
     """Per landing day and gateway: files, lines, rejects, unreadable times, late records."""
     return quality.gateway_health(read_feed(spark, folder))
+
+
+def vehicle_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicle keys that are probably one vehicle, linked by the terminals they share."""
+    return identity.vehicle_identity_groups(read_feed(spark, folder))
+
+
+def alarm_first_contact(spark: SparkSession, folder: str) -> DataFrame:
+    """For each alarm onset, the first message about that vehicle afterwards and how long it took."""
+    return timeline.alarm_first_contact(read_feed(spark, folder), read_notes(spark, folder))
+
+
+def online_vehicles_peak(spark: SparkSession, folder: str) -> DataFrame:
+    """Per calendar day, the most vehicles online at the same moment, when, and all online seconds."""
+    return timeline.online_vehicles_peak(read_feed(spark, folder))
