@@ -23,6 +23,15 @@ def _keyed_timed(feed: DataFrame) -> DataFrame:
     return with_report_time(with_vehicle_key(telemetry_load(feed)))
 
 
+def record_cells(records: DataFrame) -> DataFrame:
+    """Record counts per vehicle_key, plate, day and slot of accepted records; day and slot are null for a bad time."""
+    return _cells(with_report_time(with_vehicle_key(records)))
+
+
+def _cells(timed: DataFrame) -> DataFrame:
+    return timed.groupBy("vehicle_key", "plate", "plate_color", "day", "slot").agg(F.count(F.lit(1)).alias("records"))
+
+
 def slot_cells(feed: DataFrame, valid_only: bool = True) -> DataFrame:
     """Record counts per vehicle_key, plate, day and slot.
 
@@ -32,14 +41,17 @@ def slot_cells(feed: DataFrame, valid_only: bool = True) -> DataFrame:
     recs = _keyed_timed(feed)
     if valid_only:
         recs = recs.where("time_valid")
-    return recs.groupBy("vehicle_key", "plate", "plate_color", "day", "slot").agg(
-        F.count(F.lit(1)).alias("records")
-    )
+    return _cells(recs)
 
 
 def typed_cells(feed: DataFrame, catalog: DataFrame, valid_only: bool = True) -> DataFrame:
     """Slot cells with the current catalog type; a miss is the text ``null``."""
-    cells = enrich_vehicle_type(slot_cells(feed, valid_only), catalog_current(catalog))
+    return with_type(slot_cells(feed, valid_only), catalog)
+
+
+def with_type(cells: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``cells`` with the current type of their vehicle_key, or the text ``null``."""
+    cells = enrich_vehicle_type(cells, catalog_current(catalog))
     return cells.withColumn("vehicle_type", F.coalesce("vehicle_type", F.lit(NULL_TYPE)))
 
 
@@ -55,7 +67,17 @@ def vehicle_activity(feed: DataFrame, catalog: DataFrame) -> DataFrame:
     once), record_count counts records including resent copies. Records with
     an unreadable time share the empty key with null day, slot and type.
     """
-    return activity_groups(typed_cells(feed, catalog, valid_only=False)).agg(
+    return activity_of_records(telemetry_load(feed), catalog)
+
+
+def activity_of_records(records: DataFrame, catalog: DataFrame) -> DataFrame:
+    """:func:`vehicle_activity` of accepted records, as stored by an earlier run."""
+    return activity_of_cells(record_cells(records), catalog)
+
+
+def activity_of_cells(cells: DataFrame, catalog: DataFrame) -> DataFrame:
+    """:func:`vehicle_activity` of slot cells; several cells of one vehicle and slot are added up."""
+    return activity_groups(with_type(cells, catalog)).agg(
         F.count_distinct("plate").alias("vehicle_count"),
         F.sum("records").cast("long").alias("record_count"),
     )

@@ -7,9 +7,12 @@ and returns the result as a DataFrame without running it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wayline.plans import activity, approx, catalog, flags, identity, learn, quality, reports, telemetry, timeline, words
+from wayline.plans import activity, approx, catalog, flags, identity, learn, nightly, quality, reports, telemetry, timeline, words
+from wayline.session import checkpoint_root
 from wayline.sources.tables import read_catalog, read_feed, read_notes
 
 
@@ -366,3 +369,9 @@ def alarm_first_contact(spark: SparkSession, folder: str) -> DataFrame:
 def online_vehicles_peak(spark: SparkSession, folder: str) -> DataFrame:
     """Per calendar day, the most vehicles online at the same moment, when, and all online seconds."""
     return timeline.online_vehicles_peak(read_feed(spark, folder))
+
+
+def nightly_feed_run(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Records, quarantine and reports per landing date, written below ``out`` (or a new scratch folder), and their accounts."""
+    out = out or f"{checkpoint_root(spark).rstrip('/')}/nights-{uuid.uuid4().hex}"
+    return nightly.run_nights(read_feed(spark, folder), read_catalog(spark, folder), out)

@@ -1,13 +1,13 @@
 """Vehicle activity kept current as feed files land.
 
 Each micro-batch (or each batch of files in a daily refresh) is folded into
-*cells*: record counts per activity group and plate, stored in a state table
+*cells*: record counts per vehicle and slot, stored in a state table
 partitioned by report day and batch. The output table is partitioned by
 report day; after each batch only the report days the batch touched are
-recomputed from the state table and replaced with dynamic partition
-overwrite. Writing a batch twice (after a restart) rewrites the same
-partitions, so nothing is counted twice, and distinct plates stay exact
-because the cells keep the plates.
+recomputed from the state table, with the vehicle types that the catalog has by
+then, and replaced with dynamic partition overwrite. Writing a batch twice
+(after a restart) rewrites the same partitions, so nothing is counted twice, and
+distinct plates stay exact because the cells keep the plates.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from wayline import session
-from wayline.plans.activity import NULL_TYPE, activity_key, slot_cells
-from wayline.plans.catalog import catalog_current, enrich_vehicle_type
+from wayline.plans.activity import activity_of_cells, slot_cells
+from wayline.plans.refresh import retyped_vehicles
 
 DAY_PART = "day_part"
 
@@ -45,26 +45,14 @@ def touched_days(stored: DataFrame, batch_id: int) -> DataFrame:
     return stored.where(F.col("batch_id") == batch_id).select(DAY_PART).distinct()
 
 
-def batch_cells(feed_batch: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Typed activity cells of a batch of feed lines."""
-    cells = enrich_vehicle_type(slot_cells(feed_batch, valid_only=False), catalog_current(catalog))
-    typed = F.coalesce("vehicle_type", F.lit(NULL_TYPE))
-    return cells.select(
-        activity_key(F.col("day"), F.col("slot"), typed).alias("activity_key"),
-        "day",
-        "slot",
-        F.when(F.col("day").isNotNull(), typed).alias("vehicle_type"),
-        "plate",
-        "records",
-    ).withColumn(DAY_PART, F.coalesce("day", F.lit("")))
-
-
-def activity_from_cells(cells: DataFrame) -> DataFrame:
-    """Activity rows (one per activity_key) from accumulated cells."""
-    return cells.groupBy(DAY_PART, "activity_key", "day", "slot", "vehicle_type").agg(
-        F.count_distinct("plate").alias("vehicle_count"),
-        F.sum("records").cast("long").alias("record_count"),
-    )
+def batch_cells(feed_batch: DataFrame) -> DataFrame:
+    """Activity cells of a batch of feed lines, without the vehicles' types, which may change."""
+    return slot_cells(feed_batch, valid_only=False).withColumn(DAY_PART, F.coalesce("day", F.lit("")))
+
+
+def activity_from_cells(cells: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Activity rows (one per activity_key) from accumulated cells and the catalog as it is now."""
+    return activity_of_cells(cells, catalog).withColumn(DAY_PART, F.coalesce("day", F.lit("")))
 
 
 def upsert_activity_batch(
@@ -76,7 +64,7 @@ def upsert_activity_batch(
     what a stopped run has left in the state is then passed over.
     """
     spark = feed_batch.sparkSession
-    cells = batch_cells(feed_batch, catalog).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    cells = batch_cells(feed_batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
     _write_partitions(cells, state, DAY_PART, "batch_id")
     stored = read_state(spark, state, cells.schema)
     days = touched_days(stored, batch_id)
@@ -84,7 +72,7 @@ def upsert_activity_batch(
         counted = earlier.select("batch_id").union(spark.range(batch_id, batch_id + 1)).distinct()
         stored = stored.join(counted, "batch_id", "left_semi")
     touched = stored.join(days, DAY_PART, "left_semi")
-    _write_partitions(activity_from_cells(touched), out, DAY_PART)
+    _write_partitions(activity_from_cells(touched, catalog), out, DAY_PART)
 
 
 def start_vehicle_activity_stream(
@@ -109,9 +97,39 @@ def read_activity(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
+_CATALOGS = "line_no long, line string, version long"
+
+
+def _keep_catalog(catalog: DataFrame, used: str) -> None:
+    catalog.select("line_no", "line", F.lit(time.time_ns()).alias("version")).write.mode("append").parquet(used)
+
+
+def _catalog_in_use(spark: SparkSession, catalog: DataFrame, used: str) -> DataFrame:
+    """The catalog of the last complete refresh; at first, ``catalog`` itself."""
+    spark.createDataFrame([], _CATALOGS).write.mode("append").parquet(used)
+    if not spark.read.schema(_CATALOGS).parquet(used).take(1):
+        _keep_catalog(catalog, used)
+    stored = spark.read.schema(_CATALOGS).parquet(used)
+    return stored.where(F.col("version") == stored.agg(F.max("version")).first()[0])
+
+
+def _retype(catalog: DataFrame, before: DataFrame, state: str, out: str, finished: DataFrame) -> None:
+    """Recompute the report days of vehicles to which ``catalog`` gives another type than ``before``."""
+    spark = catalog.sparkSession
+    schema = batch_cells(spark.createDataFrame([], "feed_path string, line_no long, landed_at timestamp_ntz, line string")).schema
+    counted = read_state(spark, state, schema.add("batch_id", "long")).join(finished.select("batch_id").distinct(), "batch_id", "left_semi")
+    days = counted.where("day is not null").join(retyped_vehicles(before, catalog), "vehicle_key", "left_semi").select(DAY_PART).distinct()
+    days = session.checkpoint(days)
+    if days.take(1):
+        _write_partitions(activity_from_cells(counted.join(days, DAY_PART, "left_semi"), catalog), out, DAY_PART)
+
+
 def refresh_by_landing_day(feed: DataFrame, catalog: DataFrame, state: str, out: str, done: str) -> None:
     """Daily refresh: fold in the files that are new, by landing day, and refresh their report days.
 
+    Report days of vehicles that the catalog gives another type than at the last
+    refresh are recomputed too; the folder ``done`` with ``-catalogs`` keeps those used.
+
     ``done`` is a table of the finished files and the batch that holds each, so
     a file is counted once however late it lands, also on a landing day that
     was refreshed before. A batch counts only once its files are in ``done``:
@@ -120,6 +138,8 @@ def refresh_by_landing_day(feed: DataFrame, catalog: DataFrame, state: str, out:
     spark = feed.sparkSession
     kinds = "feed_path string, batch_id long"
     spark.createDataFrame([], kinds).write.mode("append").parquet(done)
+    used = f"{done.rstrip('/')}-catalogs"
+    before = _catalog_in_use(spark, catalog, used)
     landing = F.regexp_extract("feed_path", r"/landing/([0-9]{8})(/|$)", 1)
     files = feed.select("feed_path", landing.alias("landing_day")).distinct()
     new = session.checkpoint(files.join(spark.read.schema(kinds).parquet(done), "feed_path", "left_anti"))
@@ -129,3 +149,8 @@ def refresh_by_landing_day(feed: DataFrame, catalog: DataFrame, state: str, out:
         of_day = new.where(F.col("landing_day") == day).select("feed_path")
         upsert_activity_batch(feed.join(of_day, "feed_path", "left_semi"), batch_id, catalog, state, out, finished)
         of_day.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(done)
+    finished = spark.read.schema(kinds).parquet(done)
+    if retyped_vehicles(before, catalog).take(1) and finished.take(1):
+        _retype(catalog, before, state, out, finished)
+        # Kept last: after a stop the same days are recomputed.
+        _keep_catalog(catalog, used)
