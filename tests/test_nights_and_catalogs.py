@@ -81,7 +81,8 @@ RETYPED = [*fx.CATALOG_LINES, "Z9,1,bus", "A1,1,truck"]
 
 
 def test_a_stored_report_follows_the_catalog(spark):
-    store, feed = tempfile.mkdtemp(prefix="wayline-store-") + "/report", two_nights(spark)
+    blank_day = fx.feed_df(spark, ["Z9,1,,,,,, 2016-05-27 00:00:00,,,,,,,,,1,0"], "/landing/20160529/gw-a/1.data")
+    store, feed = tempfile.mkdtemp(prefix="wayline-store-") + "/report", two_nights(spark).unionByName(blank_day)
     old, only_z9, new = fx.catalog_df(spark), fx.catalog_df(spark, [*fx.CATALOG_LINES, "Z9,1,bus"]), fx.catalog_df(spark, RETYPED)
     with pytest.raises(FileNotFoundError):
         refresh.read_stored_activity(spark, store)
@@ -89,15 +90,15 @@ def test_a_stored_report_follows_the_catalog(spark):
     first = refresh.read_stored_activity(spark, store)
     assert rows(first.drop("version")) == rows(activity.vehicle_activity(feed, old))
     (version,) = first.select("version").distinct().first()
-    assert refresh.refresh_activity(feed, old, only_z9, store) == 1
+    assert refresh.refresh_activity(feed, old, only_z9, store) == 2
     second = refresh.read_stored_activity(spark, store)
     assert rows(second.drop("version")) == rows(activity.vehicle_activity(feed, only_z9))
-    assert {r.day for r in second.where(second.version != version).collect()} == {"2016-05-27"}
+    assert {r.day for r in second.where(second.version != version).collect()} == {"2016-05-27", ""}
     # A refresh that stopped before its list was complete does not count.
     listed = f"{store}/versions/{max(os.listdir(store + '/versions'), key=int)}"
     os.rename(f"{listed}/_SUCCESS", f"{listed}/_stopped")
     assert rows(refresh.read_stored_activity(spark, store).drop("version")) == rows(activity.vehicle_activity(feed, old))
-    assert refresh.refresh_activity(feed, old, new, store) == 2
+    assert refresh.refresh_activity(feed, old, new, store) == 3
     assert rows(refresh.read_stored_activity(spark, store).drop("version")) == rows(activity.vehicle_activity(feed, new))
     assert refresh.refresh_activity(feed, new, new, store) == 0
 

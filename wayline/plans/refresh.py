@@ -18,7 +18,7 @@ from wayline.plans.catalog import catalog_current
 from wayline.plans.telemetry import telemetry_load
 from wayline.session import checkpoint
 
-#: The report day as a folder name, which cannot hold the empty text of records with a bad time.
+#: The report day as a folder name; records with a bad time have none, others may have an empty one.
 _DAY = "day_part"
 _LIST = f"{_DAY} string, version long"
 
@@ -34,7 +34,7 @@ def retyped_vehicles(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _with_day(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(_DAY, F.concat(F.lit("day "), F.coalesce("day", F.lit(""))))
+    return rows.withColumn(_DAY, F.coalesce(F.concat(F.lit("day "), "day"), F.lit("no day")))
 
 
 def _newest_list(spark: SparkSession, store: str) -> tuple[int, DataFrame] | None:
