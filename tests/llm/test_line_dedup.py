@@ -77,7 +77,8 @@ def test_short_passages_are_found_by_a_single_sentence(spark):
             texts[i] = " ".join([*own[:3], *passage, *own[3:]])
     rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     got = {r["doc_id"]: r["removed_lines"] for r in remove_repeated_passages(rows).collect()}
-    assert sum(got[200 + k] == 0 for k in range(200)) <= 0.1 * 200
+    missed = sum(got[200 + k] == 0 for k in range(200))
+    assert missed <= 0.1 * 200, missed
 
 
 def test_one_long_line_is_a_passage(spark):

@@ -25,10 +25,10 @@ _LINE_END = r"(?<=\n)|(?<=[.!?] )"
 LONG_LINE_WORDS = 50
 
 #: One in so many places between lines is no end of a chunk.
-_JOINED = 6
+_JOINED = 4
 
-#: Lines on either side of a chunk that are compared with it; hardly any chunk is longer.
-_BESIDE = 3
+#: Lines on either side of a chunk that are compared with it: where a passage ends, one has mostly merged with its surroundings.
+_BESIDE = 1
 
 #: Copies of a chunk that are compared in one group.
 _SHARE = 2000
@@ -138,8 +138,10 @@ def repeated_lines(documents: DataFrame, min_words: int = 20) -> DataFrame:
     above = _agreeing(F.col("text.above"), F.col("of_source.above"))
     below = _agreeing(F.col("text.below"), F.col("of_source.below"))
     same = F.concat(F.reverse(F.slice("text.above", F.lit(1), above)), "text.own", F.slice("text.below", F.lit(1), below))
-    lines = copies.select("_id", "_sign", (F.col("first") - above).alias("start"), same.alias("same")).select("_id", "_sign", "start", F.posexplode("same").alias("at", "line"))
-    lines = lines.select("_id", "_sign", (F.col("start") + F.col("at")).alias("place"), F.size(F.split("line", r"\s+")).alias("words"))
+    agreeing = copies.select("_id", "_sign", (F.col("first") - above).alias("start"), F.transform(same, lambda x: F.size(F.split(x, r"\s+"))).alias("words"))
+    # Lines are told apart only after the shuffle that brings those of a document together.
+    lines = agreeing.repartition("_id", "_sign").select("_id", "_sign", "start", F.posexplode("words").alias("at", "words"))
+    lines = lines.select("_id", "_sign", (F.col("start") + F.col("at")).alias("place"), "words")
     # Neighbouring places share their distance from their rank.
     ranked = lines.withColumn("run", F.col("place") - F.dense_rank().over(Window.partitionBy("_id", "_sign").orderBy("place")))
     runs = ranked.groupBy("_id", "_sign", "run").agg(F.collect_set(F.struct("place", "words")).alias("places"))
