@@ -165,3 +165,14 @@ def test_quarantine_tables_are_replaced_on_a_rerun(spark):
     lines = {t: [r.line_no for r in spark.read.parquet(f"{root}/out/{t}").collect()] for t in os.listdir(f"{root}/out")}
     assert lines["telemetry_rejects"] == [3] and lines["bad_time_records"] == [4] and lines["flag_word_quarantine"] == [5]
     assert len(lines["catalog_rejects"]) == 1
+
+
+def test_reports_read_the_text_once(spark):
+    root = tempfile.mkdtemp(prefix="wayline-once-")
+    _write(f"{root}/gw/410000.data", "\n".join(fx.FEED_LINES) + "\n")
+    for name in (None, "41*"):
+        feed = jobs.feed_from_text(spark, root, name)
+        plan = feed._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan text") == 1 and "Join" not in plan and "Exchange" not in plan
+        assert sorted(r.line for r in feed.collect()) == sorted(fx.FEED_LINES)
+        assert {r.line_no for r in jobs.feed_from_text(spark, root, name, numbered=True).collect()} == set(range(1, len(fx.FEED_LINES) + 1))

@@ -52,7 +52,7 @@ def _parser() -> argparse.ArgumentParser:
 def _feed(spark: SparkSession, args: argparse.Namespace):
     if args.format == "parquet":
         return spark.read.parquet(args.feed)
-    return jobs.feed_from_text(spark, args.feed, args.name)
+    return jobs.feed_from_text(spark, args.feed, args.name, numbered=args.job == "quarantine")
 
 
 def main(argv: list[str] | None = None) -> int:

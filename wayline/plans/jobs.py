@@ -23,9 +23,13 @@ from wayline.sources.reports import check_output_path, check_replaceable, write_
 from wayline.sources.text_files import scan_lines, scan_named_files, with_line_numbers
 
 
-def feed_from_text(spark: SparkSession, root: str, name: str | None = None) -> DataFrame:
-    """Feed lines from the files below ``root`` (only base names matching ``name``)."""
-    lines = scan_named_files(spark, root, name) if name else scan_lines(spark, root)
+def feed_from_text(spark: SparkSession, root: str, name: str | None = None, numbered: bool = False) -> DataFrame:
+    """Feed lines from the files below ``root`` (only base names matching ``name``).
+
+    The reports do not need the lines' numbers, which cost a second reading;
+    with ``numbered`` they are there, to find quarantined lines again.
+    """
+    lines = scan_named_files(spark, root, name, numbered) if name else scan_lines(spark, root, numbered)
     return lines.withColumn("landed_at", F.lit(None).cast("timestamp_ntz"))
 
 

@@ -74,20 +74,24 @@ def relative_path(spark: SparkSession, file_path: Column, root: str) -> Column:
     )
 
 
-def scan_lines(spark: SparkSession, root: str) -> DataFrame:
+def _feed_lines(spark: SparkSession, lines: DataFrame, root: str, numbered: bool) -> DataFrame:
+    lines = with_line_numbers(lines) if numbered else lines.withColumn("line_no", F.lit(None).cast("long"))
+    return lines.select(relative_path(spark, F.col("file_path"), root).alias("feed_path"), "line_no", "line")
+
+
+def scan_lines(spark: SparkSession, root: str, numbered: bool = True) -> DataFrame:
     """Every line of every file below ``root`` at any depth.
 
     Returns feed_path (the file's path below the root, with a leading ``/``),
-    line_no (1-based within the file) and line.
+    line_no (1-based within the file) and line. Numbering reads the text twice
+    and joins the splits' offsets; without ``numbered`` the number is null and the
+    text is read once.
     """
-    lines = _raw_lines(spark, root, recursiveFileLookup="true")
-    return with_line_numbers(lines).select(
-        relative_path(spark, F.col("file_path"), root).alias("feed_path"), "line_no", "line"
-    )
+    return _feed_lines(spark, _raw_lines(spark, root, recursiveFileLookup="true"), root, numbered)
 
 
-def scan_named_files(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Lines of the files below ``root`` whose base name matches the glob ``name``.
+def scan_named_files(spark: SparkSession, root: str, name: str, numbered: bool = True) -> DataFrame:
+    """Lines of the files below ``root`` whose base name matches the glob ``name``, as :func:`scan_lines` gives them.
 
     Fails with :class:`FileNotFoundError` naming the pattern when no file
     matches, so that a mistyped name cannot quietly yield an empty result.
@@ -96,9 +100,7 @@ def scan_named_files(spark: SparkSession, root: str, name: str) -> DataFrame:
     probe = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", name).text(root)
     if not probe.inputFiles():
         raise FileNotFoundError(f"no file named {name!r} below {root}")
-    return with_line_numbers(lines).select(
-        relative_path(spark, F.col("file_path"), root).alias("feed_path"), "line_no", "line"
-    )
+    return _feed_lines(spark, lines, root, numbered)
 
 
 def union_inputs(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
