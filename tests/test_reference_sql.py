@@ -4,10 +4,10 @@ import pytest
 
 from compare import data_dir, diff
 from wayline import run
-from wayline.plans import activity, catalog, flags, identity, nightly, quality, reports, telemetry, timeline, words
+from wayline.plans import activity, catalog, coverage, flags, identity, nightly, quality, reports, states, telemetry, tiles, timeline, words
 
 PAIRS = {}
-for _mod in (activity, catalog, flags, identity, nightly, quality, reports, telemetry, timeline, words):
+for _mod in (activity, catalog, coverage, flags, identity, nightly, quality, reports, states, telemetry, tiles, timeline, words):
     for _k in dir(_mod):
         if _k.endswith("_SQL") and not _k.endswith("CTES_SQL"):
             PAIRS[_k[:-4].lower()] = (getattr(run, _k[:-4].lower()), getattr(_mod, _k))

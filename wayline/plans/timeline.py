@@ -26,7 +26,7 @@ ORDER = ["event_time", "landed_at", "feed_path", "line_no"]
 SESSION_GAP_SECONDS = 600
 
 
-def _hour(time: str = "event_time") -> Column:
+def hour_of(time: str = "event_time") -> Column:
     """The hour a report falls in, by which a vehicle's timeline is cut."""
     return F.struct(F.to_date(time).alias("date"), F.hour(time).alias("hour"))
 
@@ -39,7 +39,7 @@ def vehicle_sessions(feed: DataFrame, max_gap: int = SESSION_GAP_SECONDS) -> Dat
         gap = tm.seconds_between(prev("event_time"), cur("event_time"))
         return F.when(prev("event_time").isNull() | (gap > max_gap), 1).otherwise(0)
 
-    numbered = ordered_scan(recs, ["vehicle_key"], ORDER, previous=["event_time"], step=("_start", starts), part=_hour())
+    numbered = ordered_scan(recs, ["vehicle_key"], ORDER, previous=["event_time"], step=("_start", starts), part=hour_of())
     return (
         numbered.groupBy("vehicle_key", F.col("run__start").cast("int").alias("session_no"))
         .agg(
@@ -54,13 +54,18 @@ def vehicle_sessions(feed: DataFrame, max_gap: int = SESSION_GAP_SECONDS) -> Dat
 def _alarm_timeline(feed: DataFrame, *more: str) -> DataFrame:
     # Words are checked on all accepted records, before those with bad times go.
     recs = on_timeline(both_words_checked(with_flag_words(telemetry_load(feed)))).select("vehicle_key", *ORDER, "alarm_word", *more)
-    scanned = ordered_scan(recs, ["vehicle_key"], ORDER, previous=["alarm_word"], position="pos", part=_hour())
+    scanned = ordered_scan(recs, ["vehicle_key"], ORDER, previous=["alarm_word"], position="pos", part=hour_of())
     onset_mask = F.when(
         F.col("prev_alarm_word").isNull(), F.col("alarm_word")
     ).otherwise(F.col("alarm_word").bitwiseAND(F.bitwise_not(F.col("prev_alarm_word"))))
     return scanned.withColumn("onset_mask", onset_mask)
 
 
+def alarm_onset_masks(feed: DataFrame) -> DataFrame:
+    """Per record on a vehicle's timeline, ``onset_mask``: the alarm bits that it switches on."""
+    return _alarm_timeline(feed).select("vehicle_key", "event_time", "onset_mask")
+
+
 def alarm_onsets(feed: DataFrame, *more: str) -> DataFrame:
     """Records where a vehicle's alarm bit switches on, one row per bit; with the columns ``more`` of the record."""
     timeline = _alarm_timeline(feed, *more)
@@ -81,7 +86,7 @@ def alarm_first_contact(feed: DataFrame, notes: DataFrame) -> DataFrame:
     nothing. ``note_id``, ``sent_at`` and ``wait_s`` are null when no message follows.
     """
     onsets = alarm_onsets(feed, "plate")
-    contacts = next_event(onsets, notes.select("plate", "sent_at", "note_id"), "plate", "event_time", "sent_at", _hour("_time"), "note_id")
+    contacts = next_event(onsets, notes.select("plate", "sent_at", "note_id"), "plate", "event_time", "sent_at", hour_of("_time"), "note_id")
     return contacts.select(
         "vehicle_key",
         "bit_index",
@@ -109,7 +114,7 @@ def online_vehicles_peak(feed: DataFrame) -> DataFrame:
     begins = by_day.select(F.greatest("start_time", midnight).alias("time"), (F.col("start_time") >= midnight).cast("long").alias("change"))
     ends = sessions.select((F.col("end_time") + second).alias("time"), F.lit(-1).cast("long").alias("change"))
     changes = begins.unionByName(ends).groupBy("time").agg(F.sum("change").alias("change")).withColumn("fleet", F.lit(0))
-    online = ordered_scan(changes, ["fleet"], ["time"], running=["change"], part=_hour("time"))
+    online = ordered_scan(changes, ["fleet"], ["time"], running=["change"], part=hour_of("time"))
     first_most = F.min(F.struct((-F.col("run_change")).alias("n"), F.col("time")))
     peaks = online.groupBy(F.to_date("time").alias("day")).agg(first_most.alias("peak"))
     last = F.least("end_time", midnight + F.expr("interval '23:59:59' hour to second"))
@@ -129,7 +134,7 @@ def alarm_episodes(feed: DataFrame) -> DataFrame:
         F.explode(set_bits(F.col("alarm_word"))).alias("bit_index"),
     ).withColumn("_onset", F.getbit(F.col("onset_mask"), F.col("bit_index")).cast("long"))
     numbered = ordered_scan(
-        per_bit.drop("onset_mask"), ["vehicle_key", "bit_index"], ["pos"], running=["_onset"], part=_hour()
+        per_bit.drop("onset_mask"), ["vehicle_key", "bit_index"], ["pos"], running=["_onset"], part=hour_of()
     )
     return numbered.groupBy("vehicle_key", "bit_index", F.col("run__onset").alias("_episode")).agg(
         F.min("event_time").alias("start_time"),
@@ -180,7 +185,7 @@ def alarm_episode_lengths_by_type(feed: DataFrame, catalog: DataFrame) -> DataFr
 def report_gaps(feed: DataFrame) -> DataFrame:
     """Seconds between successive distinct event times of each vehicle."""
     times = timeline_records(feed).select("vehicle_key", "event_time").distinct()
-    scanned = ordered_scan(times, ["vehicle_key"], ["event_time"], previous=["event_time"], part=_hour())
+    scanned = ordered_scan(times, ["vehicle_key"], ["event_time"], previous=["event_time"], part=hour_of())
     return scanned.where(F.col("prev_event_time").isNotNull()).select(
         "vehicle_key",
         tm.seconds_between(F.col("prev_event_time"), F.col("event_time")).alias("gap"),

@@ -7,13 +7,16 @@ ships one row per distinct word it saw.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayline.functions.tokens import tokens
 from wayline.operators.topk import top_n_per_group
 from wayline.plans.telemetry import telemetry_load
 
+#: A rise that chance alone gives one word in a hundred (chi-squared, one degree of freedom).
+TRENDING_SCORE = 6.63
+
 
 def note_tokens(notes: DataFrame) -> DataFrame:
     """One row per token occurrence: note_id, 1-based token_pos, token."""
@@ -82,6 +85,33 @@ def word_note_frequency(notes: DataFrame) -> DataFrame:
     )
 
 
+def _log_likelihood(k: Column, total: Column, share: Column) -> Column:
+    """Of ``k`` hits in ``total`` tries at a rate of ``share``; a part without hits or misses adds nothing."""
+    hits = F.when(k > 0, k * F.log(share)).otherwise(0.0)
+    return hits + F.when(total > k, (total - k) * F.log(1 - share)).otherwise(0.0)
+
+
+def trending_words(notes: DataFrame, least: float = TRENDING_SCORE) -> DataFrame:
+    """Words that clearly more messages of a date use than messages of all earlier dates together.
+
+    ``score`` is the log-likelihood ratio of one rate on both sides against two;
+    rows below ``least`` are left out. A message counts once for a word.
+    """
+    # A null beside a message's words counts the message itself.
+    found = F.array_append(F.array_distinct(tokens(F.col("body"))), F.lit(None).cast("string"))
+    dated = distinct_notes(notes).where("sent_at IS NOT NULL").select(F.to_date("sent_at").alias("date"), F.explode(found).alias("word"))
+    daily = dated.groupBy("date", "word").agg(F.count(F.lit(1)).alias("notes"))
+    earlier = Window.partitionBy("word").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    counts = daily.withColumn("notes_before", F.coalesce(F.sum("notes").over(earlier), F.lit(0)))
+    messages = counts.where("word IS NULL").select("date", F.col("notes").alias("m"), F.col("notes_before").alias("n"))
+    a, b, m, n = (F.col(c) for c in ("notes", "notes_before", "m", "n"))
+    both = (a + b) / (m + n)
+    # The first date has nothing before it to compare with.
+    compared = counts.where("word IS NOT NULL").join(messages.where("n > 0"), "date").where(a / m > b / n)
+    gain = _log_likelihood(a, m, a / m) + _log_likelihood(b, n, b / n) - _log_likelihood(a, m, both) - _log_likelihood(b, n, both)
+    return compared.select("date", "word", "notes", "notes_before", (2 * gain).alias("score")).where(F.col("score") >= least)
+
+
 def note_plate_mentions(notes: DataFrame, feed: DataFrame) -> DataFrame:
     """Per message and reporting plate named as a word of its body: occurrences."""
     plates = telemetry_load(feed).select(F.col("plate").alias("word")).distinct()
@@ -202,3 +232,21 @@ SELECT coalesce(n.plate, r.plate) AS plate, coalesce(n.date, r.date) AS date,
        coalesce(n.note_count, 0) AS note_count, coalesce(r.record_count, 0) AS record_count
 FROM n FULL OUTER JOIN r ON n.plate = r.plate AND n.date = r.date
 """)
+
+# Reference SQL for trending_words.
+TRENDING_WORDS_SQL = r"""
+WITH notes AS (SELECT DISTINCT ON (note_id) CAST(sent_at AS DATE) AS date, regexp_extract_all(coalesce(body, ''), '[^ \t\n\r\f]+') AS words FROM dispatch_notes),
+messages AS (SELECT date, count(*) AS m, sum(count(*)) OVER (ORDER BY date) - count(*) AS n FROM notes GROUP BY date),
+daily AS (SELECT date, word, count(*) AS a FROM (SELECT date, unnest(list_distinct(words)) AS word FROM notes) GROUP BY ALL),
+counts AS (
+  SELECT date, word, a, sum(a) OVER (PARTITION BY word ORDER BY date) - a AS b, m, n, a / m AS p, b / n AS q, (a + b) / (m + n) AS r
+  FROM daily JOIN messages USING (date) WHERE true
+),
+scored AS (
+  SELECT *, 2 * (a * ln(p) + CASE WHEN m > a THEN (m - a) * ln(1 - p) ELSE 0 END
+               + CASE WHEN b > 0 THEN b * ln(q) ELSE 0 END + CASE WHEN n > b THEN (n - b) * ln(1 - q) ELSE 0 END
+               - (a + b) * ln(r) - CASE WHEN m + n > a + b THEN (m + n - a - b) * ln(1 - r) ELSE 0 END) AS score
+  FROM counts WHERE n > 0 AND p > q
+)
+SELECT date, word, a AS notes, CAST(b AS BIGINT) AS notes_before, score FROM scored WHERE score >= 6.63
+"""

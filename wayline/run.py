@@ -11,7 +11,23 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayline.plans import activity, approx, catalog, flags, identity, learn, nightly, quality, reports, telemetry, timeline, words
+from wayline.plans import (
+    activity,
+    approx,
+    catalog,
+    coverage,
+    flags,
+    identity,
+    learn,
+    nightly,
+    quality,
+    reports,
+    states,
+    telemetry,
+    tiles,
+    timeline,
+    words,
+)
 from wayline.session import checkpoint_root
 from wayline.sources.tables import read_catalog, read_feed, read_notes
 
@@ -375,3 +391,33 @@ def nightly_feed_run(spark: SparkSession, folder: str, out: str | None = None) -
     """Records, quarantine and reports per landing date, written below ``out`` (or a new scratch folder), and their accounts."""
     out = out or f"{checkpoint_root(spark).rstrip('/')}/nights-{uuid.uuid4().hex}"
     return nightly.run_nights(read_feed(spark, folder), read_catalog(spark, folder), out)
+
+
+def status_bit_durations(spark: SparkSession, folder: str) -> DataFrame:
+    """Seconds per vehicle, date and status bit during which the bit was on."""
+    return states.status_bit_durations(read_feed(spark, folder))
+
+
+def alarm_precursors(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of alarm bits of which one switches on soon after the other, against the usual rate."""
+    return states.alarm_precursors(read_feed(spark, folder))
+
+
+def missing_feed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of dates on which a gateway's file for a region did not land."""
+    return coverage.missing_feed_files(read_feed(spark, folder))
+
+
+def vehicle_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Per first date of vehicles and days since, how many of them still report."""
+    return coverage.vehicle_retention(read_feed(spark, folder))
+
+
+def fleet_map_tiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Records and distinct vehicles per map tile at each zoom level."""
+    return tiles.fleet_map_tiles(read_feed(spark, folder))
+
+
+def trending_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that clearly more messages use on a date than before."""
+    return words.trending_words(read_notes(spark, folder))
