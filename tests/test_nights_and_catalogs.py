@@ -8,8 +8,11 @@ import pytest
 
 import fixtures as fx
 from wayline.plans import activity, nightly, refresh
+from wayline.plans.catalog import catalog_current
+from wayline.plans.catalog_merge import merge_catalog_batch, read_catalog_version
 from wayline.plans.jobs import run_vehicle_activity
 from wayline.plans.report_diff import activity_report_diff, read_activity_report
+from wayline.sources.tables import parquet_files
 from wayline.streaming import activity as act
 
 LATE = ["A1,1,,,,,,2016-05-26 00:01:00,,,,,,,,,3,-1", "Z9,1,,,,,,2016-05-27 00:00:00,,,,,,,,,1,0", "B2,1,,,,,,bad,,,,,,,,,x,y", "short"]
@@ -110,3 +113,18 @@ def test_daily_refresh_follows_the_catalog(spark):
         catalog = fx.catalog_df(spark, catalog)
         act.refresh_by_landing_day(lines, catalog, f"{tmp}/state", f"{tmp}/out", f"{tmp}/done")
         assert rows(act.read_activity(spark, f"{tmp}/out")) == rows(activity.vehicle_activity(lines, catalog))
+
+
+def test_catalog_merge_writes_only_the_parts_it_changes(spark):
+    table = tempfile.mkdtemp(prefix="wayline-catalog-")
+    lines = [(i, f"P{i % 50},1,type{i}") for i in range(120)] + [(200, "no catalog line")]
+    batches = [lines[60:], lines[:60], [(300, "P7,1,last")], [(1, "P7,1,first")], [(301, "none")]]
+    for version, batch in enumerate(batches):
+        merge_catalog_batch(spark, table, version, spark.createDataFrame(batch, "line_no long, line string"), parts=8)
+        seen = spark.createDataFrame([x for b in batches[: version + 1] for x in b], "line_no long, line string")
+        want = catalog_current(seen).select("vehicle_key", "vehicle_type", "line_no").collect()
+        got = read_catalog_version(spark, table, version).select("vehicle_key", "vehicle_type", "line_no").collect()
+        assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+    parts = [len({f.split("/part=")[1].split("/")[0] for f in parquet_files(spark, f"{table}/v={v}") if "/part=" in f}) for v in range(5)]
+    assert parts == [8, 8, 1, 1, 0]
+    assert read_catalog_version(spark, table, 1).where("vehicle_type = 'last'").count() == 0

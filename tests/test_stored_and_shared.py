@@ -10,6 +10,7 @@ from fixtures import catalog_df, feed_df, notes_df
 from wayline.plans.sharing import export_shared, shared_feed
 from wayline.session import checkpoint_root
 from wayline.sources import stored
+from wayline.sources.tables import parquet_files
 
 SCHEMA = "feed_path string, line_no long, plate string"
 
@@ -63,7 +64,7 @@ def test_stopped_merge_and_arrivals_meanwhile(spark, store, monkeypatch):
     monkeypatch.undo()
     assert rows_of(stored.read_stored(spark, store, SCHEMA)) == sorted(rows)
     # A merge that stopped before its list was written has left files that nobody reads.
-    (run,) = {f.split("/merged/")[1].split("/")[0] for f in stored._files(spark, f"{store}/merged")}
+    (run,) = {f.split("/merged/")[1].split("/")[0] for f in parquet_files(spark, f"{store}/merged")}
     folder = store.removeprefix("file:")
     shutil.copytree(f"{folder}/merged/{run}", f"{folder}/merged/run=stopped")
     assert rows_of(stored.read_stored(spark, store, SCHEMA)) == sorted(rows)

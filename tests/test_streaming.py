@@ -132,3 +132,28 @@ def test_daily_refresh_passes_over_what_a_stopped_run_left(spark):
     act.refresh_by_landing_day(feed, catalog, f"{tmp}/state", f"{tmp}/out", f"{tmp}/done")
     want = sorted(tuple(r) for r in activity.vehicle_activity(feed, catalog).collect())
     assert sorted(tuple(r) for r in act.read_activity(spark, f"{tmp}/out").collect()) == want
+
+
+def test_daily_refresh_merges_its_batches(spark, monkeypatch):
+    tmp = tempfile.mkdtemp(prefix="wayline-merged-")
+    catalog, landing = fx.catalog_df(spark), Landing()
+    folders = [f"{tmp}/{name}" for name in ("state", "out", "done")]
+
+    def refresh_after(day, lines):
+        landing.land(f"/landing/201605{day}/gw/a.data", lines, dt.datetime(2016, 5, day + 1))
+        feed = spark.read.parquet(landing.root)
+        act.refresh_by_landing_day(feed, catalog, *folders, most_batches=2)
+        want = sorted(tuple(r) for r in activity.vehicle_activity(feed, catalog).collect())
+        assert sorted(tuple(r) for r in act.read_activity(spark, folders[1]).collect()) == want
+        return act._finished(spark, folders[2]).select("batch_id").distinct().count()
+
+    assert [refresh_after(20, LINES_A), refresh_after(21, LINES_B)] == [1, 2]
+    with monkeypatch.context() as stopped:
+        stopped.setattr(act, "merge_batches", lambda *args: None)
+        assert refresh_after(22, LINES_C) == 3
+    # The state now has a merged batch that does not count yet, as after a stop.
+    with monkeypatch.context() as stopped:
+        stopped.setattr(act, "_finish", lambda *args: None)
+        act.merge_batches(spark, folders[0], folders[2])
+    assert refresh_after(23, LINES_A) == 1
+    assert refresh_after(24, LINES_B) == 2

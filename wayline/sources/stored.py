@@ -24,6 +24,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayline.sources.tables import parquet_files
+
 LANDED = "landed"
 MERGED = "merged"
 MERGES = "merges"
@@ -39,17 +41,9 @@ _LINES_TOGETHER = 10_000
 _NAME = rf"((?:{LANDED}|{MERGED}/run=[^/]+)/{DATE}=[^/]+/[^/]+)$"
 
 
-def _files(spark: SparkSession, folder: str) -> list[str]:
-    """Full names of the Parquet files below ``folder``, from Spark's own listing; none where it is missing."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
-        return []
-    return spark.read.schema("_ string").parquet(folder).inputFiles()
-
-
 def _replaced(spark: SparkSession, store: str) -> tuple[set[str], set[str]]:
     """Finished merges, and the names of the files that they have replaced."""
-    lists = _files(spark, f"{store}/{MERGES}")
+    lists = parquet_files(spark, f"{store}/{MERGES}")
     if not lists:
         return set(), set()
     rows = spark.read.schema("file string").parquet(*lists).collect()
@@ -58,7 +52,7 @@ def _replaced(spark: SparkSession, store: str) -> tuple[set[str], set[str]]:
 
 def _live(spark: SparkSession, store: str) -> list[str]:
     merges, replaced = _replaced(spark, store)
-    names = [re.search(_NAME, f)[1] for part in (LANDED, MERGED) for f in _files(spark, f"{store}/{part}")]
+    names = [re.search(_NAME, f)[1] for part in (LANDED, MERGED) for f in parquet_files(spark, f"{store}/{part}")]
     finished = [n for n in names if n.startswith(f"{LANDED}/") or n.split("/")[1].removeprefix("run=") in merges]
     return [n for n in finished if n not in replaced]
 
@@ -87,7 +81,7 @@ def stored_files(spark: SparkSession, store: str, schema: str) -> DataFrame:
 def replaced_files(spark: SparkSession, store: str) -> list[str]:
     """Files still stored that finished merges have replaced; only readers that started before those merges need them."""
     _, replaced = _replaced(spark, store)
-    names = {re.search(_NAME, f)[1] for part in (LANDED, MERGED) for f in _files(spark, f"{store}/{part}")}
+    names = {re.search(_NAME, f)[1] for part in (LANDED, MERGED) for f in parquet_files(spark, f"{store}/{part}")}
     return sorted(names & replaced)
 
 

@@ -39,3 +39,11 @@ def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
 def read_notes(spark: SparkSession, folder: str) -> DataFrame:
     """Dispatch messages: note_id, sent_at, plate, channel, body."""
     return read_table(spark, folder, NOTES)
+
+
+def parquet_files(spark: SparkSession, folder: str) -> list[str]:
+    """Full names of the Parquet files below ``folder``, from Spark's own listing; none where it is missing."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return []
+    return spark.read.schema("_ string").parquet(folder).inputFiles()

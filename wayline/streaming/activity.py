@@ -97,6 +97,12 @@ def read_activity(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
+#: Finished files, each with the batch that holds it.
+_FILES = "feed_path string, batch_id long"
+
+#: Batches that a refresh may leave in the state before it merges them.
+MOST_BATCHES = 30
+
 _CATALOGS = "line_no long, line string, version long"
 
 
@@ -113,18 +119,48 @@ def _catalog_in_use(spark: SparkSession, catalog: DataFrame, used: str) -> DataF
     return stored.where(F.col("version") == stored.agg(F.max("version")).first()[0])
 
 
+def _finished(spark: SparkSession, done: str) -> DataFrame:
+    """Each finished file with its latest batch; merging the state moves files to a new one."""
+    return spark.read.schema(_FILES).parquet(done).groupBy("feed_path").agg(F.max("batch_id").alias("batch_id"))
+
+
+def _finish(files: DataFrame, batch_id: int, done: str) -> None:
+    # One file, so that after a stop either all of these files are in the batch or none.
+    files.select("feed_path", F.lit(batch_id).cast("long").alias("batch_id")).coalesce(1).write.mode("append").parquet(done)
+
+
+def _state_schema(spark: SparkSession) -> StructType:
+    lines = spark.createDataFrame([], "feed_path string, line_no long, landed_at timestamp_ntz, line string")
+    return batch_cells(lines).schema.add("batch_id", "long")
+
+
+def merge_batches(spark: SparkSession, state: str, done: str) -> None:
+    """Add up the cells of all finished batches in one new batch, which counts in their place.
+
+    The new batch counts from the moment ``done`` names it for their files;
+    a stop before that leaves the old ones in use.
+    """
+    files = session.checkpoint(_finished(spark, done))
+    cells = read_state(spark, state, _state_schema(spark)).join(files.select("batch_id").distinct(), "batch_id", "left_semi")
+    keys = [c for c in cells.columns if c not in ("batch_id", "records")]
+    batch_id = time.time_ns()
+    merged = cells.groupBy(*keys).agg(F.sum("records").alias("records")).withColumn("batch_id", F.lit(batch_id))
+    # Days are gathered in files of even size; a large one is split.
+    _write_partitions(merged.hint("rebalance", DAY_PART), state, DAY_PART, "batch_id")
+    _finish(files, batch_id, done)
+
+
 def _retype(catalog: DataFrame, before: DataFrame, state: str, out: str, finished: DataFrame) -> None:
     """Recompute the report days of vehicles to which ``catalog`` gives another type than ``before``."""
     spark = catalog.sparkSession
-    schema = batch_cells(spark.createDataFrame([], "feed_path string, line_no long, landed_at timestamp_ntz, line string")).schema
-    counted = read_state(spark, state, schema.add("batch_id", "long")).join(finished.select("batch_id").distinct(), "batch_id", "left_semi")
+    counted = read_state(spark, state, _state_schema(spark)).join(finished.select("batch_id").distinct(), "batch_id", "left_semi")
     days = counted.where("day is not null").join(retyped_vehicles(before, catalog), "vehicle_key", "left_semi").select(DAY_PART).distinct()
     days = session.checkpoint(days)
     if days.take(1):
         _write_partitions(activity_from_cells(counted.join(days, DAY_PART, "left_semi"), catalog), out, DAY_PART)
 
 
-def refresh_by_landing_day(feed: DataFrame, catalog: DataFrame, state: str, out: str, done: str) -> None:
+def refresh_by_landing_day(feed: DataFrame, catalog: DataFrame, state: str, out: str, done: str, most_batches: int = MOST_BATCHES) -> None:
     """Daily refresh: fold in the files that are new, by landing day, and refresh their report days.
 
     Report days of vehicles that the catalog gives another type than at the last
@@ -133,24 +169,26 @@ def refresh_by_landing_day(feed: DataFrame, catalog: DataFrame, state: str, out:
     ``done`` is a table of the finished files and the batch that holds each, so
     a file is counted once however late it lands, also on a landing day that
     was refreshed before. A batch counts only once its files are in ``done``:
-    after a stop they are folded in again under a new number.
+    after a stop they are folded in again under a new number. More than
+    ``most_batches`` of them are merged into one.
     """
     spark = feed.sparkSession
-    kinds = "feed_path string, batch_id long"
-    spark.createDataFrame([], kinds).write.mode("append").parquet(done)
+    spark.createDataFrame([], _FILES).write.mode("append").parquet(done)
     used = f"{done.rstrip('/')}-catalogs"
     before = _catalog_in_use(spark, catalog, used)
     landing = F.regexp_extract("feed_path", r"/landing/([0-9]{8})(/|$)", 1)
     files = feed.select("feed_path", landing.alias("landing_day")).distinct()
-    new = session.checkpoint(files.join(spark.read.schema(kinds).parquet(done), "feed_path", "left_anti"))
+    new = session.checkpoint(files.join(_finished(spark, done), "feed_path", "left_anti"))
     for (day,) in new.select("landing_day").distinct().orderBy("landing_day").collect():
-        finished = spark.read.schema(kinds).parquet(done)
+        finished = _finished(spark, done)
         batch_id = time.time_ns()
         of_day = new.where(F.col("landing_day") == day).select("feed_path")
         upsert_activity_batch(feed.join(of_day, "feed_path", "left_semi"), batch_id, catalog, state, out, finished)
-        of_day.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(done)
-    finished = spark.read.schema(kinds).parquet(done)
+        _finish(of_day, batch_id, done)
+    finished = _finished(spark, done)
     if retyped_vehicles(before, catalog).take(1) and finished.take(1):
         _retype(catalog, before, state, out, finished)
         # Kept last: after a stop the same days are recomputed.
         _keep_catalog(catalog, used)
+    if finished.select("batch_id").distinct().count() > most_batches:
+        merge_batches(spark, state, done)
