@@ -81,6 +81,17 @@ def test_status_stream_stops_on_invalid_word_before_commit(spark):
     assert before == want
 
 
+def test_status_counts_add_up_over_batches_without_a_state_store(spark):
+    landing, tmp = Landing(), tempfile.mkdtemp(prefix="wayline-sums-")
+    out, ckpt = f"{tmp}/out", f"{tmp}/ckpt"
+    _land_all(landing, [LINES_A, LINES_B, LINES_C])
+    _run(counts.start_status_histogram_stream(feed_stream(spark, landing.root, 1), out, ckpt))
+    want = sorted(tuple(r) for r in flags.status_bit_histogram(spark.read.parquet(landing.root)).collect())
+    assert sorted(tuple(r) for r in counts.read_counts(spark, out).collect()) == want
+    assert sorted(os.listdir(out)) == ["batch_id=0", "batch_id=1", "batch_id=2"]
+    assert not os.path.exists(f"{ckpt}/state")
+
+
 def test_alarm_state_carries_across_batches(spark):
     landing, tmp = Landing(), tempfile.mkdtemp(prefix="wayline-alerts-")
     out, ckpt = f"{tmp}/out", f"{tmp}/ckpt"

@@ -1,10 +1,12 @@
-"""Running counts maintained by Structured Streaming's own state store.
+"""Running counts kept current as files land.
 
-The status bit histogram and the word count are plain streaming
-aggregations: each micro-batch is partially aggregated and merged into the
-checkpointed state, and the counts that it changed are written out. An
-invalid status word raises inside the batch, so the batch is never
-committed and the stream stops with the error.
+The word count is a plain streaming aggregation: each micro-batch is partially
+aggregated and merged into Structured Streaming's own state store, and the
+counts that it changed are written out. The status bit histogram has 32 counts
+at most, too few to be worth a state store with its many partitions: each batch
+adds its records to the counts that the batch before it has written. An invalid
+status word raises inside the batch, so the batch is never committed and the
+stream stops with the error.
 """
 
 from __future__ import annotations
@@ -13,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wayline.functions.flags import set_bits
 from wayline.functions.tokens import tokens
+from wayline.operators.bits import bit_counts
 from wayline.plans.telemetry import telemetry_load, with_flag_words
 
 
@@ -23,17 +25,19 @@ def _upsert(changed: DataFrame, batch_id: int, out: str) -> None:
     changed.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
 
+def add_status_bits(feed_batch: DataFrame, batch_id: int, out: str) -> None:
+    """Write the status bit histogram of all feed lines up to and including this batch."""
+    counts = bit_counts(with_flag_words(telemetry_load(feed_batch)).select("status_word"), "status_word")
+    if batch_id > 0:
+        before = feed_batch.sparkSession.read.schema(counts.schema).parquet(f"{out}/batch_id={batch_id - 1}")
+        counts = counts.unionByName(before).groupBy("bit_index").agg(F.sum("record_count").alias("record_count"))
+    _upsert(counts, batch_id, out)
+
+
 def start_status_histogram_stream(feed: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
     """Status bit histogram over a stream of landed feed files."""
-    typed = with_flag_words(telemetry_load(feed)).select("status_word")
-    hist = (
-        typed.select(F.explode(set_bits(F.col("status_word"))).alias("bit_index"))
-        .groupBy("bit_index")
-        .agg(F.count(F.lit(1)).alias("record_count"))
-    )
     return (
-        hist.writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: _upsert(df, batch_id, out))
+        feed.writeStream.foreachBatch(lambda batch, batch_id: add_status_bits(batch, batch_id, out))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
