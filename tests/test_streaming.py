@@ -92,6 +92,25 @@ def test_status_counts_add_up_over_batches_without_a_state_store(spark):
     assert not os.path.exists(f"{ckpt}/state")
 
 
+def _land_many_small_files(landing):
+    for i in range(24):
+        landing.land(f"/landing/20160526/gw-{i:02d}/410000.data", [LINES_A, LINES_B, LINES_C][i % 3], dt.datetime(2016, 5, 27))
+
+
+def _batches(ckpt):
+    return sorted(name for name in os.listdir(f"{ckpt}/commits") if name.isdigit())
+
+
+def test_activity_takes_many_small_files_in_one_batch(spark):
+    landing, tmp = Landing(), tempfile.mkdtemp(prefix="wayline-small-")
+    catalog, ckpt = fx.catalog_df(spark), f"{tmp}/ckpt"
+    _land_many_small_files(landing)
+    _run(act.start_vehicle_activity_stream(feed_stream(spark, landing.root), catalog, f"{tmp}/state", f"{tmp}/out", ckpt))
+    want = sorted(tuple(r) for r in activity.vehicle_activity(spark.read.parquet(landing.root), catalog).collect())
+    assert sorted(tuple(r) for r in act.read_activity(spark, f"{tmp}/out").collect()) == want
+    assert _batches(ckpt) == ["0"]
+
+
 def test_alarm_state_carries_across_batches(spark):
     landing, tmp = Landing(), tempfile.mkdtemp(prefix="wayline-alerts-")
     out, ckpt = f"{tmp}/out", f"{tmp}/ckpt"
