@@ -12,7 +12,7 @@ import pytest
 import fixtures as fx
 from wayline.plans import activity, flags, telemetry
 from wayline.streaming import activity as act
-from wayline.streaming import alerts, counts, ingest
+from wayline.streaming import alerts, counts, ingest, lateness
 from wayline.streaming.sources import feed_stream
 
 SCHEMA = pa.schema([("feed_path", pa.string()), ("line_no", pa.int64()),
@@ -111,6 +111,19 @@ def test_activity_takes_many_small_files_in_one_batch(spark):
     assert _batches(ckpt) == ["0"]
 
 
+def test_lateness_takes_many_small_files_in_one_batch(spark):
+    landing, tmp = Landing(), tempfile.mkdtemp(prefix="wayline-small-")
+    catalog = fx.catalog_df(spark)
+    _land_many_small_files(landing)
+    found = []
+    for name, max_files in (("whole", None), ("single", 5)):
+        folders = [f"{tmp}/{name}-{what}" for what in ("state", "out", "ckpt")]
+        _run(lateness.start_activity_with_lateness(feed_stream(spark, landing.root, max_files), catalog, *folders))
+        found.append(sorted(tuple(r) for r in lateness.read_lateness(spark, folders[1]).collect()))
+    assert found[0] and found[0] == found[1]
+    assert _batches(f"{tmp}/whole-ckpt") == ["0"]
+
+
 def test_alarm_state_carries_across_batches(spark):
     landing, tmp = Landing(), tempfile.mkdtemp(prefix="wayline-alerts-")
     out, ckpt = f"{tmp}/out", f"{tmp}/ckpt"
