@@ -124,6 +124,18 @@ def test_lateness_takes_many_small_files_in_one_batch(spark):
     assert _batches(f"{tmp}/whole-ckpt") == ["0"]
 
 
+def test_alerts_take_many_small_files_in_one_batch(spark):
+    landing, tmp = Landing(), tempfile.mkdtemp(prefix="wayline-small-")
+    _land_many_small_files(landing)
+    found = []
+    for name, max_files in (("whole", None), ("single", 5)):
+        folders = [f"{tmp}/{name}-{what}" for what in ("state", "out", "ckpt")]
+        _run(alerts.start_alarm_alerts(feed_stream(spark, landing.root, max_files), *folders))
+        found.append(sorted(tuple(r) for r in alerts.read_alerts(spark, folders[1]).collect()))
+    assert found[0] and found[0] == found[1]
+    assert _batches(f"{tmp}/whole-ckpt") == ["0"]
+
+
 def test_alarm_state_carries_across_batches(spark):
     landing, tmp = Landing(), tempfile.mkdtemp(prefix="wayline-alerts-")
     out, ckpt = f"{tmp}/out", f"{tmp}/ckpt"
