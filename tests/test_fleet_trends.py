@@ -1,6 +1,7 @@
 """Durations, precursors, gaps, retention, tiles and trends on rows made up for the tests."""
 
 import datetime as dt
+import math
 import random
 from collections import Counter, defaultdict
 from math import log
@@ -93,3 +94,24 @@ def test_words_that_rise(spark):
     assert (found.date.day, found.word, found.notes, found.notes_before) == (2, "jam", 5, 0)
     # 5 of 8 messages after 0 of 20, against 5 of 28.
     assert found.score == pytest.approx(2 * (5 * log(5 / 8) + 3 * log(3 / 8) - 5 * log(5 / 28) - 23 * log(23 / 28)))
+
+
+def test_map_tiles_repeat_no_rows_of_vehicles(spark):
+    plan = fleet_map_tiles(feed(spark, []))._jdf.queryExecution().analyzed().toString()
+    wider, smallest = plan.split("Generate explode")
+    assert "vehicle_key" in smallest
+    assert "vehicle_key" not in wider
+
+
+def test_map_tiles_count_each_vehicle_once_at_every_zoom(spark):
+    rng = random.Random(5)
+    places = [(rng.randrange(6), rng.choice([-179.9, -60.2, 0.0, 0.3, 0.31, 100.5, 179.99]), rng.choice([-85.0, -0.2, 0.0, 40.1, 40.4, 85.05])) for _ in range(300)]
+    lines = [line(f"P{v}", place=f"{x},{y}", alarm=1) for v, x, y in places]
+    want = {}
+    for v, x, y in places:
+        angle = math.radians(y)
+        for z in range(11):
+            tile = (z, math.floor(2**z * (x + 180) / 360), math.floor(2**z * (1 - math.log(math.tan(angle) + 1 / math.cos(angle)) / math.pi) / 2))
+            want.setdefault(tile, []).append(v)
+    got = {(r.zoom, r.x, r.y): (r.record_count, r.vehicle_count) for r in fleet_map_tiles(feed(spark, lines)).collect()}
+    assert got == {tile: (len(vs), len(set(vs))) for tile, vs in want.items()}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayline.functions import fields as fx
@@ -32,20 +32,28 @@ def reported_positions(feed: DataFrame) -> DataFrame:
 def fleet_map_tiles(feed: DataFrame, max_zoom: int = 10) -> DataFrame:
     """Records and distinct vehicles per tile of the usual web map, for every zoom from 0 to ``max_zoom``.
 
-    Records are first counted per vehicle and smallest tile; only those counts are
-    repeated for the wider tiles, each of which is four of the next zoom. A vehicle
-    is counted where all its rows of a tile meet, so no tile gathers in one task.
+    Records are first counted per vehicle and smallest tile. A vehicle's tiles are then
+    put in an order in which those of every wider tile stand together, so a tile tells
+    from the one before it at which zooms the vehicle has not been counted yet. Only
+    counts per smallest tile, of which the map has a fixed number, are repeated for the
+    wider ones.
     """
     size, angle = 2**max_zoom, F.radians("latitude")
     x = F.floor(size * (F.col("longitude") + 180) / 360)
     y = F.floor(size * (1 - F.log(F.tan(angle) + 1 / F.cos(angle)) / math.pi) / 2)
     cells = reported_positions(feed).groupBy("vehicle_key", x.alias("x"), y.alias("y")).agg(F.count(F.lit(1)).alias("n"))
-    zooms = cells.select("*", F.explode(F.sequence(F.lit(0), F.lit(max_zoom))).alias("zoom"))
+    # Binary digits read as digits to base 4: one digit per zoom says which of four tiles it is.
+    of_four = [F.conv(F.bin(c), 4, 10).cast("long") for c in ("x", "y")]
+    placed = cells.withColumn("place", of_four[0] + 2 * of_four[1])
+    before = F.lag("place").over(Window.partitionBy("vehicle_key").orderBy("place"))
+    digits = F.length(F.conv(F.col("place").bitwiseXOR(before).cast("string"), 10, 4))
+    new = placed.select("x", "y", "n", F.coalesce(max_zoom + 1 - digits, F.lit(0)).alias("new_from"))
+    smallest = new.groupBy("x", "y", "new_from").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("vehicles"))
+    zooms = smallest.select("*", F.explode(F.sequence(F.lit(0), F.lit(max_zoom))).alias("zoom"))
     wider = F.lit(max_zoom) - F.col("zoom")
-    tile = ["zoom", "x", "y"]
-    tiles = zooms.select("vehicle_key", "n", "zoom", *[F.call_function("shiftright", F.col(c), wider).cast("int").alias(c) for c in ("x", "y")])
-    vehicles = tiles.groupBy("vehicle_key", *tile).agg(F.sum("n").alias("n"))
-    return vehicles.groupBy(*tile).agg(F.sum("n").alias("record_count"), F.count(F.lit(1)).alias("vehicle_count"))
+    tile = [F.call_function("shiftright", F.col(c), wider).cast("int").alias(c) for c in ("x", "y")]
+    counted = F.when(F.col("new_from") <= F.col("zoom"), F.col("vehicles")).otherwise(0)
+    return zooms.groupBy("zoom", *tile).agg(F.sum("n").alias("record_count"), F.sum(counted).alias("vehicle_count"))
 
 
 # Reference SQL for fleet_map_tiles.
