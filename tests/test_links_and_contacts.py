@@ -2,12 +2,16 @@
 
 import datetime as dt
 import random
+import re
 
 from pyspark.sql import functions as F
 
+import fixtures as fx
 from wayline.operators.asof import next_event
 from wayline.operators.components import linked_groups
+from wayline.plans.flags import both_words_checked
 from wayline.plans.identity import vehicle_identity_groups
+from wayline.plans.telemetry import on_timeline, telemetry_load, with_flag_words
 from wayline.plans.timeline import online_vehicles_peak
 
 
@@ -76,3 +80,13 @@ def test_online_at_midnight_and_at_once(spark):
         2: (2, dt.datetime(2024, 3, 2), 301 + 241),
         3: (1, dt.datetime(2024, 3, 3, 23, 59, 59), 1),
     }
+
+
+def test_alarm_timeline_is_short_enough_for_the_jvm_to_compile(spark, capsys, tmp_path):
+    fx.feed_df(spark, fx.FEED_LINES).write.parquet(f"{tmp_path}/feed")
+    records = telemetry_load(spark.read.parquet(f"{tmp_path}/feed"))
+    on_timeline(both_words_checked(with_flag_words(records))).drop("day", "slot", "minute_of_day").explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:([0-9]+)", capsys.readouterr().out)]
+    # HotSpot only interprets longer methods.
+    assert sizes
+    assert max(sizes) < 8000

@@ -20,6 +20,7 @@ from wayline.plans.activity import NULL_TYPE
 from wayline.plans.catalog import CATALOG_CURRENT_SQL, catalog_current
 from wayline.plans.flags import both_words_checked
 from wayline.plans.telemetry import on_timeline, telemetry_load, timeline_records, with_flag_words
+from wayline.session import checkpoint
 
 ORDER = ["event_time", "landed_at", "feed_path", "line_no"]
 # A gap longer than this many seconds starts a new online session.
@@ -85,7 +86,8 @@ def alarm_first_contact(feed: DataFrame, notes: DataFrame) -> DataFrame:
     Messages of one time are taken by their id; redelivered copies change
     nothing. ``note_id``, ``sent_at`` and ``wait_s`` are null when no message follows.
     """
-    onsets = alarm_onsets(feed, "plate")
+    # Kept, as the onsets are read twice and each time would be found anew.
+    onsets = checkpoint(alarm_onsets(feed, "plate"))
     contacts = next_event(onsets, notes.select("plate", "sent_at", "note_id"), "plate", "event_time", "sent_at", hour_of("_time"), "note_id")
     return contacts.select(
         "vehicle_key",
