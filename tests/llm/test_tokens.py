@@ -3,6 +3,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from made_texts import ODD_TEXTS
 from pyspark.sql import functions as F
@@ -56,6 +57,13 @@ def test_an_empty_table_has_no_tokens(spark):
     assert frame(spark, []).select(token_ids.encode(F.col("text"), definition)).count() == 0
 
 
+def test_results_are_handed_back_in_parts():
+    rows = 2 * token_ids.ROWS_AT_ONCE + 1
+    parts = list(token_ids._in_parts((b"%d" % i for i in range(rows)), pa.binary()))
+    assert max(map(len, parts)) <= token_ids.ROWS_AT_ONCE
+    assert [v.as_py() for part in parts for v in part] == [b"%d" % i for i in range(rows)]
+
+
 def test_rules_out_of_order_are_refused():
     definition = read_definition(name="byte_bpe_50k.json")
     import json

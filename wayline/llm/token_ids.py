@@ -16,8 +16,9 @@ from __future__ import annotations
 
 import functools
 import heapq
+import itertools
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -118,6 +119,16 @@ def _encode_pieces(rules: BpeRules, pieces: list[str]) -> Iterator[bytes]:
         start = end
 
 
+#: Rows handed back at once: a whole batch of long texts would be held several times over, here and in the executor.
+ROWS_AT_ONCE = 500
+
+
+def _in_parts(values: Iterable[bytes | str | None], kind: pa.DataType) -> Iterator[pa.Array]:
+    values = iter(values)
+    while part := list(itertools.islice(values, ROWS_AT_ONCE)):
+        yield pa.array(part, kind)
+
+
 def encode(text: Column, definition: str) -> Column:
     """Token ids of ``text`` under a vocabulary, as a binary column."""
 
@@ -126,7 +137,7 @@ def encode(text: Column, definition: str) -> Column:
         special = {s: int(i).to_bytes(4, "little") for s, i in rules.special.items()}
         cache = PieceCache(rules, lambda pieces: _encode_pieces(rules, pieces), special)
         for batch in batches:
-            yield pa.array((b"".join(v) for v in cache.values(v.as_py() for v in batch)), pa.binary(), size=len(batch))
+            yield from _in_parts((b"".join(v) for v in cache.values(v.as_py() for v in batch)), pa.binary())
 
     # Marked so that Spark evaluates it once where several columns use the ids.
     return F.arrow_udf(run, "binary").asNondeterministic()(text)
@@ -162,6 +173,6 @@ def decode(ids: Column, definition: str) -> Column:
             return b"".join(map(table.__getitem__, np.frombuffer(packed, "<u4").tolist())).decode("utf-8", "replace")
 
         for batch in batches:
-            yield pa.array((restored(v.as_py()) for v in batch), pa.string(), size=len(batch))
+            yield from _in_parts((restored(v.as_py()) for v in batch), pa.string())
 
     return F.arrow_udf(run, "string")(ids)
