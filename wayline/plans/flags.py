@@ -36,12 +36,12 @@ def both_words_checked(records: DataFrame) -> DataFrame:
 
     A query that reads only one word would otherwise let Spark prune the
     other, and with it the check that fails the job on an invalid word. The
-    words pass through a generator: the condition is then not spelled out in
-    terms of the raw text, which makes code too long for the JVM to compile.
+    records pass through a generator: later conditions then stay above the check,
+    and its own is not spelled out in terms of the raw text, which makes code too
+    long for the JVM to compile.
     """
-    words = ["status_word", "alarm_word"]
-    typed = records.select(*[c for c in records.columns if c not in words], F.inline(F.array(F.struct(*words))))
-    return typed.where(F.col("status_word").isNotNull() & F.col("alarm_word").isNotNull()).select(*records.columns)
+    typed = records.select(F.inline(F.array(F.struct(*records.columns))))
+    return typed.where(F.col("status_word").isNotNull() & F.col("alarm_word").isNotNull())
 
 
 def _typed_both(feed: DataFrame) -> DataFrame:
