@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import fixtures as fx
+from wayline.functions.times import VALID_TIME_PATTERN
 from wayline.plans import activity, flags, telemetry
 from wayline.streaming import activity as act
 from wayline.streaming import alerts, counts, ingest, lateness
@@ -212,3 +213,11 @@ def test_daily_refresh_merges_its_batches(spark, monkeypatch):
         act.merge_batches(spark, folders[0], folders[2])
     assert refresh_after(23, LINES_A) == 1
     assert refresh_after(24, LINES_B) == 2
+
+
+def test_report_times_are_read_once_per_record(spark, capsys, tmp_path):
+    fx.feed_df(spark, fx.FEED_LINES).write.parquet(f"{tmp_path}/feed")
+    lateness.lateness_cells(spark.read.parquet(f"{tmp_path}/feed"), fx.catalog_df(spark)).explain("extended")
+    plan = capsys.readouterr().out.split("== Physical Plan ==")[1]
+    assert plan.count(VALID_TIME_PATTERN) == 1
+    assert "gettimestamp" not in plan

@@ -16,22 +16,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Leading part of a readable report time; group 1 is the clock ``h:m:s``,
-# possibly with blanks after each colon.
-TIME_PATTERN = (
-    r"^[ \t]*[0-9]+-[ \t]*[0-9]+-[ \t]*[0-9]+ "
-    r"[ \t]*([0-9]+:[ \t]*[0-9]+:[ \t]*[0-9]+)"
-)
 # A clock number: ASCII digits, leading zeros allowed, value at most 2147483647.
+# Short ones match at the first alternative.
 _CLOCK_NUMBER = (
-    "0*(?:[0-9]{1,9}|1[0-9]{9}|20[0-9]{8}|21[0-3][0-9]{7}|214[0-6][0-9]{6}"
+    "(?:[0-9]{1,9}|0*(?:[0-9]{1,9}|1[0-9]{9}|20[0-9]{8}|21[0-3][0-9]{7}|214[0-6][0-9]{6}"
     "|2147[0-3][0-9]{5}|21474[0-7][0-9]{4}|214748[0-2][0-9]{3}|2147483[0-5][0-9]{2}"
-    "|21474836[0-3][0-9]|214748364[0-7])(?![0-9])"
+    "|21474836[0-3][0-9]|214748364[0-7]))(?![0-9])"
 )
-# A whole readable report time, clock numbers in range.
+# A readable report time, clock numbers in range; group 1 is the clock
+# ``h:m:s``, possibly with blanks after each colon.
 VALID_TIME_PATTERN = (
     r"^[ \t]*[0-9]+-[ \t]*[0-9]+-[ \t]*[0-9]+ "
-    rf"[ \t]*{_CLOCK_NUMBER}:[ \t]*{_CLOCK_NUMBER}:[ \t]*{_CLOCK_NUMBER}"
+    rf"[ \t]*({_CLOCK_NUMBER}:[ \t]*{_CLOCK_NUMBER}:[ \t]*{_CLOCK_NUMBER})"
 )
 # A day text that can be a calendar date.
 ISO_DAY_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -52,12 +48,10 @@ def with_clock(df: DataFrame, ts_col: str) -> DataFrame:
     row, not once per column that uses it.
     """
     ts = F.col(ts_col)
-    staged = df.withColumn("time_valid", F.coalesce(ts.rlike(VALID_TIME_PATTERN), F.lit(False)))
-    staged = staged.withColumn(
-        "_hms",
-        F.split(F.regexp_replace(F.regexp_extract(ts, TIME_PATTERN, 1), "[ \t]", ""), ":", -1),
-    )
-    h, m, s = (F.get(F.col("_hms"), F.lit(i)).try_cast("long") for i in range(3))
+    # The pattern is matched once; casts pass over the blanks before a number.
+    staged = df.withColumn("_clock", F.regexp_extract(ts, VALID_TIME_PATTERN, 1))
+    staged = staged.withColumn("time_valid", F.coalesce(F.col("_clock") != "", F.lit(False)))
+    h, m, s = (F.substring_index(F.substring_index("_clock", ":", i), ":", -1).try_cast("long") for i in (1, 2, 3))
     staged = staged.withColumn("_h", h).withColumn("_m", m).withColumn("_s", s)
     second_of_day = F.when(
         F.col("time_valid"),
@@ -69,7 +63,7 @@ def with_clock(df: DataFrame, ts_col: str) -> DataFrame:
         staged.withColumn("day", F.when(F.col("time_valid"), F.substring_index(ts, " ", 1)))
         .withColumn("minute_of_day", minute_of_day)
         .withColumn("slot", slot_of_minute(F.col("minute_of_day")))
-        .drop("_hms", "_h", "_m", "_s")
+        .drop("_clock", "_h", "_m", "_s")
     )
 
 
@@ -84,7 +78,8 @@ def slot_of_minute(minute_of_day: Column) -> Column:
 
 def calendar_day(day: Column) -> Column:
     """The day text as a date when it is a real ``yyyy-MM-dd`` date, else null."""
-    return F.when(day.rlike(ISO_DAY_PATTERN), F.try_to_date(day, "yyyy-MM-dd"))
+    # Of texts of this form a cast reads the same dates as a date format, in a fraction of the time.
+    return F.when(day.rlike(ISO_DAY_PATTERN), day.try_cast("date"))
 
 
 def event_time(date: Column, second_of_day: Column) -> Column:

@@ -85,13 +85,12 @@ def on_timeline(accepted: DataFrame) -> DataFrame:
     """Timed records whose day is a real ``yyyy-MM-dd`` date, with ``event_time``.
 
     ``event_time`` is that date plus the clock's seconds of day (rolled over
-    past midnight), a timestamp without zone.
+    past midnight), a timestamp without zone. Records without a date are left
+    out by a generator: a filter would move below the parse and repeat it.
     """
-    timed = with_report_time(with_vehicle_key(accepted)).where("time_valid")
-    records = timed.withColumn("event_date", tm.calendar_day(F.col("day")))
-    return records.where(F.col("event_date").isNotNull()).withColumn(
-        "event_time", tm.event_time(F.col("event_date"), F.col("second_of_day"))
-    )
+    dated = with_report_time(with_vehicle_key(accepted)).withColumn("_date", tm.calendar_day(F.col("day")))
+    records = dated.withColumn("event_date", F.explode(F.when(F.col("_date").isNotNull(), F.array("_date")))).drop("_date")
+    return records.withColumn("event_time", tm.event_time(F.col("event_date"), F.col("second_of_day")))
 
 
 def with_flag_words(records: DataFrame, strict: bool = True) -> DataFrame:

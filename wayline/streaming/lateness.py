@@ -26,10 +26,9 @@ def lateness_cells(feed_batch: DataFrame, catalog: DataFrame, limit_hours: int =
     """Per (day, slot, type, plate, late): record counts of a batch."""
     recs = timeline_records(feed_batch)
     end_minute = F.least(F.col("slot") * 5 + 4, F.lit(1440))
-    slot_end = F.col("event_date").cast("timestamp_ntz") + F.make_dt_interval(
-        F.lit(0), F.lit(0), end_minute, F.lit(0)
+    deadline = F.col("event_date").cast("timestamp_ntz") + F.make_dt_interval(
+        F.lit(0), F.lit(limit_hours), end_minute, F.lit(0)
     )
-    deadline = slot_end + F.make_dt_interval(F.lit(0), F.lit(limit_hours), F.lit(0), F.lit(0))
     recs = recs.withColumn("late", F.col("landed_at") > deadline)
     cells = recs.groupBy("vehicle_key", "plate", "day", "slot", "late").agg(F.count(F.lit(1)).alias("records"))
     typed = enrich_vehicle_type(cells, catalog_current(catalog)).withColumn(
