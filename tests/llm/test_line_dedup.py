@@ -2,7 +2,9 @@ import random
 import re
 
 from made_texts import ODD_TEXTS, sentences
+from pyspark.sql import functions as F
 
+from wayline.llm import line_dedup
 from wayline.llm.line_dedup import remove_repeated_passages
 
 
@@ -95,6 +97,38 @@ def test_one_long_line_is_a_passage(spark):
     assert got == {i: int(20 <= i < 40) for i in range(42)}
 
 
+def test_texts_are_cut_into_chunks_once(spark):
+    """Texts are read to cut them, to move them and for rows without text, but not again to find the chunks that repeat."""
+    read = spark.sparkContext.accumulator(0)
+    made = [" ".join(sentences(8, k)) for k in range(50)]
+
+    @F.udf("string")
+    def text(i):
+        read.add(1)
+        return made[i % 50]
+
+    documents = spark.range(100).select(F.col("id").alias("doc_id"), text("id").alias("text"))
+    assert remove_repeated_passages(documents).where("removed_lines = 8").count() == 50
+    assert read.value <= 6 * 100, read.value
+
+
+def test_very_common_passages_are_dealt_out(spark, monkeypatch):
+    """Copies of a very common passage are compared in several groups, and all but the first still go."""
+    common = sentences(8, 1)
+    texts = {i: " ".join([*sentences(3, 100 + i), *common, *sentences(3, 900 + i)]) for i in range(300)}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    monkeypatch.setattr(line_dedup, "_LOOKED_AT", 4)
+    monkeypatch.setattr(line_dedup, "_COMMON", 10)
+    chunks = spark.range(300).selectExpr("id as _id", "1 as _sign", "7L as hash", "0 as first", "1 as n")
+    groups = line_dedup._dealt_out(chunks).groupBy("hash").agg(F.count("*").alias("n"), F.min("_id").alias("low")).collect()
+    assert len(groups) > 5 and max(g["n"] for g in groups) < 100
+    assert len({g["low"] for g in groups}) <= 2
+    got = {r["doc_id"]: r["text"] for r in remove_repeated_passages(rows).collect()}
+    assert got[0] == texts[0]
+    assert not any(s in got[i] for i in range(1, 300) for s in common[1:-1])
+    assert all(s in got[i] for i in range(300) for s in [*sentences(3, 100 + i), *sentences(3, 900 + i)])
+
+
 def test_odd_rows_stay_as_they_are(spark):
     twice = " ".join(sentences(10, 1))
     rows = [(100 + i, t) for i, t in enumerate(ODD_TEXTS)] + [(None, twice), (None, twice), (1, twice), (1, twice), (2, twice + "\n" + twice)]

@@ -14,6 +14,9 @@ in them; chunks are grouped by hashes.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,12 +30,18 @@ LONG_LINE_WORDS = 50
 #: One in so many places between lines is no end of a chunk.
 _JOINED = 4
 
-#: Lines on either side of a chunk that are compared with it: where a passage ends, one has mostly merged with its surroundings.
-_BESIDE = 1
-
 #: Copies of a chunk that are compared in one group.
 _SHARE = 2000
 
+#: One in so many documents is looked at to learn which chunks are very common.
+_LOOKED_AT = 64
+
+#: A chunk found more often than this in those documents is dealt out to several groups.
+_COMMON = 100
+
+#: So many of the most common chunks are dealt out; each other one is less than this part of all chunks.
+_MOST_COMMON = 1000
+
 _SPACE = " \t\n\x0b\x0c\r"
 
 _MARK = "\x1e"
@@ -52,9 +61,17 @@ def _lines(text: Column) -> Column:
     return F.transform(_pieces(text), lambda x: F.btrim(x, F.lit(_SPACE)))
 
 
+def _n_words(line: Column) -> Column:
+    """Number of words in a line without white space around it."""
+    # Where only single spaces part the words, counting those takes a fraction of the pattern's time.
+    uneven = reduce(or_, [F.contains(line, F.lit(x)) for x in ("  ", *_SPACE.strip(" "))])
+    spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit("")))
+    return F.when(uneven, F.size(F.split(line, r"\s+"))).otherwise(spaces + 1)
+
+
 def _is_long(line: Column) -> Column:
     # So many words take a letter each and the spaces between them; few lines need counting.
-    return (F.octet_length(line) >= 2 * LONG_LINE_WORDS - 1) & (F.size(F.split(line, r"\s+")) >= LONG_LINE_WORDS)
+    return (F.octet_length(line) >= 2 * LONG_LINE_WORDS - 1) & (_n_words(line) >= LONG_LINE_WORDS)
 
 
 def _chunks(lines: Column) -> Column:
@@ -78,17 +95,32 @@ def _chunks(lines: Column) -> Column:
     return let(ends, cut)
 
 
-def _agreeing(a: Column, b: Column) -> Column:
-    """Number of elements that two arrays have in common from the start."""
-    place = F.array_position(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), False)
-    return F.when(place == 0, F.size(a)).otherwise(place - 1).cast("int")
+def _dealt_out(chunks: DataFrame) -> DataFrame:
+    """``chunks`` with the copies of very common ones dealt out to several hashes.
+
+    Each such hash also gets the chunk of one early document, the first of those
+    looked at, so all later copies still meet an earlier one. Documents before
+    it keep the chunk's own hash, as it does itself. What is looked at decides
+    on the groups only: any choice finds a copy of every chunk that repeats.
+    """
+    looked_at = chunks.where(F.pmod(F.xxhash64("_id"), F.lit(_LOOKED_AT)) == 0)
+    common = looked_at.groupBy("hash").agg(F.min("_id").alias("early"), F.count(F.lit(1)).alias("seen")).where(F.col("seen") > _COMMON)
+    common = common.orderBy(F.desc("seen"), "hash").limit(_MOST_COMMON)
+    common = common.select(F.col("hash").alias("common"), "early", (1 + F.col("seen") / _COMMON).cast("int").alias("groups"))
+    dealt = chunks.join(F.broadcast(common), F.col("hash") == F.col("common"), "left")
+    every = F.transform(F.sequence(F.lit(0), F.col("groups") - 1), lambda k: F.xxhash64("hash", k))
+    one = F.array(F.xxhash64("hash", F.pmod(F.hash("_id", "_sign"), "groups")))
+    own = F.array("hash")
+    hashes = F.when(F.col("_id") > F.col("early"), one).when(F.col("_id") == F.col("early"), F.concat(own, every)).otherwise(own)
+    return dealt.select("_id", "_sign", F.explode(hashes).alias("hash"), "first", "n")
 
 
 def _with_lines(found: Column, lines: Column, document: Column) -> Column:
-    """Chunks found elsewhere, in order, each with its lines and those above (upwards) and below it.
+    """Chunks found elsewhere, in order, each with its lines and the ones above and below it.
 
-    A chunk beside it that is a copy too is compared by itself, so its lines need
-    no second look, except in the source that others are compared with.
+    Where a passage ends, one line has mostly merged with its surroundings. A chunk
+    beside it that is a copy too is compared by itself, so its lines need no second
+    look, except in the source that others are compared with.
     """
 
     def with_lines(x: Column, i: Column) -> Column:
@@ -96,8 +128,6 @@ def _with_lines(found: Column, lines: Column, document: Column) -> Column:
         end = x["first"] + x["n"]
         above = F.coalesce((previous["first"] + previous["n"] == x["first"]) & (previous["source"] != document), F.lit(False))
         below = F.coalesce((following["first"] == end) & (following["source"] != document), F.lit(False))
-        n_above = F.when(above & ~source, 0).otherwise(F.least(F.lit(_BESIDE), x["first"]))
-        n_below = F.when(below & ~source, 0).otherwise(F.lit(_BESIDE))
         share = F.when(source, F.sequence(F.lit(0), x["shares"] - 1)).otherwise(F.array(F.pmod(F.hash(document), x["shares"])))
         return F.struct(
             x["hash"].alias("hash"),
@@ -105,9 +135,9 @@ def _with_lines(found: Column, lines: Column, document: Column) -> Column:
             share.alias("share"),
             x["first"].alias("first"),
             F.struct(
-                F.reverse(F.slice(lines, x["first"] - n_above + 1, n_above)).alias("above"),
+                F.when(source | ~above, F.get(lines, x["first"] - 1)).alias("above"),
                 F.slice(lines, x["first"] + 1, x["n"]).alias("own"),
-                F.slice(lines, end + 1, n_below).alias("below"),
+                F.when(source | ~below, F.get(lines, end)).alias("below"),
             ).alias("text"),
         )
 
@@ -121,26 +151,25 @@ def repeated_lines(documents: DataFrame, min_words: int = 20) -> DataFrame:
     documents of one id apart) and ``_text``, none of them null.
     """
     chunks = documents.select("_id", "_sign", F.inline(let(_lines(F.col("_text")), _chunks)))
-    # Hashes are joined by their complement: that takes another shuffle of the few that repeat,
-    # after which Spark may split the rows of a very common one.
-    repeated = chunks.groupBy("hash").agg(F.min("_id").alias("source"), F.max("_id").alias("other"), F.count(F.lit(1)).alias("n"))
-    repeated = repeated.where("source < other").select(F.bitwise_not("hash").alias("twin"), "source", (1 + F.col("n") / _SHARE).cast("int").alias("shares"))
-    found = chunks.join(repeated, F.bitwise_not("hash") == F.col("twin")).groupBy("_id", "_sign").agg(
-        F.sort_array(F.collect_list(F.struct("first", "n", "hash", "source", "shares"))).alias("found")
-    )
+    # One shuffle finds the chunks that repeat, with their places.
+    copies = Window.partitionBy("hash")
+    repeated = _dealt_out(chunks).select(
+        "*", F.min("_id").over(copies).alias("source"), F.max("_id").over(copies).alias("other"), (1 + F.count(F.lit(1)).over(copies) / _SHARE).cast("int").alias("shares")
+    ).where("source < other")
+    found = repeated.groupBy("_id", "_sign").agg(F.sort_array(F.collect_list(F.struct("first", "n", "hash", "source", "shares"))).alias("found"))
     lined = documents.join(found, ["_id", "_sign"]).select("_id", "_sign", _lines(F.col("_text")).alias("lines"), "found")
     placed = lined.select("_id", "_sign", F.inline(_with_lines(F.col("found"), F.col("lines"), F.col("_id"))))
     # The copies of a common chunk are dealt out to several shares, each with the source's lines, which come first.
     shared = placed.select("_id", "_sign", "hash", "is_source", F.explode("share").alias("share"), "first", "text")
     in_order = Window.partitionBy("hash", "share").orderBy(F.desc("is_source"), "first").rowsBetween(Window.unboundedPreceding, 0)
     copies = shared.withColumn("of_source", F.first("text").over(in_order)).where(~F.col("is_source"))
-    copies = copies.where(_agreeing(F.col("text.own"), F.col("of_source.own")) == F.size("text.own"))
-    above = _agreeing(F.col("text.above"), F.col("of_source.above"))
-    below = _agreeing(F.col("text.below"), F.col("of_source.below"))
-    same = F.concat(F.reverse(F.slice("text.above", F.lit(1), above)), "text.own", F.slice("text.below", F.lit(1), below))
-    agreeing = copies.select("_id", "_sign", (F.col("first") - above).alias("start"), F.transform(same, lambda x: F.size(F.split(x, r"\s+"))).alias("words"))
+    copies = copies.where(F.col("text.own") == F.col("of_source.own"))
+    above, below = (F.coalesce(F.col(f"text.{x}") == F.col(f"of_source.{x}"), F.lit(False)) for x in ("above", "below"))
+    # Lines that differ are null here.
+    same = F.concat(F.array(F.when(above, F.col("text.above"))), "text.own", F.array(F.when(below, F.col("text.below"))))
+    agreeing = copies.select("_id", "_sign", (F.col("first") - 1).alias("start"), F.transform(same, _n_words).alias("words"))
     # Lines are told apart only after the shuffle that brings those of a document together.
-    lines = agreeing.repartition("_id", "_sign").select("_id", "_sign", "start", F.posexplode("words").alias("at", "words"))
+    lines = agreeing.repartition("_id", "_sign").select("_id", "_sign", "start", F.posexplode("words").alias("at", "words")).where("words is not null")
     lines = lines.select("_id", "_sign", (F.col("start") + F.col("at")).alias("place"), "words")
     # Neighbouring places share their distance from their rank.
     ranked = lines.withColumn("run", F.col("place") - F.dense_rank().over(Window.partitionBy("_id", "_sign").orderBy("place")))
